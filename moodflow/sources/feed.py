@@ -1,0 +1,15 @@
+"""The live feed: statuses landed as files, read as a stream in arrival order."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from moodflow.schemas import STATUS
+
+
+def stream_statuses(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Statuses landed under ``path`` (a folder or a file pattern) as a stream, declared schema."""
+    reader = spark.readStream.schema(STATUS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
