@@ -6,7 +6,7 @@ are parsed to Variant and every field's JSON type is checked with ``schema_of_va
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.schemas import TWEET_COLUMNS
@@ -34,11 +34,15 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
 
 
-def string_array_or_null(v: Column, path: str) -> Column:
-    """The array at ``path`` as array<string> when every element is a JSON string, else NULL."""
-    items = F.try_variant_get(v, path, "array<variant>")
-    all_strings = F.forall(items, lambda x: F.coalesce(F.schema_of_variant(x) == F.lit("STRING"), F.lit(False)))
-    return F.when(all_strings, F.transform(items, lambda x: F.variant_get(x, "$", "string")))
+def string_array_ok(v: Column, path: str) -> Column:
+    """True when the value at ``path`` is an array whose elements are all JSON strings ([] included)."""
+    kind = json_type(v, path)
+    arr = F.try_variant_get(v, path, "array<string>")
+    no_nulls = F.size(arr) == F.size(F.array_compact(arr))
+    return F.coalesce(
+        ((kind == F.lit("ARRAY<STRING>")) & no_nulls) | ((kind == F.lit("ARRAY<VOID>")) & (F.size(arr) == 0)),
+        F.lit(False),
+    )
 
 
 def sorted_set(arr: Column) -> Column:
@@ -49,20 +53,41 @@ def sorted_set(arr: Column) -> Column:
 _STRING_FIELDS = ["id", "text", "countryCode", "stateCode", "city"]
 
 
-def tweet_from_variant(v: Column) -> Column:
-    """Decode a parsed seven-field tweet; NULL unless the shape is exactly right.
+def tweet_ok(v: Column) -> Column:
+    """True when parsed JSON ``v`` is a seven-field tweet of exactly the right JSON types.
 
     id, text, countryCode, stateCode and city must be JSON strings, retweet a JSON boolean and
-    hashtags an array of JSON strings only. Extra fields are ignored. Hashtags become a sorted set.
+    hashtags an array of JSON strings only. Extra fields are ignored.
     """
-    tags = string_array_or_null(v, "$.hashtags")
-    ok = has_type(v, "$.retweet", "BOOLEAN") & tags.isNotNull()
+    ok = has_type(v, "$.retweet", "BOOLEAN") & string_array_ok(v, "$.hashtags")
     for name in _STRING_FIELDS:
         ok = ok & has_type(v, f"$.{name}", "STRING")
+    return ok
+
+
+def tweet_fields(v: Column) -> list[Column]:
+    """The seven tweet columns read from parsed JSON ``v`` (check :func:`tweet_ok` first)."""
     fields = {name: F.variant_get(v, f"$.{name}", "string") for name in _STRING_FIELDS}
-    fields["hashtags"] = sorted_set(tags)
+    fields["hashtags"] = sorted_set(F.variant_get(v, "$.hashtags", "array<string>"))
     fields["retweet"] = F.variant_get(v, "$.retweet", "boolean")
-    return F.when(ok, F.struct(*[fields[c].alias(c) for c in TWEET_COLUMNS]))
+    return [fields[c].alias(c) for c in TWEET_COLUMNS]
+
+
+def tweet_from_variant(v: Column) -> Column:
+    """struct of the seven tweet columns, NULL unless :func:`tweet_ok` (single-expression form)."""
+    return F.when(tweet_ok(v), F.struct(*tweet_fields(v)))
+
+
+def decode_tweets(df: DataFrame, value_col: str, on_malformed: str = "fail", keep: list[str] | None = None) -> DataFrame:
+    """Rows of ``df`` whose JSON ``value_col`` decodes as a tweet, as the seven tweet columns plus ``keep``.
+
+    Parsing, checking and extracting are separate projections, so each runs once per row: the
+    check becomes the filter and the parsed value is shared by the extraction.
+    """
+    keep = keep or []
+    parsed = df.select(*keep, parse(F.col(value_col), on_malformed).alias("_v"))
+    v = F.col("_v")
+    return parsed.select(*keep, tweet_ok(v).alias("_ok"), *tweet_fields(v)).filter("_ok").select(*TWEET_COLUMNS, *keep)
 
 
 def tweet_json(extra: dict[str, Column] | None = None) -> Column:

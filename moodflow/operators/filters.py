@@ -11,7 +11,7 @@ from moodflow.functions.text import words
 
 # Tracked terms are inlined into the filter expression up to this many; beyond it the terms are
 # matched by a join on their tokens.
-TERMS_INLINE_LIMIT = 10_000
+TERMS_INLINE_LIMIT = 1_000
 
 
 def drop_retweets(tweets: DataFrame) -> DataFrame:
@@ -35,31 +35,49 @@ def term_tokens(terms: DataFrame, term_col: str = "term") -> DataFrame:
 
 
 def load_terms(terms: DataFrame, term_col: str = "term", limit: int = TERMS_INLINE_LIMIT) -> list[tuple[str, list[str]]] | None:
-    """The terms and their tokens on the driver, or None when there are more than ``limit``."""
-    tt = term_tokens(terms, term_col)
-    rows = tt.limit(limit + 1).collect()
+    """The distinct terms and their tokens on the driver, or None when there are more than ``limit`` rows.
+
+    Tokens are computed by Spark (the same lower-casing as for texts); at most ``limit`` + 1 rows
+    are fetched, so an oversized list never reaches the driver whole.
+    """
+    rows = (
+        terms.select(F.col(term_col).alias("term"))
+        .filter(F.col("term").isNotNull())
+        .select("term", words("term").alias("tokens"))
+        .limit(limit + 1)
+        .collect()
+    )
     if len(rows) > limit:
         return None
-    return sorted((r["term"], list(r["tokens"])) for r in rows)
+    out = {r["term"]: sorted(set(r["tokens"])) for r in rows}
+    return sorted(out.items())
 
 
-def mentions(text_tokens: Column, tokens: list[str]) -> Column:
-    """True when every token of a term occurs among ``text_tokens`` (order and adjacency free)."""
-    return reduce(lambda a, b: a & b, [F.array_contains(text_tokens, F.lit(t)) for t in tokens])
+def _with_tokens(text_col: str, body) -> Column:
+    """Evaluate ``body(present)`` where ``present`` is the text's distinct tokens, tokenising once.
+
+    The tokens are bound through a one-element array and a lambda, so the tokenizer runs once per
+    row however many terms the body checks.
+    """
+    return F.get(F.transform(F.array(F.array_distinct(words(text_col))), body), 0)
+
+
+def _all_present(present: Column, tokens: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.array_contains(present, F.lit(t)) for t in tokens])
 
 
 def track_filter(tweets: DataFrame, terms: DataFrame, term_col: str = "term", text_col: str = "text") -> DataFrame:
     """Keep tweets mentioning at least one tracked term; terms without tokens are ignored.
 
-    When no term has tokens every tweet is kept. Case and white space do not matter.
+    A tweet mentions a term when every token of the term is among the tweet's tokens (order and
+    adjacency free). When no term has tokens every tweet is kept. Case and white space do not matter.
     """
     loaded = load_terms(terms, term_col)
     if loaded is not None:
-        token_sets = {tuple(toks) for _, toks in loaded if toks}
+        token_sets = sorted({tuple(toks) for _, toks in loaded if toks})
         if not token_sets:
             return tweets
-        toks = words(text_col)
-        keep = reduce(lambda a, b: a | b, [mentions(toks, list(ts)) for ts in sorted(token_sets)])
+        keep = _with_tokens(text_col, lambda p: reduce(lambda a, b: a | b, [_all_present(p, list(ts)) for ts in token_sets]))
         return tweets.filter(keep)
     tt = term_tokens(terms, term_col)
     if tt.filter(F.size("tokens") > 0).isEmpty():
@@ -70,11 +88,13 @@ def track_filter(tweets: DataFrame, terms: DataFrame, term_col: str = "term", te
 
 def matched_terms(text_col: str, loaded: list[tuple[str, list[str]]]) -> Column:
     """array<string>: the stored terms (from :func:`load_terms`) the text mentions."""
-    toks = words(text_col)
-    hits = [F.when(mentions(toks, t), F.lit(term)) for term, t in loaded if t]
-    if not hits:
+    with_tokens = [(term, toks) for term, toks in loaded if toks]
+    if not with_tokens:
         return F.array().cast("array<string>")
-    return F.array_compact(F.array(*hits))
+    return _with_tokens(
+        text_col,
+        lambda p: F.array_compact(F.array(*[F.when(_all_present(p, toks), F.lit(term)) for term, toks in with_tokens])),
+    )
 
 
 def _matched_rows_by_join(tweets: DataFrame, tt: DataFrame, text_col: str) -> DataFrame:

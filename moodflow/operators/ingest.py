@@ -80,31 +80,40 @@ def _payload_hashtags(v: Column) -> Column:
 
 
 def raw_json_ingest(payloads: DataFrame, on_malformed: str = "fail", payload_col: str = "payload") -> DataFrame:
-    """Raw API JSON -> tweets; posts of the wrong shape are dropped, malformed JSON fails unless 'drop'."""
-    v = J.parse(F.col(payload_col), on_malformed)
+    """Raw API JSON -> tweets; posts of the wrong shape are dropped, malformed JSON fails unless 'drop'.
+
+    Parse, check and extract are separate projections so each runs once per payload.
+    """
+    parsed = payloads.select(J.parse(F.col(payload_col), on_malformed).alias("_v"))
+    v = F.col("_v")
 
     def s(path: str) -> Column:
-        return F.variant_get(F.col("_v"), path, "string")
+        return F.variant_get(v, path, "string")
 
-    parsed = payloads.select(v.alias("_v")).filter(_payload_ok(F.col("_v")))
-    cs = city_state(s("$.place.place_type"), s("$.place.name"), s("$.place.full_name"))
-    return parsed.select(
+    fields = parsed.select(
+        _payload_ok(v).alias("_ok"),
         s("$.id_str").alias("id"),
         s("$.text").alias("text"),
-        _payload_hashtags(F.col("_v")).alias("hashtags"),
-        F.variant_get(F.col("_v"), "$.retweeted", "boolean").alias("retweet"),
+        _payload_hashtags(v).alias("hashtags"),
+        F.variant_get(v, "$.retweeted", "boolean").alias("retweet"),
         s("$.place.country_code").alias("countryCode"),
-        cs["stateCode"].alias("stateCode"),
-        cs["city"].alias("city"),
+        s("$.place.place_type").alias("_pt"),
+        s("$.place.name").alias("_nm"),
+        s("$.place.full_name").alias("_fn"),
+    ).filter("_ok")
+    cs = city_state(F.col("_pt"), F.col("_nm"), F.col("_fn"))
+    return fields.select(
+        "id", "text", "hashtags", "retweet", "countryCode", cs["stateCode"].alias("stateCode"), cs["city"].alias("city")
     ).select(*TWEET_COLUMNS)
 
 
 def raw_json_rejects(payloads: DataFrame) -> DataFrame:
     """The payloads raw ingest drops, with reason 'malformed', 'not_object' or 'wrong_shape'."""
-    v = F.try_parse_json(F.col("payload"))
+    parsed = payloads.select("payload", "received_at", F.try_parse_json(F.col("payload")).alias("_v"))
+    v = F.col("_v")
     reason = (
         F.when(v.isNull(), F.lit("malformed"))
         .when(~J.is_object(v), F.lit("not_object"))
         .when(~_payload_ok(v), F.lit("wrong_shape"))
     )
-    return payloads.select("payload", "received_at", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return parsed.select("payload", "received_at", reason.alias("reason")).filter(F.col("reason").isNotNull())

@@ -27,8 +27,7 @@ def decode_records(messages: DataFrame, value_col: str = "value", on_malformed:
 
     Malformed JSON fails the job unless ``on_malformed='drop'``. Other columns are not kept.
     """
-    t = J.tweet_from_variant(J.parse(F.col(value_col), on_malformed))
-    return messages.select(t.alias("_t")).filter(F.col("_t").isNotNull()).select("_t.*")
+    return J.decode_tweets(messages, value_col, on_malformed)
 
 
 def decode_outcome(value_col: str = "value"):

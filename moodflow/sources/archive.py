@@ -14,9 +14,7 @@ def decode_lines(lines: DataFrame, on_malformed: str = "fail", line_col: str = "
     Lines that are not JSON (empty lines included) fail the job unless ``on_malformed='drop'``.
     ``keep`` names input columns to carry along beside the seven tweet columns.
     """
-    keep = keep or []
-    t = J.tweet_from_variant(J.parse(F.col(line_col), on_malformed))
-    return lines.select(*keep, t.alias("_t")).filter(F.col("_t").isNotNull()).select("_t.*", *keep)
+    return J.decode_tweets(lines, line_col, on_malformed, keep)
 
 
 def archive_scan(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:

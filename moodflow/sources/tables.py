@@ -11,9 +11,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose size grows with the data (the lexicon and the tracked terms have a fixed size).
+GROWING = {"status_feed", "api_payloads", "topic_messages", "tweet_archive", "tweet_index"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when its files give fewer splits than there are task slots.
+
+    A small table kept as one Parquet row group is read by a single task; repartitioning it
+    lets the per-row work (JSON parsing, tokenising, scoring) use every slot. A large table already
+    yields at least as many splits as slots and is returned unchanged, with no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``root`` with its declared schema (never inferred)."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    return spread(df) if name in GROWING else df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
