@@ -347,3 +347,84 @@ BY_JOB = {
     "index_state_sentiment": INDEX_STATE_SENTIMENT,
     "index_upsert": INDEX_UPSERT,
 }
+
+# ---- streams (their final results over the whole input) -----------------------------------------
+
+TOPIC_SCORED = TOPIC_TWEETS + r""",
+topic_scored AS (
+  SELECT t.*, CAST(coalesce(s.sentiment, 0) AS INTEGER) AS sentiment, CAST(coalesce(s.passion, 0) AS INTEGER) AS passion
+  FROM topic_tweets t LEFT JOIN (
+    SELECT rid, sum(l.score) AS sentiment, sum(abs(l.score)) AS passion
+    FROM (SELECT rid, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS w FROM topic_tweets) x
+    JOIN sentiment_lexicon l ON l.word = x.w GROUP BY rid
+  ) s USING (rid)
+)"""
+
+STREAM_SENTIMENT = f"WITH {TOPIC_SCORED} SELECT {TWEET_COLS}, sentiment FROM topic_scored"
+
+STREAM_STATE_EMOTION = f"""WITH {TOPIC_SCORED}
+SELECT stateCode, count(*) AS tweets, CAST(sum(sentiment) AS BIGINT) AS sentiment, CAST(sum(passion) AS BIGINT) AS passion
+FROM topic_scored GROUP BY stateCode"""
+
+STREAM_STATE_LEADERBOARD = f"""WITH {TOPIC_SCORED},
+means AS (SELECT stateCode, CAST(sum(sentiment) AS DOUBLE) / count(*) AS sentiment_score FROM topic_scored GROUP BY stateCode)
+SELECT CAST(row_number() OVER (ORDER BY sentiment_score DESC, stateCode) AS INTEGER) AS position, stateCode, sentiment_score
+FROM means ORDER BY sentiment_score DESC, stateCode LIMIT 55"""
+
+STREAM_HASHTAG_COUNTS = f"""WITH {TOPIC_TWEETS}
+SELECT hashtag, count(*) AS tweets FROM (SELECT unnest(hashtags) AS hashtag FROM topic_tweets) GROUP BY hashtag"""
+
+STREAM_DECODE_QUARANTINE = r"""
+SELECT topic, partition, "offset", key, value,
+       CASE WHEN value IS NULL THEN 'null_value' WHEN NOT json_valid(value) THEN 'malformed' ELSE 'wrong_shape' END AS reason
+FROM topic_messages
+WHERE value IS NULL OR NOT json_valid(value) OR json_type(value) <> 'OBJECT'
+   OR NOT coalesce(json_type(value, '$.id') = 'VARCHAR' AND json_type(value, '$.text') = 'VARCHAR'
+     AND json_type(value, '$.countryCode') = 'VARCHAR' AND json_type(value, '$.stateCode') = 'VARCHAR'
+     AND json_type(value, '$.city') = 'VARCHAR' AND json_type(value, '$.retweet') = 'BOOLEAN'
+     AND json_type(value, '$.hashtags') = 'ARRAY'
+     AND len(list_filter(json_type(value, '$.hashtags[*]'), lambda x: x <> 'VARCHAR')) = 0, false)"""
+
+STREAM_ARCHIVE = "SELECT value AS line FROM topic_messages WHERE value IS NOT NULL"
+
+STREAM_INDEX_UPSERT = r"""
+WITH docs AS (
+  SELECT CASE WHEN json_type(value, '$.id') = 'VARCHAR' THEN json_extract_string(value, '$.id')
+              ELSE CAST(json_extract(value, '$.id') AS VARCHAR) END AS id,
+         value AS doc, timestamp, partition, "offset"
+  FROM topic_messages
+  WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+    AND json_type(value, '$.id') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+)
+SELECT id, doc FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS rn FROM docs
+) WHERE rn = 1"""
+
+STREAM_TRACKED_TWEETS = f"""WITH {STATUS_TWEETS}, {_TERMS},
+kept AS (
+  SELECT * FROM status_toks
+  WHERE (NOT EXISTS (SELECT 1 FROM terms WHERE len(toks) > 0) OR rid IN (SELECT rid FROM mentions)) AND NOT retweet
+),
+scores AS (
+  SELECT k.rid, CAST(coalesce(sum(l.score), 0) AS INTEGER) AS sentiment
+  FROM kept k LEFT JOIN (SELECT rid, unnest(wt) AS w FROM kept) t USING (rid)
+  LEFT JOIN sentiment_lexicon l ON l.word = t.w GROUP BY k.rid
+)
+SELECT {TWEET_COLS}, sentiment FROM kept JOIN scores USING (rid)"""
+
+STREAM_BUFFERED = f"WITH {STATUS_TWEETS} SELECT {TWEET_COLS} FROM status_tweets WHERE NOT retweet AND text IS NOT NULL"
+
+# Stream jobs whose result SQL can state, by job name.
+BY_STREAM_JOB = {
+    "topic_scan": TOPIC_SCAN,
+    "stream_tweets": TRACK_FILTER,
+    "stream_tracked_tweets": STREAM_TRACKED_TWEETS,
+    "stream_sentiment": STREAM_SENTIMENT,
+    "stream_state_emotion": STREAM_STATE_EMOTION,
+    "stream_state_leaderboard": STREAM_STATE_LEADERBOARD,
+    "stream_hashtag_counts": STREAM_HASHTAG_COUNTS,
+    "stream_decode_quarantine": STREAM_DECODE_QUARANTINE,
+    "stream_archive": STREAM_ARCHIVE,
+    "stream_index_upsert": STREAM_INDEX_UPSERT,
+    "stream_buffered": STREAM_BUFFERED,
+}
