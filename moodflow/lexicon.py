@@ -8,6 +8,7 @@ joined to the exploded tokens instead (same results, one shuffle).
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,20 @@ def validate(table: DataFrame) -> int:
     return int(row["n"])
 
 
+# The same rule as functions.text.is_matchable_word, applied to rows already on the driver.
+_MATCHABLE = re.compile(r"[a-z0-9_]+\Z")
+
+
+def _check_rows(rows) -> None:
+    nulls = sum(1 for _, score in rows if score is None)
+    if nulls:
+        raise LexiconError(f"lexicon has {nulls} entries without a score")
+    words = [w for w, _ in rows if w is not None]
+    repeated = len(words) - len(set(words))
+    if repeated:
+        raise LexiconError(f"lexicon repeats {repeated} word(s)")
+
+
 @dataclass
 class Lexicon:
     """A validated lexicon. Build it with :meth:`from_table`."""
@@ -55,16 +70,23 @@ class Lexicon:
 
     @classmethod
     def from_table(cls, table: DataFrame, inline_limit: int = INLINE_LIMIT) -> "Lexicon":
+        """Validate ``table`` (word, score) and prepare its lookup.
+
+        At most ``inline_limit`` + 1 rows are fetched: a lexicon within the bound is validated and
+        inlined from that one fetch; a larger one is validated by an aggregation and never collected.
+        """
         table = table.select(F.col("word").cast("string"), F.col("score").cast("int"))
-        size = validate(table)
-        by_score = None
-        if size <= inline_limit:
-            by_score = {}
-            for r in table.filter(is_matchable_word("word")).collect():
-                by_score.setdefault(r["score"], []).append(r["word"])
-            for ws in by_score.values():
-                ws.sort()
-        return cls(table=table, size=size, inline_limit=inline_limit, by_score=by_score)
+        rows = table.limit(inline_limit + 1).collect()
+        if len(rows) > inline_limit:
+            return cls(table=table, size=validate(table), inline_limit=inline_limit, by_score=None)
+        _check_rows(rows)
+        by_score: dict[int, list[str]] = {}
+        for word, score in rows:
+            if word is not None and _MATCHABLE.match(word):
+                by_score.setdefault(score, []).append(word)
+        for ws in by_score.values():
+            ws.sort()
+        return cls(table=table, size=len(rows), inline_limit=inline_limit, by_score=by_score)
 
     @property
     def inline(self) -> bool:

@@ -59,13 +59,37 @@ def word_scores(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
     return toks.join(lexicon.matchable_table(), "word").select("id", "word", "score")
 
 
+def _id_totals(scored_rows: DataFrame) -> DataFrame:
+    """(id, sentiment bigint) for ids with at least one matched word, from rows with ``s`` and ``hits``.
+
+    The total of an id's matched word scores equals the sum of its rows' lookup scores, so join mode
+    is computed from per-row scores with a partial aggregate per id: the shuffle carries one partial
+    row per id and task instead of one row per token occurrence.
+    """
+    return (
+        scored_rows.groupBy("id")
+        .agg(F.sum("s").cast("bigint").alias("sentiment"), F.max("hits").alias("_hits"))
+        .filter(F.col("_hits") > 0)
+        .drop("_hits")
+    )
+
+
+def _row_scores(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
+    m = F.col(MATCHED)
+    return lexicon.with_matches(tweets).select(*TWEET_COLUMNS, sentiment_of(m).alias("s"), F.size(m).alias("hits"))
+
+
 def sentiment_by_id(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
     """(id, sentiment bigint): matched scores totalled per id; ids without a match give no row."""
-    return word_scores(tweets, lexicon).groupBy("id").agg(F.sum("score").cast("bigint").alias("sentiment"))
+    return _id_totals(_row_scores(tweets, lexicon).select("id", "s", "hits"))
 
 
 def sentiment_by_join(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Join mode: every tweet row whose id has a lexicon word, with the id's total as ``sentiment``."""
+    """Join mode: every tweet row whose id has a lexicon word, with the id's total as ``sentiment``.
+
+    Rows sharing an id all carry the id's total; an id whose scores cancel keeps 0. The totals are
+    joined back on id (AQE splits a hot id's partition on the row side).
+    """
     return tweets.join(sentiment_by_id(tweets, lexicon), "id").select(*TWEET_COLUMNS, "sentiment")
 
 
