@@ -78,16 +78,28 @@ def tweet_from_variant(v: Column) -> Column:
     return F.when(tweet_ok(v), F.struct(*tweet_fields(v)))
 
 
+def keep_if(ok: Column, fields: list[Column], struct_type: str) -> Column:
+    """A generator yielding one row of ``fields`` when ``ok`` holds and none otherwise.
+
+    Used instead of a filter so the optimizer cannot push the check below the projection that
+    parses the JSON (which would parse each value again inside the filter).
+    """
+    return F.inline(F.when(ok, F.array(F.struct(*fields))).otherwise(F.array().cast(f"array<{struct_type}>")))
+
+
+TWEET_STRUCT = "struct<id:string,text:string,hashtags:array<string>,retweet:boolean,countryCode:string,stateCode:string,city:string>"
+
+
 def decode_tweets(df: DataFrame, value_col: str, on_malformed: str = "fail", keep: list[str] | None = None) -> DataFrame:
     """Rows of ``df`` whose JSON ``value_col`` decodes as a tweet, as the seven tweet columns plus ``keep``.
 
-    Parsing, checking and extracting are separate projections, so each runs once per row: the
-    check becomes the filter and the parsed value is shared by the extraction.
+    The value is parsed once in a projection; the shape check and the extraction read the parsed
+    value inside one generator, so each runs once per row.
     """
     keep = keep or []
     parsed = df.select(*keep, parse(F.col(value_col), on_malformed).alias("_v"))
     v = F.col("_v")
-    return parsed.select(*keep, tweet_ok(v).alias("_ok"), *tweet_fields(v)).filter("_ok").select(*TWEET_COLUMNS, *keep)
+    return parsed.select(*keep, keep_if(tweet_ok(v), tweet_fields(v), TWEET_STRUCT)).select(*TWEET_COLUMNS, *keep)
 
 
 def tweet_json(extra: dict[str, Column] | None = None) -> Column:

@@ -90,8 +90,7 @@ def raw_json_ingest(payloads: DataFrame, on_malformed: str = "fail", payload_col
     def s(path: str) -> Column:
         return F.variant_get(v, path, "string")
 
-    fields = parsed.select(
-        _payload_ok(v).alias("_ok"),
+    row = [
         s("$.id_str").alias("id"),
         s("$.text").alias("text"),
         _payload_hashtags(v).alias("hashtags"),
@@ -100,7 +99,12 @@ def raw_json_ingest(payloads: DataFrame, on_malformed: str = "fail", payload_col
         s("$.place.place_type").alias("_pt"),
         s("$.place.name").alias("_nm"),
         s("$.place.full_name").alias("_fn"),
-    ).filter("_ok")
+    ]
+    row_type = (
+        "struct<id:string,text:string,hashtags:array<string>,retweet:boolean,countryCode:string,"
+        "_pt:string,_nm:string,_fn:string>"
+    )
+    fields = parsed.select(J.keep_if(_payload_ok(v), row, row_type))
     cs = city_state(F.col("_pt"), F.col("_nm"), F.col("_fn"))
     return fields.select(
         "id", "text", "hashtags", "retweet", "countryCode", cs["stateCode"].alias("stateCode"), cs["city"].alias("city")
