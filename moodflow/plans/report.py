@@ -15,15 +15,20 @@ from moodflow.sources.index import IndexStore
 SECTIONS = ["most_passionate", "most_positive", "most_negative", "states_by_passion", "states_by_sentiment"]
 
 
+# The tweet columns the five sections read; only these are materialised with the scores.
+REPORT_COLUMNS = ["id", "text", "stateCode"]
+
+
 def score_once(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Tweets with sentiment, passion and ``hits`` (matched word count), materialised once.
+    """(id, text, stateCode, sentiment, passion, hits), scored once and materialised.
 
     The result is checkpointed to the shared folder when the session has one (cutting lineage so a
     lost executor does not re-read and re-score the archive), otherwise persisted.
     """
     m = F.col(MATCHED)
     scored = lexicon.with_matches(tweets).select(
-        *TWEET_COLUMNS, sentiment_of(m).alias("sentiment"), passion_of(m).alias("passion"), F.size(m).alias("hits")
+        *[c for c in TWEET_COLUMNS if c in REPORT_COLUMNS],
+        sentiment_of(m).alias("sentiment"), passion_of(m).alias("passion"), F.size(m).alias("hits"),
     )
     if scored.sparkSession.sparkContext.getCheckpointDir():
         return scored.checkpoint(eager=True)

@@ -112,8 +112,11 @@ class StreamIndex:
     message never replaces a newer document.
     """
 
-    def __init__(self, spark: SparkSession, root: str, order_cols: list[str]):
-        self.spark, self.root, self.order_cols = spark, root.rstrip("/"), order_cols
+    def __init__(self, spark: SparkSession, root: str, order: list[tuple[str, str]]):
+        """``order``: (column, SQL type) pairs; a document newer in this order replaces an older one."""
+        self.spark, self.root = spark, root.rstrip("/")
+        self.order_cols = [c for c, _ in order]
+        self.schema = "id string, doc string, " + ", ".join(f"`{c}` {t}" for c, t in order) + ", batch int"
 
     def write_batch(self, docs: DataFrame, batch_id: int) -> None:
         """``docs`` has columns id, doc and the order columns."""
@@ -124,7 +127,7 @@ class StreamIndex:
     def read(self) -> DataFrame:
         if not numbered(Fs(self.spark, self.root).children(), "batch="):
             return self.spark.createDataFrame([], "id string, doc string")
-        all_docs = self.spark.read.parquet(self.root)
+        all_docs = self.spark.read.schema(self.schema).parquet(self.root)
         return latest_per_key(all_docs, "id", self.order_cols, ["id", "doc"])
 
 

@@ -62,7 +62,7 @@ class FileTopic:
         )
         target = f"{self.path}/write={write_id}"
         out.write.mode("overwrite").partitionBy("partition").parquet(target)
-        top = self.spark.read.parquet(target).agg(F.max("offset")).first()[0]
+        top = self.spark.read.schema("offset bigint, partition int").parquet(target).agg(F.max("offset")).first()[0]
         fs.write_text(f"_offsets-{write_id}", str((top + 1) if top is not None else base))
         return write_id
 

@@ -200,7 +200,7 @@ def stream_decode_quarantine(spark: SparkSession, root: str, work_dir: str | Non
 def stream_index_upsert(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Index raw topic JSON by its id field, per micro-batch, in a stream index of its own."""
     w = _work(spark, "stream-index", work_dir)
-    index = StreamIndex(spark, f"{w}/index", ["timestamp", "partition", "offset"])
+    index = StreamIndex(spark, f"{w}/index", [("timestamp", "timestamp"), ("partition", "int"), ("offset", "bigint")])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         docs = document_ids(batch).filter(F.col("id").isNotNull())
@@ -335,14 +335,14 @@ def live_sentiment_job(
         source = in_topic.stream(max_files_per_trigger).select("key", "value")
     else:
         source = encoded
-    stream_index = StreamIndex(spark, f"{w}/index", ["_batch", "_seq"]) if index else None
+    stream_index = StreamIndex(spark, f"{w}/index", [("_batch", "bigint"), ("_seq", "bigint")]) if index else None
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             if stream_index is not None:
                 docs = document_ids(batch).filter(F.col("id").isNotNull()).select(
-                    "id", F.col("value").alias("doc"), F.lit(batch_id).alias("_batch"),
+                    "id", F.col("value").alias("doc"), F.lit(batch_id).cast("bigint").alias("_batch"),
                     F.monotonically_increasing_id().alias("_seq"),
                 )
                 stream_index.write_batch(docs, batch_id)
