@@ -1,0 +1,71 @@
+"""Keyed tables maintained by a stream: one change set per micro-batch, compacted now and then.
+
+Layout under ``root``: ``batch=<n>`` holds micro-batch n's newest row per key (overwritten when a
+batch is replayed, so replays are harmless); ``snapshot=<n>`` holds every key merged up to batch n.
+A read takes the newest complete snapshot plus the batches after it and keeps the newest row per key
+in the table's order, so its cost follows the number of keys, not the number of batches run.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from moodflow.sources.index import latest_per_key
+from moodflow.sources.storage import Fs, numbered
+
+
+class KeyedChangelog:
+    def __init__(self, spark: SparkSession, root: str, key: str, values: list[tuple[str, str]],
+                 order: list[tuple[str, str]], compact_every: int = 50):
+        """``values`` and ``order`` are (column, SQL type) pairs; a row newer in ``order`` wins."""
+        self.spark, self.root, self.key = spark, root.rstrip("/"), key
+        self.values = values
+        self.value_cols = [c for c, _ in values]
+        self.order_cols = [c for c, _ in order]
+        self.columns = [key, *self.value_cols, *self.order_cols]
+        self.schema = ", ".join([f"`{key}` string"] + [f"`{c}` {t}" for c, t in values + order])
+        self.compact_every = compact_every
+
+    def _fs(self) -> Fs:
+        return Fs(self.spark, self.root)
+
+    def _snapshots(self, fs: Fs) -> list[int]:
+        return [n for n in numbered(fs.children(), "snapshot=") if fs.exists(f"snapshot={n}/_SUCCESS")]
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Record micro-batch ``batch_id``'s rows (newest per key), compacting every ``compact_every`` batches."""
+        latest_per_key(rows, self.key, self.order_cols, self.columns).write.mode("overwrite").parquet(
+            f"{self.root}/batch={batch_id}"
+        )
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
+
+    def _current(self) -> DataFrame | None:
+        fs = self._fs()
+        snaps = self._snapshots(fs)
+        base = snaps[-1] if snaps else -1
+        paths = [f"{self.root}/snapshot={base}"] if snaps else []
+        paths += [f"{self.root}/batch={n}" for n in numbered(fs.children(), "batch=") if n > base]
+        if not paths:
+            return None
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return latest_per_key(rows, self.key, self.order_cols, self.columns)
+
+    def compact(self) -> int | None:
+        """Write the merged table as ``snapshot=<last batch>``; later reads start from it."""
+        fs = self._fs()
+        batches = numbered(fs.children(), "batch=")
+        snaps = self._snapshots(fs)
+        if not batches or (snaps and snaps[-1] >= batches[-1]):
+            return None
+        merged = self._current()
+        merged.write.mode("overwrite").parquet(f"{self.root}/snapshot={batches[-1]}")
+        return batches[-1]
+
+    def read(self) -> DataFrame:
+        """The newest row per key: the key and value columns."""
+        current = self._current()
+        if current is None:
+            empty = ", ".join([f"`{self.key}` string"] + [f"`{c}` {t}" for c, t in self.values])
+            return self.spark.createDataFrame([], empty)
+        return current.select(self.key, *self.value_cols)

@@ -103,34 +103,6 @@ class EsIndex:
         return df.filter(query) if isinstance(query, Column) else df
 
 
-class StreamIndex:
-    """Documents keyed by id, upserted once per micro-batch.
-
-    Each micro-batch keeps its newest document per id (by ``order_cols``) and writes them to its own
-    ``batch=<n>`` directory, overwriting that directory on a replay. Reading keeps, per id, the
-    newest document over all batches in the same order, so a late micro-batch carrying an older
-    message never replaces a newer document.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, order: list[tuple[str, str]]):
-        """``order``: (column, SQL type) pairs; a document newer in this order replaces an older one."""
-        self.spark, self.root = spark, root.rstrip("/")
-        self.order_cols = [c for c, _ in order]
-        self.schema = "id string, doc string, " + ", ".join(f"`{c}` {t}" for c, t in order) + ", batch int"
-
-    def write_batch(self, docs: DataFrame, batch_id: int) -> None:
-        """``docs`` has columns id, doc and the order columns."""
-        cols = ["id", "doc", *self.order_cols]
-        latest = latest_per_key(docs, "id", self.order_cols, cols)
-        latest.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
-
-    def read(self) -> DataFrame:
-        if not numbered(Fs(self.spark, self.root).children(), "batch="):
-            return self.spark.createDataFrame([], "id string, doc string")
-        all_docs = self.spark.read.schema(self.schema).parquet(self.root)
-        return latest_per_key(all_docs, "id", self.order_cols, ["id", "doc"])
-
-
 def document_ids(values: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``id``: the JSON object's id field as text when it is a string or an integer, else NULL."""
     v = F.try_parse_json(F.col(value_col))

@@ -22,7 +22,8 @@ from moodflow.operators import records as RC
 from moodflow.operators import scoring as S
 from moodflow.schemas import STATUS, TOPIC_RECORD, TWEET
 from moodflow.sources import archive as ARC
-from moodflow.sources.index import StreamIndex, document_ids
+from moodflow.sources.changelog import KeyedChangelog
+from moodflow.sources.index import document_ids
 from moodflow.sources.lexicon import lexicon_from_tables
 from moodflow.sources.storage import new_work_dir
 from moodflow.sources.tables import read_table, stream_table
@@ -51,7 +52,6 @@ LEADERBOARD = T.StructType([
     T.StructField("stateCode", T.StringType()),
     T.StructField("sentiment_score", T.DoubleType()),
 ])
-HASHTAG_COUNT = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("tweets", T.LongType())])
 QUARANTINE = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
@@ -63,6 +63,11 @@ QUARANTINE = T.StructType([
 RECORD = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 
 
+def _stream_index(spark: SparkSession, root: str, order: list[tuple[str, str]]) -> KeyedChangelog:
+    """The stream index: raw JSON documents keyed by id, the newest in ``order`` kept."""
+    return KeyedChangelog(spark, root, "id", [("doc", "string")], order)
+
+
 def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return (work_dir or new_work_dir(spark, name)).rstrip("/")
 
@@ -171,10 +176,13 @@ def stream_hashtag_counts(spark: SparkSession, root: str, work_dir: str | None =
         .groupBy("hashtag")
         .agg(F.count(F.lit(1)).alias("tweets"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_dir_writer(f"{w}/changes"))
-    run_available(writer, f"{w}/checkpoint")
-    changes = read_batches(spark, f"{w}/changes", HASHTAG_COUNT)
-    return changes.groupBy("hashtag").agg(F.max_by("tweets", "batch").alias("tweets"))
+    table = KeyedChangelog(spark, f"{w}/counts", "hashtag", [("tweets", "bigint")], [("_batch", "bigint")])
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+
+    run_available(counts.writeStream.outputMode("update").foreachBatch(record), f"{w}/checkpoint")
+    return table.read()
 
 
 # ---- records, index, archive -------------------------------------------------------------------
@@ -200,7 +208,7 @@ def stream_decode_quarantine(spark: SparkSession, root: str, work_dir: str | Non
 def stream_index_upsert(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Index raw topic JSON by its id field, per micro-batch, in a stream index of its own."""
     w = _work(spark, "stream-index", work_dir)
-    index = StreamIndex(spark, f"{w}/index", [("timestamp", "timestamp"), ("partition", "int"), ("offset", "bigint")])
+    index = _stream_index(spark, f"{w}/index", [("timestamp", "timestamp"), ("partition", "int"), ("offset", "bigint")])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         docs = document_ids(batch).filter(F.col("id").isNotNull())
@@ -335,7 +343,7 @@ def live_sentiment_job(
         source = in_topic.stream(max_files_per_trigger).select("key", "value")
     else:
         source = encoded
-    stream_index = StreamIndex(spark, f"{w}/index", [("_batch", "bigint"), ("_seq", "bigint")]) if index else None
+    stream_index = _stream_index(spark, f"{w}/index", [("_batch", "bigint"), ("_seq", "bigint")]) if index else None
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

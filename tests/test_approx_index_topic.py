@@ -76,3 +76,18 @@ def test_file_topic_keys_and_offsets(spark, scratch):
     for r in back:
         offsets[r.partition].append(r.offset)
     assert all(len(o) == len(set(o)) for o in offsets.values())
+
+
+def test_changelog_compaction_keeps_reads_equal(spark, scratch):
+    from moodflow.sources.changelog import KeyedChangelog
+
+    table = KeyedChangelog(spark, f"{scratch}/c", "k", [("v", "bigint")], [("_b", "bigint")], compact_every=2)
+    expected = {}
+    for b in range(5):
+        rows = [(f"k{i}", b * 10 + i, b) for i in range(b, b + 3)]
+        for k, v, _ in rows:
+            expected[k] = v
+        table.write_batch(spark.createDataFrame(rows, "k string, v bigint, _b bigint"), b)
+    assert {r.k: r.v for r in table.read().collect()} == expected
+    assert table.compact() == 4
+    assert {r.k: r.v for r in table.read().collect()} == expected
