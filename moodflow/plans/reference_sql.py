@@ -428,3 +428,44 @@ BY_STREAM_JOB = {
     "stream_index_upsert": STREAM_INDEX_UPSERT,
     "stream_buffered": STREAM_BUFFERED,
 }
+
+# ---- raw API payloads ---------------------------------------------------------------------------
+
+_PAYLOADS = r"""
+payload_checked AS (
+  SELECT payload, received_at,
+         CASE WHEN NOT json_valid(payload) THEN 'malformed'
+              WHEN json_type(payload) <> 'OBJECT' THEN 'not_object'
+              WHEN coalesce(json_type(payload, '$.id_str') = 'VARCHAR' AND json_type(payload, '$.text') = 'VARCHAR'
+                AND json_type(payload, '$.retweeted') = 'BOOLEAN'
+                AND json_type(payload, '$.place.country_code') = 'VARCHAR' AND json_type(payload, '$.place.place_type') = 'VARCHAR'
+                AND json_type(payload, '$.place.full_name') = 'VARCHAR' AND json_type(payload, '$.place.name') = 'VARCHAR', false)
+              THEN NULL ELSE 'wrong_shape' END AS reason
+  FROM api_payloads
+),
+payload_rows AS (
+  SELECT json_extract_string(payload, '$.id_str') AS id,
+         json_extract_string(payload, '$.text') AS text,
+         coalesce(list_sort(list_distinct(list_filter(
+           CASE WHEN json_type(payload, '$.entities.hashtags') = 'ARRAY' THEN
+             list_transform(json_extract(payload, '$.entities.hashtags[*]'),
+               lambda h: CASE WHEN json_type(h, '$.text') = 'VARCHAR' THEN json_extract_string(h, '$.text') END)
+           END, lambda t: t IS NOT NULL AND t <> ''))), []::VARCHAR[]) AS hashtags,
+         CAST(json_extract(payload, '$.retweeted') AS BOOLEAN) AS retweet,
+         json_extract_string(payload, '$.place.country_code') AS countryCode,
+         json_extract_string(payload, '$.place.place_type') AS pt,
+         json_extract_string(payload, '$.place.name') AS nm,
+         string_split_regex(regexp_replace(json_extract_string(payload, '$.place.full_name'), '(\s*,\s*)+$', ''), '\s*,\s*') AS parts
+  FROM payload_checked WHERE reason IS NULL
+)"""
+
+RAW_JSON_INGEST = f"""WITH {_PAYLOADS}
+SELECT id, text, hashtags, retweet, countryCode,
+       CASE WHEN len(parts) = 2 AND parts[1] = nm AND pt = 'city' THEN parts[2] ELSE '' END AS stateCode,
+       CASE WHEN len(parts) = 2 AND parts[1] = nm AND pt = 'city' THEN parts[1] ELSE '' END AS city
+FROM payload_rows"""
+
+RAW_JSON_REJECTS = f"WITH {_PAYLOADS} SELECT payload, received_at, reason FROM payload_checked WHERE reason IS NOT NULL"
+
+BY_JOB["raw_json_ingest"] = RAW_JSON_INGEST
+BY_JOB["raw_json_rejects"] = RAW_JSON_REJECTS
