@@ -122,3 +122,17 @@ def tracked_term_sentiment(scored: DataFrame, terms: DataFrame, term_col: str =
         )
         .withColumn("sentiment_score", F.when(F.col("tweets") > 0, _mean("sentiment")))
     )
+
+
+def hourly_sentiment(emotion: DataFrame, time_col: str = "received_at") -> DataFrame:
+    """(hour, tweets, sentiment, passion, sentiment_score) per hour of arrival (UTC buckets)."""
+    return (
+        emotion.withColumn("hour", F.date_trunc("hour", F.col(time_col)))
+        .groupBy("hour")
+        .agg(
+            F.count(F.lit(1)).alias("tweets"),
+            F.sum("sentiment").cast("bigint").alias("sentiment"),
+            F.sum("passion").cast("bigint").alias("passion"),
+        )
+        .withColumn("sentiment_score", _mean("sentiment"))
+    )

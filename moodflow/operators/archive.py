@@ -20,6 +20,13 @@ def latest_by_id(rows: DataFrame, order_cols: list[str]) -> DataFrame:
     return rows.groupBy("id").agg(F.max_by(tweet, order).alias("_t")).select("_t.*")
 
 
+def latest_deliveries(tweets: DataFrame, time_col: str = "received_at") -> DataFrame:
+    """One tweet per id from a feed with re-deliveries: the latest delivery; ties are broken by the
+    greatest text, retweet, countryCode, stateCode, city and hashtags in turn (NULL lowest).
+    Partial-aggregated, so a much re-delivered id is no hot spot."""
+    return latest_by_id(tweets, [time_col, "text", "retweet", "countryCode", "stateCode", "city", "hashtags"])
+
+
 def archive_latest_tweets(decoded_lines: DataFrame) -> DataFrame:
     """The latest saved version of each tweet id: latest batch_time, then greatest line."""
     return latest_by_id(decoded_lines, ["batch_time", "line"])

@@ -37,8 +37,11 @@ def _status_place(statuses: DataFrame) -> DataFrame:
     )
 
 
-def status_ingest(statuses: DataFrame) -> DataFrame:
-    """Structured statuses -> tweets. Statuses without a place are dropped; NULL place fields become ""."""
+def status_ingest(statuses: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Structured statuses -> tweets. Statuses without a place are dropped; NULL place fields become "".
+
+    ``keep`` names status columns (such as ``received_at``) to carry after the seven tweet columns.
+    """
     return _status_place(statuses).select(
         F.col("id").cast("string").alias("id"),
         F.col("text"),
@@ -47,6 +50,7 @@ def status_ingest(statuses: DataFrame) -> DataFrame:
         _or_empty(F.col("place.country")).alias("countryCode"),
         F.col("_cs.stateCode").alias("stateCode"),
         F.col("_cs.city").alias("city"),
+        *(keep or []),
     )
 
 

@@ -324,3 +324,17 @@ def topic_value_sink(spark: SparkSession, root: str, topic_root: str | None = No
 def topic_rescore(spark: SparkSession, root: str, topic_root: str | None = None) -> DataFrame:
     """Re-score the whole input-topic backlog and publish the scored records to the output topic."""
     return publish(spark, scored_records(spark, root), topic_root, "tweets-scored")
+
+
+# ---- added: feed trends and de-duplication ------------------------------------------------------
+
+def hourly_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Tweets, total and mean sentiment and passion per hour of arrival over the live feed (lookup mode)."""
+    tweets = IN.status_ingest(read_table(spark, root, "status_feed"), keep=["received_at"])
+    return A.hourly_sentiment(S.with_emotion(tweets, lexicon(spark, root)))
+
+
+def feed_latest_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """The live feed de-duplicated: per status id, the tweet from its latest delivery."""
+    tweets = IN.status_ingest(read_table(spark, root, "status_feed"), keep=["received_at"])
+    return AR.latest_deliveries(tweets)

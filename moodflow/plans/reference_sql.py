@@ -469,3 +469,32 @@ RAW_JSON_REJECTS = f"WITH {_PAYLOADS} SELECT payload, received_at, reason FROM p
 
 BY_JOB["raw_json_ingest"] = RAW_JSON_INGEST
 BY_JOB["raw_json_rejects"] = RAW_JSON_REJECTS
+
+# ---- added queries ------------------------------------------------------------------------------
+
+STATUS_SCORED = STATUS_TWEETS.replace(
+    "retweeted_status IS NOT NULL AS retweet,", "retweeted_status IS NOT NULL AS retweet, received_at,"
+) + r""",
+status_rows AS (SELECT row_number() OVER () AS rid, * FROM status_tweets),
+status_scored AS (
+  SELECT r.*, coalesce(s.sentiment, 0) AS sentiment, coalesce(s.passion, 0) AS passion
+  FROM status_rows r LEFT JOIN (
+    SELECT rid, sum(l.score) AS sentiment, sum(abs(l.score)) AS passion
+    FROM (SELECT rid, unnest(regexp_extract_all(lower(coalesce(text, '')), '[a-z0-9_]+')) AS w FROM status_rows) x
+    JOIN sentiment_lexicon l ON l.word = x.w GROUP BY rid
+  ) s USING (rid)
+)"""
+
+HOURLY_SENTIMENT = f"""WITH {STATUS_SCORED}
+SELECT date_trunc('hour', received_at) AS hour, count(*) AS tweets, CAST(sum(sentiment) AS BIGINT) AS sentiment,
+       CAST(sum(passion) AS BIGINT) AS passion, CAST(sum(sentiment) AS DOUBLE) / count(*) AS sentiment_score
+FROM status_scored GROUP BY 1"""
+
+FEED_LATEST_STATUSES = f"""WITH {STATUS_SCORED}
+SELECT {TWEET_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, text DESC NULLS LAST, retweet DESC,
+    countryCode DESC, stateCode DESC, city DESC, hashtags DESC) AS rn FROM status_scored
+) WHERE rn = 1"""
+
+BY_JOB["hourly_sentiment"] = HOURLY_SENTIMENT
+BY_JOB["feed_latest_statuses"] = FEED_LATEST_STATUSES
