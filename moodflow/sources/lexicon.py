@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodflow.lexicon import INLINE_LIMIT, Lexicon
 from moodflow.schemas import LEXICON
-from moodflow.sources.tables import read_table
+from moodflow.sources.storage import Fs
+from moodflow.sources.tables import read_table, table_path
 
 
 def read_lexicon_tsv(spark: SparkSession, path: str) -> DataFrame:
@@ -34,6 +35,20 @@ def load_lexicon(spark: SparkSession, path: str, inline_limit: int = INLINE_LIMI
     return Lexicon.from_table(read_lexicon_tsv(spark, path), inline_limit)
 
 
+# Validated lexicons of this process, keyed by application, path and the files' fingerprint, so
+# jobs run one after another load an unchanged lexicon once; a changed file is validated again.
+_LOADED: dict[tuple, Lexicon] = {}
+_KEEP = 8
+
+
 def lexicon_from_tables(spark: SparkSession, root: str, inline_limit: int = INLINE_LIMIT) -> Lexicon:
     """Load and validate the ``sentiment_lexicon`` table kept in folder ``root``."""
-    return Lexicon.from_table(read_table(spark, root, "sentiment_lexicon"), inline_limit)
+    path = table_path(root, "sentiment_lexicon")
+    key = (spark.sparkContext.applicationId, path, Fs(spark, path).fingerprint(), inline_limit)
+    lex = _LOADED.get(key)
+    if lex is None:
+        lex = Lexicon.from_table(read_table(spark, root, "sentiment_lexicon"), inline_limit)
+        while len(_LOADED) >= _KEEP:
+            _LOADED.pop(next(iter(_LOADED)))
+        _LOADED[key] = lex
+    return lex

@@ -44,6 +44,15 @@ class Fs:
     def exists(self, child: str | None = None) -> bool:
         return bool(self._fs.exists(self._p(child)))
 
+    def fingerprint(self) -> tuple[int, int]:
+        """(latest modification time, number of entries) of the path and the entries directly under it."""
+        status = self._fs.getFileStatus(self._path)
+        if not status.isDirectory():
+            return int(status.getModificationTime()), 1
+        entries = list(self._fs.listStatus(self._path))
+        latest = max([int(status.getModificationTime())] + [int(e.getModificationTime()) for e in entries])
+        return latest, len(entries)
+
     def children(self) -> list[str]:
         """Names of the entries directly under the path ([] when it does not exist)."""
         if not self.exists():
