@@ -1,8 +1,9 @@
 """Streaming jobs over the service's tables.
 
 Each job reads its input as a stream (the files of a table landed under ``root``, so new files
-become new micro-batches), runs until the available input is processed (or for a bounded time),
-and returns what its sink committed, read back as a batch DataFrame. Every job writes into a fresh
+become new micro-batches, or the stream passed as ``source``, such as a Kafka topic), runs until
+the available input is processed (or for a bounded time), and returns what its sink committed,
+read back as a batch DataFrame. Every job writes into a fresh
 folder under the session's shared checkpoint folder unless ``work_dir`` names one; rerunning a job
 with the same ``work_dir`` resumes from its checkpoint without losing or repeating output.
 """
@@ -27,7 +28,7 @@ from moodflow.sources.index import document_ids
 from moodflow.sources.lexicon import lexicon_from_tables
 from moodflow.sources.storage import new_work_dir
 from moodflow.sources.tables import read_table, stream_table
-from moodflow.sources.topic import FileTopic
+from moodflow.sources.topic import open_topic
 from moodflow.streaming.runner import (
     DEFAULT_INTERVAL_S,
     DEFAULT_TIMEOUT_S,
@@ -72,13 +73,25 @@ def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return (work_dir or new_work_dir(spark, name)).rstrip("/")
 
 
-def topic_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The input topic's records (``topic_messages``) as a stream from the earliest record."""
+def topic_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                 source: DataFrame | None = None) -> DataFrame:
+    """The input topic's records as a stream from the earliest record.
+
+    ``source`` is a topic stream to use instead (such as ``open_topic("kafka://…", name).stream()``);
+    by default the files of ``topic_messages`` landed under ``root`` are read.
+    Stream jobs reading the topic take the same ``source`` argument.
+    """
+    if source is not None:
+        return source
     return stream_table(spark, root, "topic_messages", max_files_per_trigger)
 
 
-def status_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Live-feed statuses (``status_feed``) as a stream, in arrival order."""
+def status_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                  source: DataFrame | None = None) -> DataFrame:
+    """Live-feed statuses as a stream, in arrival order: ``source`` if given, else the files of
+    ``status_feed`` landed under ``root``."""
+    if source is not None:
+        return source
     return stream_table(spark, root, "status_feed", max_files_per_trigger)
 
 
@@ -89,43 +102,43 @@ def _to_files(spark: SparkSession, df: DataFrame, w: str, schema: T.StructType)
 
 # ---- sources ------------------------------------------------------------------------------------
 
-def topic_scan(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_scan(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Consume the input topic from its start; every record once, key and value as stored."""
     w = _work(spark, "topic-scan", work_dir)
-    return _to_files(spark, topic_stream(spark, root, max_files_per_trigger), w, TOPIC_RECORD)
+    return _to_files(spark, topic_stream(spark, root, max_files_per_trigger, source), w, TOPIC_RECORD)
 
 
-def stream_tweets(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_tweets(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Landed statuses as typed tweets, kept by the tracked terms; late rows are processed like any other."""
     w = _work(spark, "stream-tweets", work_dir)
-    tweets = FL.track_filter(IN.status_ingest(status_stream(spark, root, max_files_per_trigger)), read_table(spark, root, "track_terms"))
+    tweets = FL.track_filter(IN.status_ingest(status_stream(spark, root, max_files_per_trigger, source)), read_table(spark, root, "track_terms"))
     return _to_files(spark, tweets, w, TWEET)
 
 
-def stream_tracked_tweets(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_tracked_tweets(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Tracked, original tweets from the feed with their lookup-mode sentiment."""
     w = _work(spark, "stream-tracked", work_dir)
     lex = lexicon_from_tables(spark, root)
     tweets = FL.drop_retweets(
-        FL.track_filter(IN.status_ingest(status_stream(spark, root, max_files_per_trigger)), read_table(spark, root, "track_terms"))
+        FL.track_filter(IN.status_ingest(status_stream(spark, root, max_files_per_trigger, source)), read_table(spark, root, "track_terms"))
     )
     return _to_files(spark, S.tweet_sentiment(tweets, lex), w, SCORED_TWEET)
 
 
 # ---- scoring streams ---------------------------------------------------------------------------
 
-def _decoded_topic(spark: SparkSession, root: str, max_files_per_trigger: int | None) -> DataFrame:
-    return RC.decode_records(topic_stream(spark, root, max_files_per_trigger), "value", on_malformed="drop")
+def _decoded_topic(spark: SparkSession, root: str, max_files_per_trigger: int | None, source: DataFrame | None = None) -> DataFrame:
+    return RC.decode_records(topic_stream(spark, root, max_files_per_trigger, source), "value", on_malformed="drop")
 
 
-def stream_sentiment(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_sentiment(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Score the input topic in lookup mode: one scored tweet per decoded message, no state."""
     w = _work(spark, "stream-sentiment", work_dir)
     lex = lexicon_from_tables(spark, root)
-    return _to_files(spark, S.tweet_sentiment(_decoded_topic(spark, root, max_files_per_trigger), lex), w, SCORED_TWEET)
+    return _to_files(spark, S.tweet_sentiment(_decoded_topic(spark, root, max_files_per_trigger, source), lex), w, SCORED_TWEET)
 
 
-def stream_sentiment_join(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_sentiment_join(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Join-mode scoring per micro-batch: ids are totalled within a batch, never across batches."""
     w = _work(spark, "stream-sentiment-join", work_dir)
     lex = lexicon_from_tables(spark, root)
@@ -133,30 +146,31 @@ def stream_sentiment_join(spark: SparkSession, root: str, work_dir: str | None =
     def score(batch: DataFrame, batch_id: int) -> DataFrame:
         return S.sentiment_by_join(batch, lex)
 
-    writer = _decoded_topic(spark, root, max_files_per_trigger).writeStream.foreachBatch(batch_dir_writer(f"{w}/out", transform=score))
+    writer = _decoded_topic(spark, root, max_files_per_trigger, source).writeStream.foreachBatch(batch_dir_writer(f"{w}/out", transform=score))
     run_available(writer, f"{w}/checkpoint")
     return read_batches(spark, f"{w}/out", JOIN_SCORED_TWEET).drop("batch")
 
 
-def _running_state_totals(spark: SparkSession, root: str, max_files_per_trigger: int | None) -> DataFrame:
+def _running_state_totals(spark: SparkSession, root: str, max_files_per_trigger: int | None,
+                          source: DataFrame | None = None) -> DataFrame:
     lex = lexicon_from_tables(spark, root)
-    return A.state_emotion(S.tweet_emotion(_decoded_topic(spark, root, max_files_per_trigger), lex))
+    return A.state_emotion(S.tweet_emotion(_decoded_topic(spark, root, max_files_per_trigger, source), lex))
 
 
-def stream_state_emotion(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_state_emotion(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Running tweets, sentiment and passion totals per state, kept in the checkpointed state store."""
     w = _work(spark, "stream-state-emotion", work_dir)
-    totals = _running_state_totals(spark, root, max_files_per_trigger)
+    totals = _running_state_totals(spark, root, max_files_per_trigger, source)
     writer = totals.writeStream.outputMode("complete").foreachBatch(batch_dir_writer(f"{w}/snapshots"))
     run_available(writer, f"{w}/checkpoint")
     return read_latest_batch(spark, f"{w}/snapshots", STATE_TOTALS)
 
 
 def stream_state_leaderboard(spark: SparkSession, root: str, n: int = 55, work_dir: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """The n states with the highest mean sentiment, re-ranked after every micro-batch."""
     w = _work(spark, "stream-leaderboard", work_dir)
-    totals = _running_state_totals(spark, root, max_files_per_trigger)
+    totals = _running_state_totals(spark, root, max_files_per_trigger, source)
 
     def rank(batch: DataFrame, batch_id: int) -> DataFrame:
         means = batch.withColumn("sentiment_score", F.col("sentiment").cast("double") / F.col("tweets"))
@@ -167,11 +181,11 @@ def stream_state_leaderboard(spark: SparkSession, root: str, n: int = 55, work_d
     return read_latest_batch(spark, f"{w}/snapshots", LEADERBOARD)
 
 
-def stream_hashtag_counts(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_hashtag_counts(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Running tweet counts per hashtag; each micro-batch writes only the counts it changed."""
     w = _work(spark, "stream-hashtags", work_dir)
     counts = (
-        _decoded_topic(spark, root, max_files_per_trigger)
+        _decoded_topic(spark, root, max_files_per_trigger, source)
         .select(F.explode("hashtags").alias("hashtag"))
         .groupBy("hashtag")
         .agg(F.count(F.lit(1)).alias("tweets"))
@@ -188,7 +202,7 @@ def stream_hashtag_counts(spark: SparkSession, root: str, work_dir: str | None =
 # ---- records, index, archive -------------------------------------------------------------------
 
 def stream_decode_quarantine(spark: SparkSession, root: str, work_dir: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Decode the topic; decoded tweets go to the tweet output, every other message to the quarantine."""
     w = _work(spark, "stream-quarantine", work_dir)
     t, reason = RC.decode_outcome("value")
@@ -201,11 +215,11 @@ def stream_decode_quarantine(spark: SparkSession, root: str, work_dir: str | Non
         finally:
             judged.unpersist()
 
-    run_available(topic_stream(spark, root, max_files_per_trigger).writeStream.foreachBatch(split), f"{w}/checkpoint")
+    run_available(topic_stream(spark, root, max_files_per_trigger, source).writeStream.foreachBatch(split), f"{w}/checkpoint")
     return read_batches(spark, f"{w}/quarantine", QUARANTINE).drop("batch")
 
 
-def stream_index_upsert(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_index_upsert(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Index raw topic JSON by its id field, per micro-batch, in a stream index of its own."""
     w = _work(spark, "stream-index", work_dir)
     index = _stream_index(spark, f"{w}/index", [("timestamp", "timestamp"), ("partition", "int"), ("offset", "bigint")])
@@ -214,18 +228,18 @@ def stream_index_upsert(spark: SparkSession, root: str, work_dir: str | None = N
         docs = document_ids(batch).filter(F.col("id").isNotNull())
         index.write_batch(docs.select("id", F.col("value").alias("doc"), "timestamp", "partition", "offset"), batch_id)
 
-    run_available(topic_stream(spark, root, max_files_per_trigger).writeStream.foreachBatch(upsert), f"{w}/checkpoint")
+    run_available(topic_stream(spark, root, max_files_per_trigger, source).writeStream.foreachBatch(upsert), f"{w}/checkpoint")
     return index.read()
 
 
-def stream_archive(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_archive(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Save every non-null topic value as a text line, one archive directory per micro-batch."""
     w = _work(spark, "stream-archive", work_dir)
 
     def save(batch: DataFrame, batch_id: int) -> None:
         ARC.write_archive_batch(batch.filter(F.col("value").isNotNull()), f"{w}/archive", f"batch={batch_id}", line_col="value")
 
-    run_available(topic_stream(spark, root, max_files_per_trigger).writeStream.foreachBatch(save), f"{w}/checkpoint")
+    run_available(topic_stream(spark, root, max_files_per_trigger, source).writeStream.foreachBatch(save), f"{w}/checkpoint")
     return ARC.read_archive_dir(spark, f"{w}/archive").select("line")
 
 
@@ -239,18 +253,23 @@ def _encoded_originals(statuses: DataFrame, terms: DataFrame | None) -> DataFram
 
 
 def stream_buffered(spark: SparkSession, root: str, buffering: bool = True, work_dir: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Publish original tweets keyed by id to the input topic, then consume and decode them in a second query."""
+                    max_files_per_trigger: int | None = None, source: DataFrame | None = None,
+                    topic_location: str | None = None) -> DataFrame:
+    """Publish original tweets keyed by id to the input topic, then consume and decode them in a second query.
+
+    ``topic_location`` names where the input topic lives (``kafka://host:port`` or a folder); by
+    default a file topic under the job's folder.
+    """
     w = _work(spark, "stream-buffered", work_dir)
-    encoded = _encoded_originals(status_stream(spark, root, max_files_per_trigger), None)
+    encoded = _encoded_originals(status_stream(spark, root, max_files_per_trigger, source), None)
     if buffering:
-        topic = FileTopic(spark, f"{w}/topics/tweets-in", "tweets-in")
+        topic = open_topic(spark, topic_location or f"{w}/topics", "tweets-in")
         publisher = encoded.writeStream.foreachBatch(lambda b, i: topic.publish(b, write_id=i))
         run_available(publisher, f"{w}/checkpoint-publish")
-        source = topic.stream(max_files_per_trigger)
+        consumed = topic.stream(max_files_per_trigger)
     else:
-        source = encoded
-    decoded = RC.decode_records(source, "value", on_malformed="drop")
+        consumed = encoded
+    decoded = RC.decode_records(consumed, "value", on_malformed="drop")
     run_available(decoded.writeStream.format("parquet").option("path", f"{w}/out"), f"{w}/checkpoint-consume")
     return read_file_sink(spark, f"{w}/out", TWEET)
 
@@ -270,13 +289,13 @@ def _preview_writer(out: str, n: int):
 
 
 def stream_preview(spark: SparkSession, root: str, n: int = 10, scored: bool = False, work_dir: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Print each micro-batch: its first ``n`` tweets, or (``scored``) every scored record.
 
     Returns what was shown: the previewed tweets, or the scored records, with their batch id.
     """
     w = _work(spark, "stream-preview", work_dir)
-    tweets = IN.status_ingest(status_stream(spark, root, max_files_per_trigger))
+    tweets = IN.status_ingest(status_stream(spark, root, max_files_per_trigger, source))
     if not scored:
         run_available(tweets.writeStream.foreachBatch(_preview_writer(f"{w}/shown", n)), f"{w}/checkpoint")
         return read_batches(spark, f"{w}/shown", TWEET)
@@ -297,20 +316,20 @@ def _print_records(rows) -> None:
 
 
 def feed_preview(spark: SparkSession, root: str, n: int = 10, work_dir: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Stream the live feed untracked and print the first ``n`` statuses of every micro-batch."""
     w = _work(spark, "feed-preview", work_dir)
-    statuses = status_stream(spark, root, max_files_per_trigger)
+    statuses = status_stream(spark, root, max_files_per_trigger, source)
     run_available(statuses.writeStream.foreachBatch(_preview_writer(f"{w}/shown", n)), f"{w}/checkpoint")
     return read_batches(spark, f"{w}/shown", STATUS)
 
 
 def stream_microbatches(spark: SparkSession, root: str, interval_s: float = DEFAULT_INTERVAL_S,
                         timeout_s: float = DEFAULT_TIMEOUT_S, stop_when_idle: bool = True,
-                        work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Consume the topic in processing-time micro-batches for a bounded time; records with their batch id."""
     w = _work(spark, "stream-microbatches", work_dir)
-    writer = topic_stream(spark, root, max_files_per_trigger).writeStream.foreachBatch(batch_dir_writer(f"{w}/out"))
+    writer = topic_stream(spark, root, max_files_per_trigger, source).writeStream.foreachBatch(batch_dir_writer(f"{w}/out"))
     run_bounded(writer, f"{w}/checkpoint", interval_s, timeout_s, stop_when_idle)
     return read_batches(spark, f"{w}/out", TOPIC_RECORD)
 
@@ -327,22 +346,28 @@ def live_sentiment_job(
     lexicon: Lexicon | None = None,
     work_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
+    topic_location: str | None = None,
 ) -> DataFrame:
     """Track, drop retweets, optionally buffer through the input topic, index and archive the raw
     records, score in lookup mode and publish/print the scored records.
 
-    Returns every scored record (key = id, value = tweet JSON with ``sentiment`` as a string).
+    ``source`` replaces the landed status files with another status stream; ``topic_location``
+    (``kafka://host:port`` or a folder) holds the input and output topics when buffering, by
+    default file topics under the job's folder. Returns every scored record (key = id, value =
+    tweet JSON with ``sentiment`` as a string).
     """
     w = _work(spark, "live-job", work_dir)
     lex = lexicon or lexicon_from_tables(spark, root)
-    encoded = _encoded_originals(status_stream(spark, root, max_files_per_trigger), read_table(spark, root, "track_terms"))
-    out_topic = FileTopic(spark, f"{w}/topics/tweets-scored", "tweets-scored") if buffering else None
+    encoded = _encoded_originals(status_stream(spark, root, max_files_per_trigger, source), read_table(spark, root, "track_terms"))
+    topics = topic_location or f"{w}/topics"
+    out_topic = open_topic(spark, topics, "tweets-scored") if buffering else None
     if buffering:
-        in_topic = FileTopic(spark, f"{w}/topics/tweets-in", "tweets-in")
+        in_topic = open_topic(spark, topics, "tweets-in")
         run_available(encoded.writeStream.foreachBatch(lambda b, i: in_topic.publish(b, write_id=i)), f"{w}/checkpoint-publish")
-        source = in_topic.stream(max_files_per_trigger).select("key", "value")
+        consumed = in_topic.stream(max_files_per_trigger).select("key", "value")
     else:
-        source = encoded
+        consumed = encoded
     stream_index = _stream_index(spark, f"{w}/index", [("_batch", "bigint"), ("_seq", "bigint")]) if index else None
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -366,5 +391,5 @@ def live_sentiment_job(
         finally:
             batch.unpersist()
 
-    run_available(source.writeStream.foreachBatch(process), f"{w}/checkpoint")
+    run_available(consumed.writeStream.foreachBatch(process), f"{w}/checkpoint")
     return read_batches(spark, f"{w}/out", RECORD).drop("batch")
