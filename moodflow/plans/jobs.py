@@ -61,136 +61,168 @@ def archive_emotion(spark: SparkSession, root: str) -> DataFrame:
 # ---- sources ------------------------------------------------------------------------------------
 
 def archive_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every archive line that decodes into a tweet (malformed lines dropped), repeats kept."""
     return archive_tweets(spark, root)
 
 
 def lexicon_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The lexicon's entries as stored, after validation (a NULL score or a repeated word fails)."""
     return lexicon(spark, root).table
 
 
 def topic_scan_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The input topic's records as stored, read as a batch."""
     return read_table(spark, root, "topic_messages")
 
 
 # ---- ingest, filters, records ---------------------------------------------------------------
 
 def status_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Live-feed statuses as typed tweets; statuses without a place are dropped."""
     return feed_tweets(spark, root)
 
 
 def raw_json_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Raw API JSON posts as typed tweets; posts of the wrong shape and malformed JSON are dropped."""
     return IN.raw_json_ingest(read_table(spark, root, "api_payloads"), on_malformed="drop")
 
 
 def raw_json_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The raw API payloads raw ingest drops, with the reason."""
     return IN.raw_json_rejects(read_table(spark, root, "api_payloads"))
 
 
 def place_city_state(spark: SparkSession, root: str) -> DataFrame:
+    """City and state code of every status with a place."""
     return IN.place_city_state(read_table(spark, root, "status_feed"))
 
 
 def hashtag_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Each status's hashtags as a sorted set of distinct texts."""
     return IN.hashtag_sets(read_table(spark, root, "status_feed"))
 
 
 def drop_retweets(spark: SparkSession, root: str) -> DataFrame:
+    """Ingested feed tweets without retweets, as they go to every sink."""
     return FL.drop_retweets(feed_tweets(spark, root))
 
 
 def track_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Ingested feed tweets that mention a tracked keyword or keyword phrase."""
     return FL.track_filter(feed_tweets(spark, root), read_table(spark, root, "track_terms"))
 
 
 def located_tweets(spark: SparkSession, root: str) -> DataFrame:
+    """Ingested feed tweets whose country, state and city are all known."""
     return FL.located_tweets(feed_tweets(spark, root))
 
 
 def encode_records(spark: SparkSession, root: str) -> DataFrame:
+    """Original feed tweets as keyed messages: the id and the seven-field tweet JSON."""
     return RC.encode_records(FL.drop_retweets(feed_tweets(spark, root)))
 
 
 def decode_records(spark: SparkSession, root: str) -> DataFrame:
+    """The input topic's values decoded into tweets; values of the wrong shape are dropped."""
     return topic_tweets(spark, root)
 
 
 def scored_records(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded topic tweets as keyed JSON with the lookup sentiment appended as a string."""
     return RC.scored_records(S.tweet_sentiment(topic_tweets(spark, root), lexicon(spark, root)))
 
 
 def decode_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Archive lines that do not decode, with the reason, for review."""
     return RC.decode_rejects(read_table(spark, root, "tweet_archive")).select("batch_time", "line", "reason")
 
 
 # ---- scoring ------------------------------------------------------------------------------------
 
 def tweet_words(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived tweet's word tokens with their positions."""
     return S.tweet_words(archive_tweets(spark, root))
 
 
 def tweet_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived tweet with its lookup-mode sentiment."""
     return S.tweet_sentiment(archive_tweets(spark, root), lexicon(spark, root))
 
 
 def tweet_passion(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived tweet with its passion (sum of absolute word scores)."""
     return S.tweet_passion(archive_tweets(spark, root), lexicon(spark, root))
 
 
 def tweet_emotion(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived tweet with sentiment, passion and a count of 1."""
     return archive_emotion(spark, root)
 
 
 def word_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every token occurrence of the archive that equals a lexicon word, with its score."""
     return S.word_scores(archive_tweets(spark, root), lexicon(spark, root))
 
 
 def sentiment_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """Matched word scores totalled per tweet id (ids without a match give no row)."""
     return S.sentiment_by_id(archive_tweets(spark, root), lexicon(spark, root))
 
 
 def sentiment_by_join(spark: SparkSession, root: str) -> DataFrame:
+    """Join-mode scores: archived tweets whose id has a lexicon word, with the id's total."""
     return S.sentiment_by_join(archive_tweets(spark, root), lexicon(spark, root))
 
 
 def mode_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Tweet ids whose join-mode score differs from their lookup scores, or that join mode drops."""
     return AR.mode_mismatch(archive_tweets(spark, root), lexicon(spark, root))
 
 
 # ---- aggregates ---------------------------------------------------------------------------------
 
 def state_emotion(spark: SparkSession, root: str) -> DataFrame:
+    """Tweet count, total sentiment and total passion per state code over the archive."""
     return A.state_emotion(archive_emotion(spark, root))
 
 
 def state_mean_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Mean sentiment and passion per tweet for each state code."""
     return A.state_mean_scores(state_emotion(spark, root))
 
 
 def country_emotion(spark: SparkSession, root: str) -> DataFrame:
+    """Tweet count, totals and means of sentiment and passion per country."""
     return A.country_emotion(archive_emotion(spark, root))
 
 
 def city_emotion(spark: SparkSession, root: str) -> DataFrame:
+    """Tweet count, totals and mean sentiment per country, state and city."""
     return A.city_emotion(archive_emotion(spark, root))
 
 
 def hashtag_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Tweet count and mean sentiment per hashtag over the archive."""
     return A.hashtag_sentiment(tweet_sentiment(spark, root))
 
 
 def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Archived tweets per sentiment value, with their total passion."""
     return A.sentiment_distribution(archive_emotion(spark, root))
 
 
 def state_sentiment_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of sentiment per state."""
     return A.state_sentiment_quantiles(tweet_sentiment(spark, root))
 
 
 def approx_distinct_hashtags_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct hashtags used in each state."""
     return A.approx_distinct_hashtags_by_state(archive_tweets(spark, root))
 
 
 def tracked_term_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """For each tracked keyword, how many feed tweets mention it and their mean sentiment."""
     scored = S.tweet_sentiment(feed_tweets(spark, root), lexicon(spark, root))
     return A.tracked_term_sentiment(scored, read_table(spark, root, "track_terms"))
 
@@ -198,62 +230,76 @@ def tracked_term_sentiment(spark: SparkSession, root: str) -> DataFrame:
 # ---- rankings -----------------------------------------------------------------------------------
 
 def most_passionate(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The n archived tweets with the highest passion."""
     return R.most_passionate(tweet_passion(spark, root), n)
 
 
 def most_positive(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The n archived tweets with the highest join-mode sentiment."""
     return R.most_positive(sentiment_by_join(spark, root), n)
 
 
 def most_negative(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The n archived tweets with the lowest join-mode sentiment."""
     return R.most_negative(sentiment_by_join(spark, root), n)
 
 
 def most_positive_lookup(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The n archived tweets with the highest lookup-mode sentiment."""
     return R.most_positive(tweet_sentiment(spark, root), n)
 
 
 def most_negative_lookup(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The n archived tweets with the lowest lookup-mode sentiment."""
     return R.most_negative(tweet_sentiment(spark, root), n)
 
 
 def states_by_passion(spark: SparkSession, root: str, n: int = 55) -> DataFrame:
+    """The n state codes with the highest mean passion per tweet."""
     return R.states_by_passion(state_mean_scores(spark, root), n)
 
 
 def states_by_sentiment(spark: SparkSession, root: str, n: int = 55) -> DataFrame:
+    """The n state codes with the highest mean sentiment per tweet."""
     return R.states_by_sentiment(state_mean_scores(spark, root), n)
 
 
 # ---- lexicon ------------------------------------------------------------------------------------
 
 def words_by_score(spark: SparkSession, root: str) -> DataFrame:
+    """The lexicon's words grouped by score."""
     return LR.words_by_score(lexicon(spark, root))
 
 
 def harshest_and_nicest(spark: SparkSession, root: str) -> DataFrame:
+    """Every lexicon word at the lowest score present and every word at the highest."""
     return LR.harshest_and_nicest(lexicon(spark, root))
 
 
 def unmatchable_lexicon_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Lexicon entries that can never equal a token (phrases, hyphens, non-ASCII)."""
     return LR.unmatchable_lexicon_entries(lexicon(spark, root))
 
 
 def lexicon_word_hits(spark: SparkSession, root: str) -> DataFrame:
+    """How often each lexicon entry occurs in the archive and its contribution to sentiment."""
     return LR.lexicon_word_hits(archive_tweets(spark, root), lexicon(spark, root))
 
 
 def lexicon_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the archived text the lexicon covers."""
     return LR.lexicon_coverage(archive_tweets(spark, root), lexicon(spark, root))
 
 
 # ---- archive ------------------------------------------------------------------------------------
 
 def archive_latest_tweets(spark: SparkSession, root: str) -> DataFrame:
+    """The archive reduced to the latest saved version of each tweet id."""
     return AR.archive_latest_tweets(archive_tweets_with_lines(spark, root))
 
 
 def repeated_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Tweet ids saved in several archive rows, with their number of distinct versions."""
     return AR.repeated_ids(archive_tweets(spark, root))
 
 
@@ -269,6 +315,7 @@ def index_upsert(spark: SparkSession, root: str, index_root: str | None = None)
 
 
 def index_query_scan(spark: SparkSession, root: str, q: str = "huh") -> DataFrame:
+    """Index documents whose text has the word q (all complete documents when q is empty)."""
     return _index_query(read_table(spark, root, "tweet_index"), q)
 
 
@@ -313,10 +360,12 @@ def publish(spark: SparkSession, records: DataFrame, topic_root: str | None, nam
 
 
 def topic_keyed_sink(spark: SparkSession, root: str, topic_root: str | None = None) -> DataFrame:
+    """Publish original feed tweets keyed by id to a topic; returns what was published."""
     return publish(spark, encode_records(spark, root), topic_root, "tweets-in")
 
 
 def topic_value_sink(spark: SparkSession, root: str, topic_root: str | None = None) -> DataFrame:
+    """Publish original feed tweets' JSON without keys to a topic; returns what was published."""
     values = encode_records(spark, root).select(F.lit(None).cast("string").alias("key"), "value")
     return publish(spark, values, topic_root, "tweets-values")
 

@@ -65,3 +65,11 @@ def test_connector_options(spark):
     assert isinstance(open_topic(spark, "/tmp/topics", "t"), FileTopic)
     es = EsIndex(spark, "tweets/tweet")
     assert es.options["es.mapping.id"] == "id"
+
+
+def test_command_line_lists_every_registered_job():
+    from moodflow.cli import available
+
+    jobs = available()
+    assert {"sentiment_report", "live_sentiment_job", "harshest_and_nicest", "stream_sentiment"} <= set(jobs)
+    assert all((f.__doc__ or "").strip() for f in jobs.values())
