@@ -55,6 +55,7 @@ def test_status_ingest(spark):
 
 
 def _payload(**kw):
+    # A made-up API post for the tests; keyword arguments replace fields (... removes one).
     base = {
         "id": 1, "id_str": "1", "text": "hello", "retweeted": False,
         "place": {"place_type": "city", "name": "Austin", "full_name": "Austin, TX", "country_code": "US", "country": "United States"},
@@ -103,6 +104,7 @@ def test_raw_json_malformed_fails_by_default(spark):
         IN.raw_json_ingest(df).collect()
 
 
+# A made-up seven-field tweet for the tests.
 GOOD = {"id": "1", "text": "t", "hashtags": ["b", "a", "b"], "retweet": False, "countryCode": "", "stateCode": "", "city": ""}
 
 DECODE_CASES = [

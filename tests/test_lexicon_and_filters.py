@@ -15,6 +15,7 @@ from tests import fixtures as fx
 
 
 def _tsv(scratch, lines):
+    """Write a made-up word list for a test."""
     path = os.path.join(scratch, "words.tsv")
     with open(path, "w", encoding="utf-8") as f:
         f.write("\n".join(lines))

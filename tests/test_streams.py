@@ -132,6 +132,7 @@ def test_stream_index_keeps_newest_by_message_order(spark, scratch):
     dst = os.path.join(scratch, "landing")
     os.makedirs(dst)
     t0 = dt.datetime(2026, 1, 1)
+    # Made-up topic records: the newer message for id 1 lands in the first file, an older one later.
     newer = [("1", '{"id": "1", "v": "new"}', "tweets-in", 0, 5, t0 + dt.timedelta(hours=1))]
     older = [("1", '{"id": 1, "v": "old"}', "tweets-in", 0, 1, t0), ("2", "[2]", "tweets-in", 0, 2, t0)]
     spark.createDataFrame(newer, TOPIC_RECORD).write.parquet(f"{dst}/topic_messages-0.parquet")
