@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions.text import is_matchable_word, words, words_sql
+from moodflow.sources.storage import pin_rows
 
 # Entries a lexicon may have and still be inlined into expressions or broadcast. The usual word
 # lists hold a few thousand entries; this bound keeps the driver-side copy and the plan small.
@@ -127,7 +128,7 @@ class Lexicon:
             return df.withColumn(MATCHED, F.expr(self.matches_sql(words_sql(text_col))))
         # Large lexicon: explode tokens, join on the word, and gather the hits back per row.
         base = df.withColumn("_rid", F.monotonically_increasing_id())
-        base = _reliable(base)
+        base = pin_rows(base)
         hits = (
             base.select("_rid", F.posexplode(words(text_col)).alias("_pos", "word"))
             .join(self.table.filter(is_matchable_word("word")), "word")
@@ -147,14 +148,6 @@ class Lexicon:
         )
 
 
-def _reliable(df: DataFrame) -> DataFrame:
-    """Pin row ids before a self-join: checkpoint when the session has a checkpoint folder."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 def sentiment_of(matched: Column) -> Column:
     return F.aggregate(matched, F.lit(0), lambda acc, m: acc + m["score"])
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions.text import words
+from moodflow.sources.storage import pin_rows
 
 # Tracked terms are inlined into the filter expression up to this many; beyond it the terms are
 # matched by a join on their tokens.
@@ -99,9 +100,7 @@ def matched_terms(text_col: str, loaded: list[tuple[str, list[str]]]) -> Column:
 
 def _matched_rows_by_join(tweets: DataFrame, tt: DataFrame, text_col: str) -> DataFrame:
     """Rows with ``_terms``: the terms they mention, found by joining tokens (for large term lists)."""
-    from moodflow.lexicon import _reliable
-
-    base = _reliable(tweets.withColumn("_rid", F.monotonically_increasing_id()))
+    base = pin_rows(tweets.withColumn("_rid", F.monotonically_increasing_id()))
     need = tt.filter(F.size("tokens") > 0).select("term", F.size("tokens").alias("_need"), F.explode("tokens").alias("tok"))
     have = base.select("_rid", F.explode(F.array_distinct(words(text_col))).alias("tok"))
     hits = (

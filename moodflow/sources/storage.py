@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -29,6 +29,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/moodflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def pin_rows(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` before it is joined with itself on generated row ids.
+
+    Checkpoints to the shared folder when the session has one, so every use reads the same rows
+    with the same ids even after a lost executor; otherwise the plan is returned as it is.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 class Fs:
     """Listing and tiny text files through the cluster's Hadoop file system."""
 
