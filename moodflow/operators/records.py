@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions import json as J
-from moodflow.schemas import TWEET_COLUMNS
 
 
 def encode_records(tweets: DataFrame) -> DataFrame:
@@ -50,7 +49,3 @@ def decode_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Archive lines that do not decode, kept as stored, with reason 'malformed' or 'wrong_shape'."""
     _, reason = decode_outcome(line_col)
     return lines.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-
-
-def tweets_only(df: DataFrame) -> DataFrame:
-    return df.select(*TWEET_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.functions import json as J
+from moodflow.sources.storage import Fs
 
 
 def decode_lines(lines: DataFrame, on_malformed: str = "fail", line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
@@ -28,7 +29,11 @@ def read_archive_dir(spark: SparkSession, root: str) -> DataFrame:
     ``batch`` is the name of the directory a line's file sits in, so both ``batch=<n>`` folders
     and a ``<prefix>-<time>`` layout read the same way.
     """
-    df = spark.read.option("recursiveFileLookup", "true").text(root)
+    if Fs(spark, root).exists("_spark_metadata"):
+        # Written by Spark's file sink: its log decides which files are committed.
+        df = spark.read.text(root)
+    else:
+        df = spark.read.option("recursiveFileLookup", "true").text(root)
     batch = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
     return df.select(batch.alias("batch"), F.col("value").alias("line"))
 

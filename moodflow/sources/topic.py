@@ -18,11 +18,6 @@ TOPIC_COLUMNS = [f.name for f in TOPIC_RECORD.fields]
 _LOG_SCHEMA = "key string, value string, topic string, offset bigint, timestamp timestamp, write int, partition int"
 
 
-def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
-    """A topic's records kept as a Parquet table (key, value, topic, partition, offset, timestamp)."""
-    return spark.read.schema(TOPIC_RECORD).parquet(path)
-
-
 class FileTopic:
     """A topic kept as a Parquet log under ``path``."""
 
