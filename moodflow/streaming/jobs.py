@@ -143,10 +143,15 @@ def stream_sentiment_join(spark: SparkSession, root: str, work_dir: str | None =
     w = _work(spark, "stream-sentiment-join", work_dir)
     lex = lexicon_from_tables(spark, root)
 
-    def score(batch: DataFrame, batch_id: int) -> DataFrame:
-        return S.sentiment_by_join(batch, lex)
+    def score(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds both the per-id totals and the rows joined back: read it from the source once.
+        rows = batch.persist()
+        try:
+            S.sentiment_by_join(rows, lex).write.mode("overwrite").parquet(f"{w}/out/batch={batch_id}")
+        finally:
+            rows.unpersist()
 
-    writer = _decoded_topic(spark, root, max_files_per_trigger, source).writeStream.foreachBatch(batch_dir_writer(f"{w}/out", transform=score))
+    writer = _decoded_topic(spark, root, max_files_per_trigger, source).writeStream.foreachBatch(score)
     run_available(writer, f"{w}/checkpoint")
     return read_batches(spark, f"{w}/out", JOIN_SCORED_TWEET).drop("batch")
 

@@ -147,3 +147,26 @@ def test_bounded_processing_time_run_stops(spark, landing, scratch):
     got = jobs.stream_microbatches(spark, dst, interval_s=1, timeout_s=60, work_dir=os.path.join(scratch, "w"), max_files_per_trigger=1)
     assert got.count() == read_table(spark, src, "topic_messages").count()
     assert got.select("batch").distinct().count() == 2
+
+
+def test_stream_join_mode_totals_within_each_batch_only(spark, scratch):
+    import datetime as dt
+    import json
+
+    from moodflow.schemas import LEXICON, TOPIC_RECORD
+    from tests import fixtures as fx
+
+    dst = os.path.join(scratch, "landing")
+    os.makedirs(dst)
+    spark.createDataFrame(fx.LEXICON_ROWS, LEXICON).write.parquet(f"{dst}/sentiment_lexicon.parquet")
+    # Made-up topic records: tweet 7 says "good" once in each of two files; tweet 8 twice in one file.
+    t0 = dt.datetime(2026, 1, 1)
+
+    def rec(i, offset, text):
+        value = json.dumps({"id": i, "text": text, "hashtags": [], "retweet": False, "countryCode": "", "stateCode": "", "city": ""})
+        return (i, value, "tweets-in", 0, offset, t0)
+
+    spark.createDataFrame([rec("7", 0, "good"), rec("8", 1, "good"), rec("8", 2, "bad good")], TOPIC_RECORD).write.parquet(f"{dst}/topic_messages-0.parquet")
+    spark.createDataFrame([rec("7", 3, "good")], TOPIC_RECORD).write.parquet(f"{dst}/topic_messages-1.parquet")
+    got = jobs.stream_sentiment_join(spark, dst, work_dir=os.path.join(scratch, "w"), max_files_per_trigger=1)
+    assert sorted((r.id, r.sentiment) for r in got.collect()) == [("7", 3), ("7", 3), ("8", 3), ("8", 3)]
