@@ -166,7 +166,8 @@ def test_stream_join_mode_totals_within_each_batch_only(spark, scratch):
         value = json.dumps({"id": i, "text": text, "hashtags": [], "retweet": False, "countryCode": "", "stateCode": "", "city": ""})
         return (i, value, "tweets-in", 0, offset, t0)
 
-    spark.createDataFrame([rec("7", 0, "good"), rec("8", 1, "good"), rec("8", 2, "bad good")], TOPIC_RECORD).write.parquet(f"{dst}/topic_messages-0.parquet")
-    spark.createDataFrame([rec("7", 3, "good")], TOPIC_RECORD).write.parquet(f"{dst}/topic_messages-1.parquet")
+    first = [rec("7", 0, "good"), rec("8", 1, "good"), rec("8", 2, "bad good")]
+    spark.createDataFrame(first, TOPIC_RECORD).coalesce(1).write.parquet(f"{dst}/topic_messages-0.parquet")
+    spark.createDataFrame([rec("7", 3, "good")], TOPIC_RECORD).coalesce(1).write.parquet(f"{dst}/topic_messages-1.parquet")
     got = jobs.stream_sentiment_join(spark, dst, work_dir=os.path.join(scratch, "w"), max_files_per_trigger=1)
     assert sorted((r.id, r.sentiment) for r in got.collect()) == [("7", 3), ("7", 3), ("8", 3), ("8", 3)]
