@@ -102,43 +102,83 @@ def _to_files(spark: SparkSession, df: DataFrame, w: str, schema: T.StructType)
 
 # ---- sources ------------------------------------------------------------------------------------
 
-def topic_scan(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
+def topic_scan(
+    spark: SparkSession,
+    root: str,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Consume the input topic from its start; every record once, key and value as stored."""
     w = _work(spark, "topic-scan", work_dir)
     return _to_files(spark, topic_stream(spark, root, max_files_per_trigger, source), w, TOPIC_RECORD)
 
 
-def stream_tweets(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
+def stream_tweets(
+    spark: SparkSession,
+    root: str,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Landed statuses as typed tweets, kept by the tracked terms; late rows are processed like any other."""
     w = _work(spark, "stream-tweets", work_dir)
-    tweets = FL.track_filter(IN.status_ingest(status_stream(spark, root, max_files_per_trigger, source)), read_table(spark, root, "track_terms"))
+    statuses = status_stream(spark, root, max_files_per_trigger, source)
+    tweets = FL.track_filter(IN.status_ingest(statuses), read_table(spark, root, "track_terms"))
     return _to_files(spark, tweets, w, TWEET)
 
 
-def stream_tracked_tweets(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
+def stream_tracked_tweets(
+    spark: SparkSession,
+    root: str,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Tracked, original tweets from the feed with their lookup-mode sentiment."""
     w = _work(spark, "stream-tracked", work_dir)
     lex = lexicon_from_tables(spark, root)
     tweets = FL.drop_retweets(
-        FL.track_filter(IN.status_ingest(status_stream(spark, root, max_files_per_trigger, source)), read_table(spark, root, "track_terms"))
+        FL.track_filter(
+            IN.status_ingest(status_stream(spark, root, max_files_per_trigger, source)),
+            read_table(spark, root, "track_terms"),
+        )
     )
     return _to_files(spark, S.tweet_sentiment(tweets, lex), w, SCORED_TWEET)
 
 
 # ---- scoring streams ---------------------------------------------------------------------------
 
-def _decoded_topic(spark: SparkSession, root: str, max_files_per_trigger: int | None, source: DataFrame | None = None) -> DataFrame:
+def _decoded_topic(
+    spark: SparkSession,
+    root: str,
+    max_files_per_trigger: int | None,
+    source: DataFrame | None = None,
+) -> DataFrame:
     return RC.decode_records(topic_stream(spark, root, max_files_per_trigger, source), "value", on_malformed="drop")
 
 
-def stream_sentiment(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
+def stream_sentiment(
+    spark: SparkSession,
+    root: str,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Score the input topic in lookup mode: one scored tweet per decoded message, no state."""
     w = _work(spark, "stream-sentiment", work_dir)
     lex = lexicon_from_tables(spark, root)
-    return _to_files(spark, S.tweet_sentiment(_decoded_topic(spark, root, max_files_per_trigger, source), lex), w, SCORED_TWEET)
+    scored = S.tweet_sentiment(_decoded_topic(spark, root, max_files_per_trigger, source), lex)
+    return _to_files(spark, scored, w, SCORED_TWEET)
 
 
-def stream_sentiment_join(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
+def stream_sentiment_join(
+    spark: SparkSession,
+    root: str,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Join-mode scoring per micro-batch: ids are totalled within a batch, never across batches."""
     w = _work(spark, "stream-sentiment-join", work_dir)
     lex = lexicon_from_tables(spark, root)
@@ -162,7 +202,13 @@ def _running_state_totals(spark: SparkSession, root: str, max_files_per_trigger:
     return A.state_emotion(S.tweet_emotion(_decoded_topic(spark, root, max_files_per_trigger, source), lex))
 
 
-def stream_state_emotion(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
+def stream_state_emotion(
+    spark: SparkSession,
+    root: str,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Running tweets, sentiment and passion totals per state, kept in the checkpointed state store."""
     w = _work(spark, "stream-state-emotion", work_dir)
     totals = _running_state_totals(spark, root, max_files_per_trigger, source)
@@ -186,7 +232,13 @@ def stream_state_leaderboard(spark: SparkSession, root: str, n: int = 55, work_d
     return read_latest_batch(spark, f"{w}/snapshots", LEADERBOARD)
 
 
-def stream_hashtag_counts(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
+def stream_hashtag_counts(
+    spark: SparkSession,
+    root: str,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Running tweet counts per hashtag; each micro-batch writes only the counts it changed."""
     w = _work(spark, "stream-hashtags", work_dir)
     counts = (
@@ -213,18 +265,29 @@ def stream_decode_quarantine(spark: SparkSession, root: str, work_dir: str | Non
     t, reason = RC.decode_outcome("value")
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        judged = batch.select("topic", "partition", "offset", "key", "value", t.alias("_t"), reason.alias("reason")).persist()
+        judged = batch.select(
+            "topic", "partition", "offset", "key", "value", t.alias("_t"), reason.alias("reason")
+        ).persist()
         try:
-            judged.filter(F.col("reason").isNull()).select("_t.*").write.mode("overwrite").parquet(f"{w}/tweets/batch={batch_id}")
-            judged.filter(F.col("reason").isNotNull()).drop("_t").write.mode("overwrite").parquet(f"{w}/quarantine/batch={batch_id}")
+            decoded = judged.filter(F.col("reason").isNull()).select("_t.*")
+            decoded.write.mode("overwrite").parquet(f"{w}/tweets/batch={batch_id}")
+            rejected = judged.filter(F.col("reason").isNotNull()).drop("_t")
+            rejected.write.mode("overwrite").parquet(f"{w}/quarantine/batch={batch_id}")
         finally:
             judged.unpersist()
 
-    run_available(topic_stream(spark, root, max_files_per_trigger, source).writeStream.foreachBatch(split), f"{w}/checkpoint")
+    records = topic_stream(spark, root, max_files_per_trigger, source)
+    run_available(records.writeStream.foreachBatch(split), f"{w}/checkpoint")
     return read_batches(spark, f"{w}/quarantine", QUARANTINE).drop("batch")
 
 
-def stream_index_upsert(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
+def stream_index_upsert(
+    spark: SparkSession,
+    root: str,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Index raw topic JSON by its id field, per micro-batch, in a stream index of its own."""
     w = _work(spark, "stream-index", work_dir)
     index = _stream_index(spark, f"{w}/index", [("timestamp", "timestamp"), ("partition", "int"), ("offset", "bigint")])
@@ -233,18 +296,27 @@ def stream_index_upsert(spark: SparkSession, root: str, work_dir: str | None = N
         docs = document_ids(batch).filter(F.col("id").isNotNull())
         index.write_batch(docs.select("id", F.col("value").alias("doc"), "timestamp", "partition", "offset"), batch_id)
 
-    run_available(topic_stream(spark, root, max_files_per_trigger, source).writeStream.foreachBatch(upsert), f"{w}/checkpoint")
+    records = topic_stream(spark, root, max_files_per_trigger, source)
+    run_available(records.writeStream.foreachBatch(upsert), f"{w}/checkpoint")
     return index.read()
 
 
-def stream_archive(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
+def stream_archive(
+    spark: SparkSession,
+    root: str,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Save every non-null topic value as a text line, one archive directory per micro-batch."""
     w = _work(spark, "stream-archive", work_dir)
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        ARC.write_archive_batch(batch.filter(F.col("value").isNotNull()), f"{w}/archive", f"batch={batch_id}", line_col="value")
+        values = batch.filter(F.col("value").isNotNull())
+        ARC.write_archive_batch(values, f"{w}/archive", f"batch={batch_id}", line_col="value")
 
-    run_available(topic_stream(spark, root, max_files_per_trigger, source).writeStream.foreachBatch(save), f"{w}/checkpoint")
+    records = topic_stream(spark, root, max_files_per_trigger, source)
+    run_available(records.writeStream.foreachBatch(save), f"{w}/checkpoint")
     return ARC.read_archive_dir(spark, f"{w}/archive").select("line")
 
 
@@ -329,12 +401,20 @@ def feed_preview(spark: SparkSession, root: str, n: int = 10, work_dir: str | No
     return read_batches(spark, f"{w}/shown", STATUS)
 
 
-def stream_microbatches(spark: SparkSession, root: str, interval_s: float = DEFAULT_INTERVAL_S,
-                        timeout_s: float = DEFAULT_TIMEOUT_S, stop_when_idle: bool = True,
-                        work_dir: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
+def stream_microbatches(
+    spark: SparkSession,
+    root: str,
+    interval_s: float = DEFAULT_INTERVAL_S,
+    timeout_s: float = DEFAULT_TIMEOUT_S,
+    stop_when_idle: bool = True,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Consume the topic in processing-time micro-batches for a bounded time; records with their batch id."""
     w = _work(spark, "stream-microbatches", work_dir)
-    writer = topic_stream(spark, root, max_files_per_trigger, source).writeStream.foreachBatch(batch_dir_writer(f"{w}/out"))
+    records = topic_stream(spark, root, max_files_per_trigger, source)
+    writer = records.writeStream.foreachBatch(batch_dir_writer(f"{w}/out"))
     run_bounded(writer, f"{w}/checkpoint", interval_s, timeout_s, stop_when_idle)
     return read_batches(spark, f"{w}/out", TOPIC_RECORD)
 
@@ -364,12 +444,14 @@ def live_sentiment_job(
     """
     w = _work(spark, "live-job", work_dir)
     lex = lexicon or lexicon_from_tables(spark, root)
-    encoded = _encoded_originals(status_stream(spark, root, max_files_per_trigger, source), read_table(spark, root, "track_terms"))
+    statuses = status_stream(spark, root, max_files_per_trigger, source)
+    encoded = _encoded_originals(statuses, read_table(spark, root, "track_terms"))
     topics = topic_location or f"{w}/topics"
     out_topic = open_topic(spark, topics, "tweets-scored") if buffering else None
     if buffering:
         in_topic = open_topic(spark, topics, "tweets-in")
-        run_available(encoded.writeStream.foreachBatch(lambda b, i: in_topic.publish(b, write_id=i)), f"{w}/checkpoint-publish")
+        publisher = encoded.writeStream.foreachBatch(lambda b, i: in_topic.publish(b, write_id=i))
+        run_available(publisher, f"{w}/checkpoint-publish")
         consumed = in_topic.stream(max_files_per_trigger).select("key", "value")
     else:
         consumed = encoded
@@ -385,7 +467,8 @@ def live_sentiment_job(
                 )
                 stream_index.write_batch(docs, batch_id)
             if archive:
-                ARC.write_archive_batch(batch.filter(F.col("value").isNotNull()), f"{w}/archive", f"batch={batch_id}", line_col="value")
+                values = batch.filter(F.col("value").isNotNull())
+                ARC.write_archive_batch(values, f"{w}/archive", f"batch={batch_id}", line_col="value")
             scored = RC.scored_records(S.tweet_sentiment(RC.decode_records(batch, "value", on_malformed="drop"), lex))
             scored.write.mode("overwrite").parquet(f"{w}/out/batch={batch_id}")
             written = spark.read.parquet(f"{w}/out/batch={batch_id}")
