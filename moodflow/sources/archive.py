@@ -43,3 +43,8 @@ def write_archive_batch(lines: DataFrame, root: str, batch: str, line_col: str =
     path = f"{root.rstrip('/')}/{batch}"
     lines.select(F.col(line_col).alias("value")).write.mode("overwrite").text(path)
     return path
+
+
+def archive_tweets_from_dirs(spark: SparkSession, root: str, on_malformed: str = "fail") -> DataFrame:
+    """Tweets decoded from an archive kept as batch directories of JSON lines under ``root``."""
+    return archive_scan(read_archive_dir(spark, root), on_malformed)
