@@ -11,6 +11,7 @@ from moodflow.operators import aggregates as A
 from moodflow.operators import rankings as R
 from moodflow.schemas import TWEET_COLUMNS
 from moodflow.sources.index import IndexStore
+from moodflow.sources.storage import materialize
 
 SECTIONS = ["most_passionate", "most_positive", "most_negative", "states_by_passion", "states_by_sentiment"]
 
@@ -22,16 +23,18 @@ REPORT_COLUMNS = ["id", "text", "stateCode"]
 def score_once(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
     """(id, text, stateCode, sentiment, passion, hits), scored once and materialised.
 
-    The result is checkpointed to the shared folder when the session has one (cutting lineage so a
-    lost executor does not re-read and re-score the archive), otherwise persisted.
+    The result is written as a Parquet table in the shared folder when the session has one (cutting
+    lineage so a lost executor does not re-read and re-score the archive, and letting each section
+    read only its columns), otherwise persisted.
     """
     m = F.col(MATCHED)
     scored = lexicon.with_matches(tweets).select(
         *[c for c in TWEET_COLUMNS if c in REPORT_COLUMNS],
         sentiment_of(m).alias("sentiment"), passion_of(m).alias("passion"), F.size(m).alias("hits"),
     )
-    if scored.sparkSession.sparkContext.getCheckpointDir():
-        return scored.checkpoint(eager=True)
+    spark = scored.sparkSession
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        return materialize(scored, "report-scores")
     return scored.persist(StorageLevel.MEMORY_AND_DISK)
 
 

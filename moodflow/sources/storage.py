@@ -40,6 +40,18 @@ def pin_rows(df: DataFrame) -> DataFrame:
     return df
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder under the shared folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the table instead of recomputing the plan) and,
+    unlike an RDD checkpoint, lets later readers prune columns.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class Fs:
     """Listing and tiny text files through the cluster's Hadoop file system."""
 
