@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,8 +55,8 @@ def _check_rows(rows) -> None:
     nulls = sum(1 for _, score in rows if score is None)
     if nulls:
         raise LexiconError(f"lexicon has {nulls} entries without a score")
-    words = [w for w, _ in rows if w is not None]
-    repeated = len(words) - len(set(words))
+    present = [w for w, _ in rows if w is not None]
+    repeated = len(present) - len(set(present))
     if repeated:
         raise LexiconError(f"lexicon repeats {repeated} word(s)")
 
@@ -123,9 +124,18 @@ class Lexicon:
         )
 
     def with_matches(self, df: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add column ``_matched`` (see :meth:`matches`) for the words of ``text_col``."""
+        """Add column ``_matched`` (see :meth:`matches_sql`) for the words of ``text_col``.
+
+        A lexicon beyond the inline bound is joined to the exploded tokens instead: rows get ids, are
+        pinned (see :func:`pin_rows`), and their hits are gathered back per row id.
+        """
         if self.inline:
             return df.withColumn(MATCHED, F.expr(self.matches_sql(words_sql(text_col))))
+        if df.isStreaming:
+            raise ValueError(
+                f"a stream is scored with an inlined lexicon; this one has {self.size} entries, "
+                f"above the bound of {self.inline_limit}"
+            )
         # Large lexicon: explode tokens, join on the word, and gather the hits back per row.
         base = df.withColumn("_rid", F.monotonically_increasing_id())
         base = pin_rows(base)
