@@ -48,6 +48,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list or run a job."""
     parser = argparse.ArgumentParser(prog="moodflow", description="Sentiment analytics jobs on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

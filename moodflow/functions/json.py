@@ -27,10 +27,12 @@ def json_type(v: Column, path: str) -> Column:
 
 
 def has_type(v: Column, path: str, type_name: str) -> Column:
+    """True when the JSON value at ``path`` has exactly the type ``type_name``; false when absent."""
     return F.coalesce(json_type(v, path) == F.lit(type_name), F.lit(False))
 
 
 def is_object(v: Column) -> Column:
+    """True when the parsed value is a JSON object."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
 
 

@@ -92,13 +92,16 @@ class Lexicon:
 
     @property
     def inline(self) -> bool:
+        """True when the matchable words are held on the driver and inlined into expressions."""
         return self.by_score is not None
 
     @property
     def broadcastable(self) -> bool:
+        """True when the lexicon is within the bound that allows broadcasting it."""
         return self.size <= self.inline_limit
 
     def matchable_table(self) -> DataFrame:
+        """The entries that can equal a token, broadcast when within the bound."""
         t = self.table.filter(is_matchable_word("word"))
         return F.broadcast(t) if self.broadcastable else t
 
@@ -159,8 +162,10 @@ class Lexicon:
 
 
 def sentiment_of(matched: Column) -> Column:
+    """int: the sum of the matched words' scores."""
     return F.aggregate(matched, F.lit(0), lambda acc, m: acc + m["score"])
 
 
 def passion_of(matched: Column) -> Column:
+    """int: the sum of the absolute values of the matched words' scores."""
     return F.aggregate(matched, F.lit(0), lambda acc, m: acc + F.abs(m["score"]))

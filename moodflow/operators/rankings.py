@@ -20,24 +20,30 @@ def _tweet_order(value: str, descending: bool) -> list[Column]:
 
 
 def most_passionate(scored: DataFrame, n: int = 5) -> DataFrame:
+    """The n rows with the highest passion (then id, then text ascending)."""
     return top_n(scored, _tweet_order("passion", True), n, ["id", "text", "passion"])
 
 
 def most_positive(scored: DataFrame, n: int = 5) -> DataFrame:
+    """The n rows with the highest sentiment (then id, then text ascending); no sign filter."""
     return top_n(scored, _tweet_order("sentiment", True), n, ["id", "text", "sentiment"])
 
 
 def most_negative(scored: DataFrame, n: int = 5) -> DataFrame:
+    """The n rows with the lowest sentiment (then id, then text ascending); no sign filter."""
     return top_n(scored, _tweet_order("sentiment", False), n, ["id", "text", "sentiment"])
 
 
 def states_by(means: DataFrame, score_col: str, n: int = 55) -> DataFrame:
+    """The n states with the highest ``score_col`` (then stateCode ascending); "" competes too."""
     return top_n(means, [F.col(score_col).desc(), F.col("stateCode").asc()], n, ["stateCode", score_col])
 
 
 def states_by_passion(means: DataFrame, n: int = 55) -> DataFrame:
+    """The n states with the highest mean passion per tweet."""
     return states_by(means, "passion_score", n)
 
 
 def states_by_sentiment(means: DataFrame, n: int = 55) -> DataFrame:
+    """The n states with the highest mean sentiment per tweet."""
     return states_by(means, "sentiment_score", n)

@@ -42,6 +42,7 @@ def archive_tweets_with_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lexicon(spark: SparkSession, root: str) -> Lexicon:
+    """The validated ``sentiment_lexicon`` of ``root`` (reused while its files are unchanged)."""
     return lexicon_from_tables(spark, root)
 
 
@@ -51,10 +52,12 @@ def feed_tweets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_tweets(spark: SparkSession, root: str, on_malformed: str = "drop") -> DataFrame:
+    """The input topic's values (``topic_messages``) decoded into tweets."""
     return RC.decode_records(read_table(spark, root, "topic_messages"), "value", on_malformed)
 
 
 def archive_emotion(spark: SparkSession, root: str) -> DataFrame:
+    """Archived tweets with lookup sentiment, passion and count."""
     return S.tweet_emotion(archive_tweets(spark, root), lexicon(spark, root))
 
 

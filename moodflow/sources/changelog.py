@@ -15,6 +15,7 @@ from moodflow.sources.storage import Fs, numbered
 
 
 class KeyedChangelog:
+    """A keyed table maintained by a stream (see the module description)."""
     def __init__(self, spark: SparkSession, root: str, key: str, values: list[tuple[str, str]],
                  order: list[tuple[str, str]], compact_every: int = 50):
         """``values`` and ``order`` are (column, SQL type) pairs; a row newer in ``order`` wins."""

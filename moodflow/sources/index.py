@@ -40,6 +40,7 @@ class IndexStore:
         self.columns = [f.name for f in schema.fields]
 
     def versions(self) -> list[int]:
+        """Complete versions of the index, oldest first."""
         fs = Fs(self.spark, self.root)
         return [n for n in numbered(fs.children(), _VERSION) if fs.exists(f"{_VERSION}{n}/_SUCCESS")]
 
@@ -92,10 +93,12 @@ class EsIndex:
         self.options = {"es.mapping.id": key, "es.index.auto.create": "true", **(options or {})}
 
     def upsert(self, docs: DataFrame, order_cols: list[str] | None = None) -> None:
+        """Write documents by id (the connector replaces a document with the same id)."""
         new = latest_per_key(docs, self.key, order_cols, TWEET_COLUMNS) if order_cols else docs
         new.write.format("es").options(**self.options).mode("append").save(self.resource)
 
     def read(self, query: str | Column = "") -> DataFrame:
+        """Documents, optionally restricted by a query-string (``es.query``) or a Column filter."""
         reader = self.spark.read.format("es").options(**self.options)
         if isinstance(query, str) and query:
             reader = reader.option("es.query", query)

@@ -65,6 +65,7 @@ class Fs:
         return self._path if child is None else self._jvm.org.apache.hadoop.fs.Path(self._path, child)
 
     def exists(self, child: str | None = None) -> bool:
+        """True when the path (or ``child`` under it) exists."""
         return bool(self._fs.exists(self._p(child)))
 
     def fingerprint(self) -> tuple[int, int]:
@@ -83,6 +84,7 @@ class Fs:
         return sorted(s.getPath().getName() for s in self._fs.listStatus(self._path))
 
     def write_text(self, child: str, text: str) -> None:
+        """Write a small UTF-8 text file ``child`` under the path, replacing it."""
         out = self._fs.create(self._p(child), True)
         try:
             out.write(bytearray(text.encode("utf-8")))
@@ -90,6 +92,7 @@ class Fs:
             out.close()
 
     def read_text(self, child: str) -> str:
+        """Read a small UTF-8 text file ``child`` under the path."""
         stream = self._fs.open(self._p(child))
         try:
             reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))

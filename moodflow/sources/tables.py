@@ -8,6 +8,7 @@ from moodflow.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` is kept under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -102,6 +102,7 @@ class KafkaTopic:
         )
 
     def read(self) -> DataFrame:
+        """All records of the topic from the earliest offset, as a batch."""
         return self._typed(
             self.spark.read.format("kafka")
             .option("kafka.bootstrap.servers", self.servers)
@@ -111,6 +112,7 @@ class KafkaTopic:
         )
 
     def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The topic as a stream from the earliest offset; data loss fails the query."""
         return self._typed(
             self.spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", self.servers)

@@ -70,6 +70,7 @@ def batch_dir_writer(root: str, fmt: str = "parquet", transform: Callable[[DataF
 
 
 def batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """The ids of the ``batch=<id>`` directories under ``root``, ascending."""
     return numbered(Fs(spark, root).children(), "batch=")
 
 
