@@ -48,8 +48,8 @@ def string_array_ok(v: Column, path: str) -> Column:
 
 
 def sorted_set(arr: Column) -> Column:
-    """Distinct values sorted ascending by code point (UTF-8 byte order)."""
-    return F.array_sort(F.array_distinct(arr))
+    """Distinct values sorted ascending by code point (UTF-8 byte order); NULL elements sort first."""
+    return F.sort_array(F.array_distinct(arr))
 
 
 _STRING_FIELDS = ["id", "text", "countryCode", "stateCode", "city"]
@@ -95,13 +95,23 @@ TWEET_STRUCT = "struct<id:string,text:string,hashtags:array<string>,retweet:bool
 def decode_tweets(df: DataFrame, value_col: str, on_malformed: str = "fail", keep: list[str] | None = None) -> DataFrame:
     """Rows of ``df`` whose JSON ``value_col`` decodes as a tweet, as the seven tweet columns plus ``keep``.
 
-    The value is parsed once in a projection; the shape check and the extraction read the parsed
-    value inside one generator, so each runs once per row.
+    The strict shape check reads the value parsed to Variant (exact JSON types); the fields of the
+    rows that pass are then read with ``from_json`` and the tweet schema, which is cheaper than
+    extracting each field from the Variant and gives the same values once the types are known to
+    be right. Each step is its own projection (the check ends in a generator, not a filter), so
+    nothing is parsed twice for the same purpose.
     """
     keep = keep or []
-    parsed = df.select(*keep, parse(F.col(value_col), on_malformed).alias("_v"))
-    v = F.col("_v")
-    return parsed.select(*keep, keep_if(tweet_ok(v), tweet_fields(v), TWEET_STRUCT)).select(*TWEET_COLUMNS, *keep)
+    raw = F.col(value_col)
+    parsed = df.select(*keep, raw.alias("_raw"), parse(raw, on_malformed).alias("_v"))
+    checked = parsed.select(*keep, "_raw", tweet_ok(F.col("_v")).alias("_ok"))
+    typed = checked.select(
+        *keep, "_ok", F.when(F.col("_ok"), F.from_json(F.col("_raw"), TWEET_STRUCT)).alias("_t")
+    )
+    rows = typed.select(
+        *keep, F.inline(F.when(F.col("_ok"), F.array("_t")).otherwise(F.array().cast(f"array<{TWEET_STRUCT}>")))
+    )
+    return rows.select(*[sorted_set(F.col(c)).alias(c) if c == "hashtags" else F.col(c) for c in TWEET_COLUMNS], *keep)
 
 
 def tweet_json(extra: dict[str, Column] | None = None) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.lexicon import Lexicon
+from moodflow.schemas import TWEET_COLUMNS
 from moodflow.operators import aggregates as A
 from moodflow.operators import archive as AR
 from moodflow.operators import filters as FL
@@ -172,9 +173,20 @@ def sentiment_by_id(spark: SparkSession, root: str) -> DataFrame:
     return S.sentiment_by_id(archive_tweets(spark, root), lexicon(spark, root))
 
 
+def join_mode_scores(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Archived tweets (``columns``) with join-mode sentiment, scoring and decoding the archive once.
+
+    The scored rows are written to the shared folder; the per-id totals read only (id, sentiment,
+    hits) from there and the rows joined back read only their columns, instead of decoding the
+    archive a second time.
+    """
+    scored = RP.score_once(archive_tweets(spark, root), lexicon(spark, root), columns)
+    return RP.join_mode(scored).select(*columns, "sentiment")
+
+
 def sentiment_by_join(spark: SparkSession, root: str) -> DataFrame:
     """Join-mode scores: archived tweets whose id has a lexicon word, with the id's total."""
-    return S.sentiment_by_join(archive_tweets(spark, root), lexicon(spark, root))
+    return join_mode_scores(spark, root, TWEET_COLUMNS)
 
 
 def mode_mismatch(spark: SparkSession, root: str) -> DataFrame:
@@ -239,12 +251,12 @@ def most_passionate(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 def most_positive(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The n archived tweets with the highest join-mode sentiment."""
-    return R.most_positive(sentiment_by_join(spark, root), n)
+    return R.most_positive(join_mode_scores(spark, root, ["id", "text"]), n)
 
 
 def most_negative(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The n archived tweets with the lowest join-mode sentiment."""
-    return R.most_negative(sentiment_by_join(spark, root), n)
+    return R.most_negative(join_mode_scores(spark, root, ["id", "text"]), n)
 
 
 def most_positive_lookup(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

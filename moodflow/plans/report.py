@@ -20,16 +20,20 @@ SECTIONS = ["most_passionate", "most_positive", "most_negative", "states_by_pass
 REPORT_COLUMNS = ["id", "text", "stateCode"]
 
 
-def score_once(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """(id, text, stateCode, sentiment, passion, hits), scored once and materialised.
+def score_once(tweets: DataFrame, lexicon: Lexicon, columns: list[str] | None = None) -> DataFrame:
+    """(``columns``, sentiment, passion, hits), scored once and materialised.
+
+    ``columns`` are the tweet columns to keep (default: id, text and stateCode, what the report
+    ranks by).
 
     The result is written as a Parquet table in the shared folder when the session has one (cutting
     lineage so a lost executor does not re-read and re-score the archive, and letting each section
     read only its columns), otherwise persisted.
     """
     m = F.col(MATCHED)
+    keep = columns or REPORT_COLUMNS
     scored = lexicon.with_matches(tweets).select(
-        *[c for c in TWEET_COLUMNS if c in REPORT_COLUMNS],
+        *[c for c in TWEET_COLUMNS if c in keep],
         sentiment_of(m).alias("sentiment"), passion_of(m).alias("passion"), F.size(m).alias("hits"),
     )
     spark = scored.sparkSession
