@@ -381,15 +381,24 @@ def stream_preview(spark: SparkSession, root: str, n: int = 10, scored: bool = F
 
     def print_all(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{w}/shown/batch={batch_id}")
-        batch.foreachPartition(_print_records)
+        _print_records(batch)
 
     run_available(records.writeStream.foreachBatch(print_all), f"{w}/checkpoint")
     return read_batches(spark, f"{w}/shown", RECORD)
 
 
-def _print_records(rows) -> None:
-    for r in rows:
-        print((r["key"], r["value"]))
+def _print_records(records: DataFrame) -> None:
+    """Print every (key, value) record on the executors that hold it; nothing is collected.
+
+    The printing function is defined here, not at module level, so it travels with the task and
+    the executors need no copy of this package to run it.
+    """
+
+    def show_partition(rows) -> None:
+        for r in rows:
+            print((r["key"], r["value"]))
+
+    records.foreachPartition(show_partition)
 
 
 def feed_preview(spark: SparkSession, root: str, n: int = 10, work_dir: str | None = None,
@@ -475,7 +484,7 @@ def live_sentiment_job(
             if out_topic is not None:
                 out_topic.publish(written, write_id=batch_id)
             if print_records:
-                written.foreachPartition(_print_records)
+                _print_records(written)
         finally:
             batch.unpersist()
 
