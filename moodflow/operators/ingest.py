@@ -83,36 +83,42 @@ def _payload_hashtags(v: Column) -> Column:
     return F.coalesce(J.sorted_set(F.filter(texts, lambda t: t.isNotNull() & (t != ""))), _empty_tags())
 
 
+# The payload fields raw ingest reads besides the hashtags (their JSON types are checked first).
+_PAYLOAD_FIELDS = (
+    "struct<id_str:string,text:string,retweeted:boolean,"
+    "place:struct<country_code:string,place_type:string,full_name:string,name:string>>"
+)
+
+
 def raw_json_ingest(payloads: DataFrame, on_malformed: str = "fail", payload_col: str = "payload") -> DataFrame:
     """Raw API JSON -> tweets; posts of the wrong shape are dropped, malformed JSON fails unless 'drop'.
 
-    Parse, check and extract are separate projections so each runs once per payload.
+    The payload is parsed to Variant once to check the JSON types and to collect the hashtag texts
+    (only string texts count); the plain fields of the payloads that pass are read with
+    ``from_json``, which skips the parts of the document no job uses.
     """
-    parsed = payloads.select(J.parse(F.col(payload_col), on_malformed).alias("_v"))
+    raw = F.col(payload_col)
+    parsed = payloads.select(raw.alias("_raw"), J.parse(raw, on_malformed).alias("_v"))
     v = F.col("_v")
-
-    def s(path: str) -> Column:
-        return F.variant_get(v, path, "string")
-
-    row = [
-        s("$.id_str").alias("id"),
-        s("$.text").alias("text"),
-        _payload_hashtags(v).alias("hashtags"),
-        F.variant_get(v, "$.retweeted", "boolean").alias("retweet"),
-        s("$.place.country_code").alias("countryCode"),
-        s("$.place.place_type").alias("_pt"),
-        s("$.place.name").alias("_nm"),
-        s("$.place.full_name").alias("_fn"),
-    ]
-    row_type = (
-        "struct<id:string,text:string,hashtags:array<string>,retweet:boolean,countryCode:string,"
-        "_pt:string,_nm:string,_fn:string>"
+    checked = parsed.select("_raw", _payload_ok(v).alias("_ok"), _payload_hashtags(v).alias("_tags"))
+    ok = F.col("_ok")
+    typed = checked.select(
+        ok,
+        F.when(ok, F.struct(F.from_json(F.col("_raw"), _PAYLOAD_FIELDS).alias("p"), F.col("_tags").alias("tags"))).alias("_r"),
+    )
+    row_type = f"struct<p:{_PAYLOAD_FIELDS},tags:array<string>>"
+    rows = typed.select(F.inline(F.when(ok, F.array("_r")).otherwise(F.array().cast(f"array<{row_type}>"))))
+    place = F.col("p.place")
+    cs = city_state(place["place_type"], place["name"], place["full_name"])
+    return rows.select(
+        F.col("p.id_str").alias("id"),
+        F.col("p.text").alias("text"),
+        F.col("tags").alias("hashtags"),
+        F.col("p.retweeted").alias("retweet"),
+        place["country_code"].alias("countryCode"),
+        cs["stateCode"].alias("stateCode"),
+        cs["city"].alias("city"),
     )
-    fields = parsed.select(J.keep_if(_payload_ok(v), row, row_type))
-    cs = city_state(F.col("_pt"), F.col("_nm"), F.col("_fn"))
-    return fields.select(
-        "id", "text", "hashtags", "retweet", "countryCode", cs["stateCode"].alias("stateCode"), cs["city"].alias("city")
-    ).select(*TWEET_COLUMNS)
 
 
 def raw_json_rejects(payloads: DataFrame) -> DataFrame:
