@@ -2,8 +2,9 @@
 
 ``KafkaTopic`` uses Spark's Kafka source and sink (gzip, ``acks=all``, the key hashed to a
 partition, a failed send failing the task and so the batch). ``FileTopic`` keeps the same records
-(key, value, topic, partition, offset, timestamp) as a Parquet log in a shared folder, one
-``write=<n>`` directory per publish, for deployments and tests without a broker.
+(key, value, topic, partition, offset, timestamp) as a gzip-compressed Parquet log in a shared
+folder, one ``write=<n>`` directory per publish, for deployments and tests without a broker; a
+failed write fails the publishing job or micro-batch.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ _LOG_SCHEMA = "key string, value string, topic string, offset bigint, timestamp
 class FileTopic:
     """A topic kept as a Parquet log under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, name: str, partitions: int = 8):
+    def __init__(self, spark: SparkSession, path: str, name: str, partitions: int = 8, compression: str = "gzip"):
         self.spark, self.path, self.name, self.partitions = spark, path.rstrip("/"), name, partitions
+        self.compression = compression
 
     def _writes(self) -> list[int]:
         return numbered(Fs(self.spark, self.path).children(), "write=")
@@ -56,7 +58,7 @@ class FileTopic:
             part.alias("partition"),
         )
         target = f"{self.path}/write={write_id}"
-        out.write.mode("overwrite").partitionBy("partition").parquet(target)
+        out.write.mode("overwrite").option("compression", self.compression).partitionBy("partition").parquet(target)
         top = self.spark.read.schema("offset bigint, partition int").parquet(target).agg(F.max("offset")).first()[0]
         fs.write_text(f"_offsets-{write_id}", str((top + 1) if top is not None else base))
         return write_id

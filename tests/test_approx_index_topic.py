@@ -91,3 +91,12 @@ def test_changelog_compaction_keeps_reads_equal(spark, scratch):
     assert {r.k: r.v for r in table.read().collect()} == expected
     assert table.compact() == 4
     assert {r.k: r.v for r in table.read().collect()} == expected
+
+
+def test_file_topic_writes_gzip(spark, scratch):
+    import glob
+
+    topic = FileTopic(spark, f"{scratch}/g", "g")
+    topic.publish(spark.createDataFrame([("1", "a")], "key string, value string"))
+    files = glob.glob(f"{scratch}/g/write=0/partition=*/*.parquet")
+    assert files and all(".gz." in f for f in files)
