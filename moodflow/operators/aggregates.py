@@ -125,9 +125,13 @@ def tracked_term_sentiment(scored: DataFrame, terms: DataFrame, term_col: str =
 
 
 def hourly_sentiment(emotion: DataFrame, time_col: str = "received_at") -> DataFrame:
-    """(hour, tweets, sentiment, passion, sentiment_score) per hour of arrival (UTC buckets)."""
+    """(hour, tweets, sentiment, passion, sentiment_score) per hour of arrival.
+
+    Hours are UTC hours whatever the session's time zone: the bucket is computed from epoch seconds.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col(time_col)) / 3600) * 3600)
     return (
-        emotion.withColumn("hour", F.date_trunc("hour", F.col(time_col)))
+        emotion.withColumn("hour", hour)
         .groupBy("hour")
         .agg(
             F.count(F.lit(1)).alias("tweets"),

@@ -5,6 +5,7 @@ import os
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from moodflow.operators import aggregates as A
 from moodflow.operators import scoring as S
@@ -73,3 +74,19 @@ def test_command_line_lists_every_registered_job():
     jobs = available()
     assert {"sentiment_report", "live_sentiment_job", "harshest_and_nicest", "stream_sentiment"} <= set(jobs)
     assert all((f.__doc__ or "").strip() for f in jobs.values())
+
+
+def test_hourly_buckets_are_utc_hours_in_any_session_zone(spark):
+    from moodflow.operators.aggregates import hourly_sentiment
+
+    # A made-up arrival at 10:45 UTC, bucketed while the session reads time in a half-hour-offset zone.
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.createDataFrame([(1, 2)], "sentiment int, passion int").withColumn(
+            "received_at", F.to_timestamp(F.lit("2026-01-01 10:45:00+00:00"))
+        )
+        row = hourly_sentiment(df).select(F.unix_seconds("hour").alias("s")).first()
+        assert row.s % 3600 == 0 and row.s == int(dt.datetime(2026, 1, 1, 10, tzinfo=dt.timezone.utc).timestamp())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
