@@ -77,6 +77,10 @@ class Fs:
         latest = max([int(status.getModificationTime())] + [int(e.getModificationTime()) for e in entries])
         return latest, len(entries)
 
+    def mkdirs(self) -> None:
+        """Create the folder (and its parents) when missing."""
+        self._fs.mkdirs(self._path)
+
     def children(self) -> list[str]:
         """Names of the entries directly under the path ([] when it does not exist)."""
         if not self.exists():

@@ -70,7 +70,11 @@ class FileTopic:
         return self.spark.read.schema(_LOG_SCHEMA).parquet(self.path).select(*TOPIC_COLUMNS)
 
     def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The topic as a stream from its start; new writes become new micro-batches."""
+        """The topic as a stream from its start; new writes become new micro-batches.
+
+        An empty topic is created first, so a consumer may start before anything is published.
+        """
+        Fs(self.spark, self.path).mkdirs()
         reader = self.spark.readStream.schema(_LOG_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -100,3 +100,11 @@ def test_file_topic_writes_gzip(spark, scratch):
     topic.publish(spark.createDataFrame([("1", "a")], "key string, value string"))
     files = glob.glob(f"{scratch}/g/write=0/partition=*/*.parquet")
     assert files and all(".gz." in f for f in files)
+
+
+def test_consuming_an_empty_file_topic(spark, scratch):
+    topic = FileTopic(spark, f"{scratch}/empty", "empty")
+    q = topic.stream().writeStream.format("memory").queryName("empty_topic").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.table("empty_topic").count() == 0
+    assert topic.read().count() == 0
