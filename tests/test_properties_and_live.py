@@ -90,3 +90,21 @@ def test_hourly_buckets_are_utc_hours_in_any_session_zone(spark):
         assert row.s % 3600 == 0 and row.s == int(dt.datetime(2026, 1, 1, 10, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_command_line_runs_a_job_to_a_folder(spark, scratch):
+    from moodflow.cli import main
+    from tests.conftest import data_dir
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    out = os.path.join(scratch, "words")
+    try:
+        assert main(["run", "words_by_score", "--root", data_dir("sf0.001"), "--out", out, "--format", "json"]) == 0
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    written = spark.read.json(out)
+    assert written.count() == spark.read.parquet(os.path.join(data_dir("sf0.001"), "sentiment_lexicon.parquet")).select("score").distinct().count()
