@@ -5,7 +5,7 @@
 2. Representatives that share a band of their signatures fall into one bucket. Each is compared with
    the bucket's smallest member, its hub: a number of pairs in proportion to the texts.
 3. Texts that are not linked to their hub are compared with the hub's other texts, in blocks inside
-   the tasks; only pairs that survive leave them.
+   the tasks; only links leave them.
 4. A comparison looks at signatures a batch of values at a time and gives a pair up as soon as the
    posterior probability that it is similar enough falls below ``miss``. Survivors are decided on
    their whole shingle sets.
@@ -29,7 +29,8 @@ from moodflow.sources.storage import materialize
 BANDS, ROWS = 24, 6
 HASHES = BANDS * ROWS
 BATCH = 24
-BLOCK = 2048
+#: Texts, and shingles of them, that a block of texts to compare holds on average.
+BLOCK, BLOCK_SHINGLES = 1024, 2_000_000
 
 
 @lru_cache
@@ -106,16 +107,6 @@ def _within_size(percent: int) -> str:
     return f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>")
-    sets = materialize(sets.dropDuplicates(["id"]), "shingle-sets")
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    both = both.withColumn("common", F.size(F.array_intersect("left", "right")))
-    return both.where(f"100 * common >= {percent} * (size(left) + size(right) - common)").select("a", "b")
-
-
 def near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-4) -> DataFrame:
     """Group the texts whose five-word shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -164,42 +155,55 @@ def _links(texts: DataFrame, docs: DataFrame, percent: int, miss: float) -> Data
     spokes = buckets.join(hubs.where("members > 1"), "bucket").where("id <> hub").select("hub", "id").distinct()
     spokes = materialize(spokes, "spokes")
 
-    left, right = (texts.toDF(x, f"n_{x}", f"s_{x}") for x in "ab")
-    pairs = spokes.toDF("a", "b").join(left, "a").join(right, "b").where(_within_size(percent))
-    pairs = pairs.select("a", "b", "s_a", "s_b").mapInArrow(compare, "a long, b long")
-    linked = materialize(_confirm(materialize(pairs, "pairs"), docs, percent), "hub-links")
+    ids = spokes.select(F.explode(F.array("hub", "id")).alias("doc_id")).distinct()
+    sets = docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>")
+    sets = materialize(sets.dropDuplicates(["id"]), "shingle-sets")
 
-    rest = materialize(_survivors(spokes, linked, texts, percent, needed), "pairs")
-    return linked.union(_confirm(rest, docs, percent))
+    left, right = (texts.toDF(x, f"n_{x}", f"s_{x}") for x in "ab")
+    pairs = spokes.toDF("a", "b").join(left, "a").join(right, "b")
+    pairs = pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").select("a", "b", "s_a", "s_b")
+    pairs = pairs.mapInArrow(compare, "a long, b long")
+    pairs = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    pairs = pairs.withColumn("common", F.size(F.array_intersect("left", "right")))
+    linked = pairs.where(f"100 * common >= {percent} * (size(left) + size(right) - common)").select("a", "b")
+    linked = materialize(linked, "hub-links")
+    return linked.union(_links_past_hubs(spokes, linked, texts.join(sets, "id"), percent, needed))
 
 
-def _survivors(spokes: DataFrame, linked: DataFrame, texts: DataFrame, percent: int, needed: list) -> DataFrame:
-    """Pairs of texts under one hub that may be similar, unless the hub links them already.
+def _links_past_hubs(spokes: DataFrame, linked: DataFrame, texts: DataFrame, percent: int, needed: list) -> DataFrame:
+    """Links that join texts of one hub to those that the hub is linked with, or to each other.
 
-    A hub's texts are dealt into blocks of about ``BLOCK``, and a task holds two blocks at a time.
+    A hub's texts are dealt into blocks of a bounded size, and a task holds two blocks at a time. It
+    leaves out pairs that its links connect already, so a task returns fewer links than it has texts.
     """
     def compare(table: pa.Table) -> pa.Table:
-        ids, n = table["id"].to_numpy(), table["n"].to_numpy()
-        block, alone = table["block"].to_numpy(), ~table["linked"].to_numpy()
+        table = table.combine_chunks()
+        ids, n, block = (table[c].to_numpy() for c in ("id", "n", "block"))
         signatures = _signatures(table["signature"])
-        first, second = block == table["i"][0].as_py(), block == table["j"][0].as_py()
+        sets = [row.values.to_numpy() for row in table["shingles"]]
+        group = np.where(table["linked"].to_numpy(), -1, np.arange(len(ids)))
+        second = block == table["j"][0].as_py()
         found = []
-        for k in np.flatnonzero(first):
-            other = np.flatnonzero(second & (ids > ids[k] if table["i"][0] == table["j"][0] else True)
-                                   & (alone | alone[k])
+        for k in np.flatnonzero(block == table["i"][0].as_py()):
+            other = np.flatnonzero(second & (group != group[k])
                                    & (100 * np.minimum(n, n[k]) >= percent * np.maximum(n, n[k])))
-            live = other[alike(np.broadcast_to(signatures[k], (len(other), HASHES)), signatures[other], needed)]
-            found.append(np.column_stack([np.minimum(ids[live], ids[k]), np.maximum(ids[live], ids[k])]))
-        a, b = np.concatenate(found or [np.zeros((0, 2), np.int64)]).T
+            for m in other[alike(np.broadcast_to(signatures[k], (len(other), HASHES)), signatures[other], needed)]:
+                if group[m] != group[k]:
+                    common = len(np.intersect1d(sets[k], sets[m], assume_unique=True))
+                    if 100 * common >= percent * (n[k] + n[m] - common):
+                        group[group == group[m]] = group[k]
+                        found.append((ids[k], ids[m]))
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
     members = spokes.join(linked.toDF("hub", "id").withColumn("linked", F.lit(True)), ["hub", "id"], "left")
-    members = members.withColumn("linked", F.coalesce("linked", F.lit(False)))
-    open_hubs = members.groupBy("hub").agg(F.count("*").alias("size"), F.count_if(~F.col("linked")).alias("alone"))
-    open_hubs = open_hubs.where("alone > 0 and size > 1").selectExpr("hub", f"cast(ceil(size / {BLOCK}) as int) blocks")
-    members = members.join(open_hubs, "hub").join(texts, "id")
-    members = members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    members = members.withColumn("linked", F.coalesce("linked", F.lit(False))).join(texts, "id")
+    sizes = members.groupBy("hub").agg(
+        F.count("*").alias("size"), F.sum("n").alias("shingles"), F.count_if(~F.col("linked")).alias("alone"))
+    sizes = sizes.where("alone > 0 and size > 1").selectExpr(
+        "hub", f"cast(ceil(greatest(size / {BLOCK}, shingles / {BLOCK_SHINGLES})) as int) blocks")
+    members = members.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = members.select("hub", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                             "block", "id", "n", "linked", "signature")
-    return members.groupBy("hub", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+                             "block", "id", "n", "linked", "signature", "shingles")
+    return members.groupBy("hub", "i", "j").applyInArrow(compare, "a long, b long")
