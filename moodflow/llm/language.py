@@ -147,3 +147,15 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text = F.when(F.col("text").rlike(r"\p{L}"), F.lower("text"))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     return docs.mapInArrow(predict, "doc_id long, lang_pred string, score double, accepted boolean")
+
+
+def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text is accepted by ``predict_language``, with all their columns."""
+    def keep(batches):
+        for batch in batches:
+            kept = [t.is_valid and bool(model.languages) and model.probabilities(t.as_py()).max() >= model.least
+                    for t in batch["text"].cast(pa.binary())]
+            yield batch.select(["row"]).filter(pa.array(kept, pa.bool_()))
+
+    rows = docs.select(F.struct("*").alias("row"), F.when(F.col("text").rlike(r"\p{L}"), F.lower("text")).alias("text"))
+    return rows.mapInArrow(keep, rows.select("row").schema).select("row.*")

@@ -139,6 +139,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-4) -> D
     )
 
 
+def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns, one for each doc_id."""
+    kept = near_duplicates(docs, percent).where("kept").groupBy("doc_id").agg(F.count("*").alias("_rows"))
+    docs_kept = docs.join(materialize(kept, "kept"), "doc_id")
+    repeated = docs_kept.where("_rows > 1").dropDuplicates(["doc_id"])
+    return docs_kept.where("_rows = 1").union(repeated).select(docs.columns)
+
+
 def _links(texts: DataFrame, docs: DataFrame, percent: int, miss: float) -> DataFrame:
     """Links (a, b) between different texts (id, n, signature), enough to connect every group."""
     needed = least_matches(percent, miss)

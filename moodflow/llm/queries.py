@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from moodflow.llm.language import fit_languages, predict_language
 from moodflow.llm.license_scan import scan_licenses
+from moodflow.llm.mixing import mix
 from moodflow.llm.near_duplicates import near_duplicates
+from moodflow.llm.nearest import nearest_neighbours
 from moodflow.llm.packing import pack
+from moodflow.llm.personal_data import KINDS, find_personal_data, fit_redactor
 from moodflow.llm.quality import rate_quality
 from moodflow.llm.separator_scan import count_tokens, write_flat_files
 from moodflow.llm.token_store import read_tokens, write_tokens
@@ -19,6 +22,8 @@ from moodflow.sources.tables import table_path
 TOKENIZER = "word_bpe_49k.json"
 #: The id of that tokenizer's <|endoftext|>.
 END_OF_TEXT = 49407
+#: The part that each kind of document is to have of a training corpus's tokens.
+MIXTURE = {"good": 0.9, "plain": 0.07, "toxic": 0.03}
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,6 +44,17 @@ def license_statements(spark: SparkSession, root: str) -> DataFrame:
     return scan_licenses(_table(spark, root, "documents"))
 
 
+def document_domains(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, domain) of the labelled documents: toxic, or else good or plain by their quality."""
+    domain = "case when toxic = 1 then 'toxic' when quality = 1 then 'good' when quality = 0 then 'plain' end domain"
+    return _table(spark, root, "labels").selectExpr("doc_id", domain)
+
+
+def document_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often each document should occur for good, plain and toxic text to have their parts of the tokens."""
+    return mix(_table(spark, root, "documents"), document_domains(spark, root), MIXTURE)
+
+
 def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     """All documents as compressed token files, read back: where each begins, its length and checksum."""
     folder = new_work_dir(spark, "tokens")
@@ -54,6 +70,22 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
 
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts of strict spans, their checksum, and all spans."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, fit_redactor(docs))
+    listed = lambda spans: f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    counts = [F.expr(f"cast(size(filter(strict, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(F.expr(listed("strict")), 256).alias("base_sha256"),
+                        F.expr(listed("spans")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding, among all others."""
+    vectors = _table(spark, root, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and verdicts for every document, with cutoffs fitted on the labelled ones."""
     return rate_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
