@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from moodflow.functions import json as J
 
 
-def encode_records(tweets: DataFrame) -> DataFrame:
-    """(key, value): the tweet id as key and the seven-field tweet JSON as value."""
-    return tweets.select(F.col("id").alias("key"), J.tweet_json().alias("value"))
+def encode_records(tweets: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """(key, value): the tweet id as key and the seven-field tweet JSON as value; then the ``keep`` columns."""
+    return tweets.select(F.col("id").alias("key"), J.tweet_json().alias("value"), *(keep or []))
 
 
 def scored_records(scored: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ fresh folder under the session's shared checkpoint folder and return what they r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.lexicon import Lexicon
@@ -173,20 +173,9 @@ def sentiment_by_id(spark: SparkSession, root: str) -> DataFrame:
     return S.sentiment_by_id(archive_tweets(spark, root), lexicon(spark, root))
 
 
-def join_mode_scores(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    """Archived tweets (``columns``) with join-mode sentiment, scoring and decoding the archive once.
-
-    The scored rows are written to the shared folder; the per-id totals read only (id, sentiment,
-    hits) from there and the rows joined back read only their columns, instead of decoding the
-    archive a second time.
-    """
-    scored = RP.score_once(archive_tweets(spark, root), lexicon(spark, root), columns)
-    return RP.join_mode(scored).select(*columns, "sentiment")
-
-
 def sentiment_by_join(spark: SparkSession, root: str) -> DataFrame:
     """Join-mode scores: archived tweets whose id has a lexicon word, with the id's total."""
-    return join_mode_scores(spark, root, TWEET_COLUMNS)
+    return S.sentiment_by_join(archive_tweets(spark, root), lexicon(spark, root))
 
 
 def mode_mismatch(spark: SparkSession, root: str) -> DataFrame:
@@ -249,14 +238,21 @@ def most_passionate(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return R.most_passionate(tweet_passion(spark, root), n)
 
 
+def _tweets_of_top_ids(spark: SparkSession, root: str, order: Column, n: int) -> DataFrame:
+    """The tweets of the first ``n`` ids by join-mode sentiment: rows of an id share its total, so the
+    first ``n`` tweets are among them."""
+    top = sentiment_by_id(spark, root).orderBy(order, "id").limit(n)
+    return archive_tweets(spark, root).select("id", "text").join(F.broadcast(top), "id")
+
+
 def most_positive(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The n archived tweets with the highest join-mode sentiment."""
-    return R.most_positive(join_mode_scores(spark, root, ["id", "text"]), n)
+    return R.most_positive(_tweets_of_top_ids(spark, root, F.col("sentiment").desc(), n), n)
 
 
 def most_negative(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The n archived tweets with the lowest join-mode sentiment."""
-    return R.most_negative(join_mode_scores(spark, root, ["id", "text"]), n)
+    return R.most_negative(_tweets_of_top_ids(spark, root, F.col("sentiment").asc(), n), n)
 
 
 def most_positive_lookup(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

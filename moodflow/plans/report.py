@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.lexicon import MATCHED, Lexicon, passion_of, sentiment_of
@@ -17,14 +17,14 @@ SECTIONS = ["most_passionate", "most_positive", "most_negative", "states_by_pass
 
 
 # The tweet columns the five sections read; only these are materialised with the scores.
-REPORT_COLUMNS = ["id", "text", "stateCode"]
+REPORT_COLUMNS = ["id", "stateCode"]
 
 
 def score_once(tweets: DataFrame, lexicon: Lexicon, columns: list[str] | None = None) -> DataFrame:
     """(``columns``, sentiment, passion, hits), scored once and materialised.
 
-    ``columns`` are the tweet columns to keep (default: id, text and stateCode, what the report
-    ranks by).
+    ``columns`` are the tweet columns to keep (default: id and stateCode, what the report
+    shows).
 
     The result is written as a Parquet table in the shared folder when the session has one (cutting
     lineage so a lost executor does not re-read and re-score the archive, and letting each section
@@ -63,6 +63,11 @@ def _section(name: str, df: DataFrame, value: str, tweet: bool) -> DataFrame:
     )
 
 
+def _top_tweets(name: str, scored: DataFrame, order: Column, value: str, n: int) -> DataFrame:
+    """A section of tweets by ``order``, then id; tweets that tie on both look the same in the report."""
+    return _section(name, R.top_n(scored, [order, F.col("id").asc()], n, ["id", value]), value, True)
+
+
 def sentiment_report(
     tweets: DataFrame,
     lexicon: Lexicon,
@@ -87,9 +92,9 @@ def sentiment_report(
     ranked_sentiment = join_mode(scored) if mode == "join" else scored
     means = A.state_mean_scores(A.state_emotion(scored))
     parts = [
-        _section("most_passionate", R.most_passionate(scored, n_tweets), "passion", True),
-        _section("most_positive", R.most_positive(ranked_sentiment, n_tweets), "sentiment", True),
-        _section("most_negative", R.most_negative(ranked_sentiment, n_tweets), "sentiment", True),
+        _top_tweets("most_passionate", scored, F.col("passion").desc(), "passion", n_tweets),
+        _top_tweets("most_positive", ranked_sentiment, F.col("sentiment").desc(), "sentiment", n_tweets),
+        _top_tweets("most_negative", ranked_sentiment, F.col("sentiment").asc(), "sentiment", n_tweets),
         _section("states_by_passion", R.states_by_passion(means, n_states), "passion_score", False),
         _section("states_by_sentiment", R.states_by_sentiment(means, n_states), "sentiment_score", False),
     ]

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from moodflow.functions import json as J
 from moodflow.sources.storage import Fs
 
+# Ends each saved value. JSON has no record separator character, but may have line breaks between fields.
+END = "\x1e\n"
+
 
 def decode_lines(lines: DataFrame, on_malformed: str = "fail", line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
     """Decode archive lines into tweets, dropping lines of the wrong shape.
@@ -33,7 +36,7 @@ def read_archive_dir(spark: SparkSession, root: str) -> DataFrame:
         # Written by Spark's file sink: its log decides which files are committed.
         df = spark.read.text(root)
     else:
-        df = spark.read.option("recursiveFileLookup", "true").text(root)
+        df = spark.read.option("recursiveFileLookup", "true").text(root, lineSep=END)
     batch = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
     return df.select(batch.alias("batch"), F.col("value").alias("line"))
 
@@ -41,7 +44,7 @@ def read_archive_dir(spark: SparkSession, root: str) -> DataFrame:
 def write_archive_batch(lines: DataFrame, root: str, batch: str, line_col: str = "line") -> str:
     """Write one batch directory of lines (overwriting that directory only, so replays are harmless)."""
     path = f"{root.rstrip('/')}/{batch}"
-    lines.select(F.col(line_col).alias("value")).write.mode("overwrite").text(path)
+    lines.select(F.col(line_col).alias("value")).write.mode("overwrite").text(path, lineSep=END)
     return path
 
 

@@ -52,8 +52,8 @@ class IndexStore:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/{_VERSION}{vs[-1]}")
 
     def _write(self, docs: DataFrame) -> int:
-        vs = self.versions()
-        n = (vs[-1] + 1) if vs else 1
+        started = numbered(Fs(self.spark, self.root).children(), _VERSION)  # also those of failed writes
+        n = (started[-1] + 1) if started else 1
         docs.select(*self.columns).write.mode("errorifexists").parquet(f"{self.root}/{_VERSION}{n}")
         return n
 

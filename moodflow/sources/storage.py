@@ -30,14 +30,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def pin_rows(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` before it is joined with itself on generated row ids.
+    """Store ``df`` before it is joined with itself on generated row ids.
 
-    Checkpoints to the shared folder when the session has one, so every use reads the same rows
-    with the same ids even after a lost executor; otherwise the plan is returned as it is.
+    Both sides of the join then read the same ids, even after a lost executor. Fails when the
+    session has no shared folder, as unstored ids would give wrong rows.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    return materialize(df, "rows")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -17,16 +17,15 @@ GROWING = {"status_feed", "api_payloads", "topic_messages", "tweet_archive", "tw
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when its files give fewer splits than there are task slots.
+    """Spread a scan of a single split over the cluster.
 
     A small table kept as one Parquet row group is read by a single task; repartitioning it
-    lets the per-row work (JSON parsing, tokenising, scoring) use every slot. A large table already
-    yields at least as many splits as slots and is returned unchanged, with no shuffle.
+    lets the per-row work (JSON parsing, tokenising, scoring) use every slot. So at most one split
+    (``spark.sql.files.maxPartitionBytes``) is ever shuffled; larger tables are returned unchanged.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    if df.rdd.getNumPartitions() > 1:
         return df
-    return df.repartition(slots)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,10 +37,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the files of table ``name`` landed in folder ``root`` as a stream.
 
-    The pattern ``<root>/<name>*.parquet`` picks up the table file and any later files landed
-    beside it under the same prefix, so new arrivals become new micro-batches.
+    Reads ``<name>.parquet`` and any ``<name>-*.parquet`` landed beside it, so new arrivals become
+    new micro-batches.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(f"{root.rstrip('/')}/{name}{{,-*}}.parquet")

@@ -33,18 +33,21 @@ class FileTopic:
         """Append (key, value) records as one write; equal keys land in the same partition.
 
         Offsets are unique and increasing within the topic: each write starts after the highest
-        offset of the writes before it (kept in a small ``_offsets`` note), and a replayed write
-        (same ``write_id``) overwrites its own directory with the same offsets.
+        offset stored by the writes before it. A write that is already complete is left as it is, so
+        a replay (same ``write_id``) gives no consumer its messages twice.
         """
-        fs = Fs(self.spark, self.path)
         if write_id is None:
-            done = self._writes()
-            write_id = (done[-1] + 1) if done else 0
-        base = 0
-        notes = numbered(fs.children(), "_offsets-")
-        earlier = [n for n in notes if n < write_id]
+            started = self._writes()
+            write_id = (started[-1] + 1) if started else 0
+        target = f"{self.path}/write={write_id}"
+        if Fs(self.spark, target).exists("_SUCCESS"):
+            return write_id
+        earlier = [n for n in self._writes() if n < write_id]
+        top = None
         if earlier:
-            base = int(fs.read_text(f"_offsets-{earlier[-1]}").strip() or 0)
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
+            top = log.where(F.col("write") < write_id).agg(F.max("offset")).first()[0]
+        base = 0 if top is None else top + 1
         key = F.col("key")
         part = F.when(key.isNull(), F.pmod(F.spark_partition_id(), F.lit(self.partitions))).otherwise(
             F.pmod(F.xxhash64(key), F.lit(self.partitions))
@@ -57,10 +60,7 @@ class FileTopic:
             F.current_timestamp().alias("timestamp"),
             part.alias("partition"),
         )
-        target = f"{self.path}/write={write_id}"
-        out.write.mode("overwrite").option("compression", self.compression).partitionBy("partition").parquet(target)
-        top = self.spark.read.schema("offset bigint, partition int").parquet(target).agg(F.max("offset")).first()[0]
-        fs.write_text(f"_offsets-{write_id}", str((top + 1) if top is not None else base))
+        out.write.mode("overwrite").option("compression", self.compression).parquet(target)
         return write_id
 
     def read(self) -> DataFrame:

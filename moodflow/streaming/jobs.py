@@ -10,6 +10,8 @@ with the same ``work_dir`` resumes from its checkpoint without losing or repeati
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +40,7 @@ from moodflow.streaming.runner import (
     read_latest_batch,
     run_available,
     run_bounded,
+    run_together,
 )
 
 SCORED_TWEET = T.StructType(TWEET.fields + [T.StructField("sentiment", T.IntegerType())])
@@ -95,6 +98,14 @@ def status_stream(spark: SparkSession, root: str, max_files_per_trigger: int | N
     return stream_table(spark, root, "status_feed", max_files_per_trigger)
 
 
+def _by_batch(spark: SparkSession, stream: DataFrame, w: str, schema: T.StructType,
+              transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a batch operation to each micro-batch, so that it may join and aggregate within it."""
+    writer = stream.writeStream.foreachBatch(batch_dir_writer(f"{w}/out", transform=lambda batch, _: transform(batch)))
+    run_available(writer, f"{w}/checkpoint")
+    return read_batches(spark, f"{w}/out", schema).drop("batch")
+
+
 def _to_files(spark: SparkSession, df: DataFrame, w: str, schema: T.StructType) -> DataFrame:
     run_available(df.writeStream.format("parquet").option("path", f"{w}/out"), f"{w}/checkpoint")
     return read_file_sink(spark, f"{w}/out", schema)
@@ -124,8 +135,8 @@ def stream_tweets(
     """Landed statuses as typed tweets, kept by the tracked terms; late rows are processed like any other."""
     w = _work(spark, "stream-tweets", work_dir)
     statuses = status_stream(spark, root, max_files_per_trigger, source)
-    tweets = FL.track_filter(IN.status_ingest(statuses), read_table(spark, root, "track_terms"))
-    return _to_files(spark, tweets, w, TWEET)
+    terms = read_table(spark, root, "track_terms")
+    return _by_batch(spark, statuses, w, TWEET, lambda batch: FL.track_filter(IN.status_ingest(batch), terms))
 
 
 def stream_tracked_tweets(
@@ -138,13 +149,10 @@ def stream_tracked_tweets(
     """Tracked, original tweets from the feed with their lookup-mode sentiment."""
     w = _work(spark, "stream-tracked", work_dir)
     lex = lexicon_from_tables(spark, root)
-    tweets = FL.drop_retweets(
-        FL.track_filter(
-            IN.status_ingest(status_stream(spark, root, max_files_per_trigger, source)),
-            read_table(spark, root, "track_terms"),
-        )
-    )
-    return _to_files(spark, S.tweet_sentiment(tweets, lex), w, SCORED_TWEET)
+    terms = read_table(spark, root, "track_terms")
+    statuses = status_stream(spark, root, max_files_per_trigger, source)
+    return _by_batch(spark, statuses, w, SCORED_TWEET, lambda batch: S.tweet_sentiment(
+        FL.track_filter(FL.drop_retweets(IN.status_ingest(batch)), terms), lex))
 
 
 # ---- scoring streams ---------------------------------------------------------------------------
@@ -168,8 +176,8 @@ def stream_sentiment(
     """Score the input topic in lookup mode: one scored tweet per decoded message, no state."""
     w = _work(spark, "stream-sentiment", work_dir)
     lex = lexicon_from_tables(spark, root)
-    scored = S.tweet_sentiment(_decoded_topic(spark, root, max_files_per_trigger, source), lex)
-    return _to_files(spark, scored, w, SCORED_TWEET)
+    tweets = _decoded_topic(spark, root, max_files_per_trigger, source)
+    return _by_batch(spark, tweets, w, SCORED_TWEET, lambda batch: S.tweet_sentiment(batch, lex))
 
 
 def stream_sentiment_join(
@@ -323,10 +331,16 @@ def stream_archive(
 # ---- buffering through the input topic -----------------------------------------------------------
 
 def _encoded_originals(statuses: DataFrame, terms: DataFrame | None) -> DataFrame:
-    tweets = IN.status_ingest(statuses)
+    """Original tweets as records (key, value, received_at), kept by ``terms`` if given."""
+    tweets = FL.drop_retweets(IN.status_ingest(statuses, keep=["received_at"]))
     if terms is not None:
         tweets = FL.track_filter(tweets, terms)
-    return RC.encode_records(FL.drop_retweets(tweets))
+    return RC.encode_records(tweets, keep=["received_at"])
+
+
+def _in_order(records: DataFrame) -> DataFrame:
+    """Records dealt by key, those of a key in order of arrival, as a topic is to hold them."""
+    return records.repartition("key").sortWithinPartitions("received_at")
 
 
 def stream_buffered(spark: SparkSession, root: str, buffering: bool = True, work_dir: str | None = None,
@@ -341,7 +355,7 @@ def stream_buffered(spark: SparkSession, root: str, buffering: bool = True, work
     encoded = _encoded_originals(status_stream(spark, root, max_files_per_trigger, source), None)
     if buffering:
         topic = open_topic(spark, topic_location or f"{w}/topics", "tweets-in")
-        publisher = encoded.writeStream.foreachBatch(lambda b, i: topic.publish(b, write_id=i))
+        publisher = encoded.writeStream.foreachBatch(lambda b, i: topic.publish(_in_order(b), write_id=i))
         run_available(publisher, f"{w}/checkpoint-publish")
         consumed = topic.stream(max_files_per_trigger)
     else:
@@ -415,7 +429,7 @@ def stream_microbatches(
     root: str,
     interval_s: float = DEFAULT_INTERVAL_S,
     timeout_s: float = DEFAULT_TIMEOUT_S,
-    stop_when_idle: bool = True,
+    stop_when_idle: bool = False,
     work_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     source: DataFrame | None = None,
@@ -442,9 +456,16 @@ def live_sentiment_job(
     max_files_per_trigger: int | None = None,
     source: DataFrame | None = None,
     topic_location: str | None = None,
+    mode: str = "lookup",
+    interval_s: float | None = None,
+    timeout_s: float = DEFAULT_TIMEOUT_S,
 ) -> DataFrame:
     """Track, drop retweets, optionally buffer through the input topic, index and archive the raw
-    records, score in lookup mode and publish/print the scored records.
+    records, score in ``mode`` (ids totalled within a micro-batch) and publish/print the scored records.
+
+    Without ``interval_s`` the job processes what has arrived and ends. With it, the job stays live
+    for ``timeout_s`` seconds in micro-batches of that interval, and publishes and consumes side by
+    side. A later run with the same ``work_dir`` goes on where it stopped.
 
     ``source`` replaces the landed status files with another status stream; ``topic_location``
     (``kafka://host:port`` or a folder) holds the input and output topics when buffering, by
@@ -454,31 +475,33 @@ def live_sentiment_job(
     w = _work(spark, "live-job", work_dir)
     lex = lexicon or lexicon_from_tables(spark, root)
     statuses = status_stream(spark, root, max_files_per_trigger, source)
-    encoded = _encoded_originals(statuses, read_table(spark, root, "track_terms"))
+    terms = read_table(spark, root, "track_terms")
+    writers = {}
     topics = topic_location or f"{w}/topics"
     out_topic = open_topic(spark, topics, "tweets-scored") if buffering else None
     if buffering:
         in_topic = open_topic(spark, topics, "tweets-in")
-        publisher = encoded.writeStream.foreachBatch(lambda b, i: in_topic.publish(b, write_id=i))
-        run_available(publisher, f"{w}/checkpoint-publish")
-        consumed = in_topic.stream(max_files_per_trigger).select("key", "value")
+        writers[f"{w}/checkpoint-publish"] = statuses.writeStream.foreachBatch(
+            lambda b, i: in_topic.publish(_in_order(_encoded_originals(b, terms)), write_id=i))
+        consumed = in_topic.stream(max_files_per_trigger).selectExpr("key", "value", "timestamp _at", "offset _seq")
     else:
-        consumed = encoded
-    stream_index = _stream_index(spark, f"{w}/index", [("_batch", "bigint"), ("_seq", "bigint")]) if index else None
+        consumed = statuses
+    # the newest delivery of an id: by arrival, or by its place in the topic
+    stream_index = _stream_index(spark, f"{w}/index", [("_at", "timestamp"), ("_seq", "bigint")]) if index else None
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if not buffering:
+            batch = _encoded_originals(batch, terms).selectExpr("key", "value", "received_at _at", f"{batch_id}L _seq")
         batch = batch.persist()
         try:
             if stream_index is not None:
                 docs = document_ids(batch).filter(F.col("id").isNotNull()).select(
-                    "id", F.col("value").alias("doc"), F.lit(batch_id).cast("bigint").alias("_batch"),
-                    F.monotonically_increasing_id().alias("_seq"),
-                )
+                    "id", F.col("value").alias("doc"), "_at", "_seq")
                 stream_index.write_batch(docs, batch_id)
             if archive:
                 values = batch.filter(F.col("value").isNotNull())
                 ARC.write_archive_batch(values, f"{w}/archive", f"batch={batch_id}", line_col="value")
-            scored = RC.scored_records(S.tweet_sentiment(RC.decode_records(batch, "value", on_malformed="drop"), lex))
+            scored = RC.scored_records(S.score_tweets(RC.decode_records(batch, "value", on_malformed="drop"), lex, mode))
             scored.write.mode("overwrite").parquet(f"{w}/out/batch={batch_id}")
             written = spark.read.parquet(f"{w}/out/batch={batch_id}")
             if out_topic is not None:
@@ -488,5 +511,10 @@ def live_sentiment_job(
         finally:
             batch.unpersist()
 
-    run_available(consumed.writeStream.foreachBatch(process), f"{w}/checkpoint")
+    writers[f"{w}/checkpoint"] = consumed.writeStream.foreachBatch(process)
+    if interval_s is None:
+        for checkpoint, writer in writers.items():
+            run_available(writer, checkpoint)
+    else:
+        run_together(writers, interval_s, timeout_s)
     return read_batches(spark, f"{w}/out", RECORD).drop("batch")

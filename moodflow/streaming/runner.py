@@ -59,6 +59,27 @@ def run_bounded(
     return q
 
 
+def run_together(writers: dict[str, DataStreamWriter], interval_s: float, timeout_s: float) -> None:
+    """Run several queries (by checkpoint folder) side by side in micro-batches for ``timeout_s`` seconds.
+
+    When one fails, all are stopped and its error is raised.
+    """
+    queries = []
+    try:
+        for checkpoint, writer in writers.items():
+            trigger = writer.option("checkpointLocation", checkpoint).trigger(processingTime=f"{interval_s} seconds")
+            queries.append(trigger.start())
+        deadline = time.monotonic() + timeout_s
+        while all(q.isActive for q in queries) and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        for q in queries:
+            q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+
+
 def batch_dir_writer(root: str, fmt: str = "parquet", transform: Callable[[DataFrame, int], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each micro-batch (optionally transformed) to ``root/batch=<id>``."""
 

@@ -1,4 +1,7 @@
-"""Small inputs the tests build. All texts, ids and places are made up for the tests."""
+"""Small inputs the tests build. All texts, ids and places are made up for the tests.
+
+Most words and scores of the small lexicon are from AFINN-111 by Finn Årup Nielsen (ODbL v1.0).
+"""
 
 from pyspark.sql import SparkSession
 

@@ -98,7 +98,7 @@ def test_file_topic_writes_gzip(spark, scratch):
 
     topic = FileTopic(spark, f"{scratch}/g", "g")
     topic.publish(spark.createDataFrame([("1", "a")], "key string, value string"))
-    files = glob.glob(f"{scratch}/g/write=0/partition=*/*.parquet")
+    files = glob.glob(f"{scratch}/g/write=0/*.parquet")
     assert files and all(".gz." in f for f in files)
 
 

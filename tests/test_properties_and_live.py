@@ -1,8 +1,11 @@
-"""Properties linking the modes and totals; the live job end to end on two tweets; connector options."""
+"""Properties linking the modes and totals; the live job end to end; connector options."""
 
 import datetime as dt
+import json
 import os
+import threading
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from moodflow.operators import aggregates as A
 from moodflow.operators import scoring as S
 from moodflow.schemas import LEXICON, STATUS, TRACK_TERMS
+from moodflow.sources.archive import archive_tweets_from_dirs
 from moodflow.sources.index import EsIndex
 from moodflow.sources.topic import FileTopic, KafkaTopic, open_topic
 from moodflow.streaming import jobs as streams
@@ -37,26 +41,62 @@ def test_modes_and_totals(spark, rows):
     assert all(joined[i] == lookup[i] for i in joined)
 
 
-def test_two_tweets_in_two_scored_records_out(spark, scratch):
-    # Two made-up statuses landed one file each, read one per micro-batch, buffered through the topic.
-    root = os.path.join(scratch, "tables")
-    os.makedirs(root)
-    place = lambda city, st_: {"country": "United States", "place_type": "city", "full_name": f"{city}, {st_}", "name": city}
-    s1 = (1, "Texas: free refills, best tacos, traffic can suck #ftb", None, place("Newton", "MA"), {"hashtags": [{"text": "ftb"}]}, dt.datetime(2026, 1, 1))
-    s2 = (2, "Texas fair was better than expected #tractorpull", None, place("Springfield", "IN"), {"hashtags": [{"text": "tractorpull"}]}, dt.datetime(2026, 1, 2))
-    spark.createDataFrame([s1], STATUS).write.parquet(f"{root}/status_feed-1.parquet")
-    spark.createDataFrame([s2], STATUS).write.parquet(f"{root}/status_feed-2.parquet")
-    spark.createDataFrame([("texas",), ("obama",)], TRACK_TERMS).write.parquet(f"{root}/track_terms.parquet")
+def _ferry_statuses():
+    """Three made-up statuses: two of a ferry and one of something else."""
+    place = lambda city, state: {"country": "United States", "place_type": "city", "full_name": f"{city}, {state}", "name": city}
+    return [
+        (71, "Night ferry to the lighthouse: superb view, bad coffee", None, place("Port Alder", "WA"),
+         {"hashtags": [{"text": "lighthouse"}]}, dt.datetime(2031, 5, 2, 9)),
+        (72, "Our FERRY crew won a good prize", None, place("Elm Quay", "ME"), {"hashtags": []}, dt.datetime(2031, 5, 2, 10)),
+        (73, "Outstanding weather on the hill", None, place("Elm Quay", "ME"), {"hashtags": []}, dt.datetime(2031, 5, 2, 11)),
+    ]
+
+
+def _land(spark, root, statuses):
+    """Write the tables of a live job, with one file for each status."""
+    for k, status in enumerate(statuses):
+        spark.createDataFrame([status], STATUS).coalesce(1).write.parquet(f"{root}/status_feed-{k}.parquet")
+    spark.createDataFrame([("ferry",), ("paper boat",)], TRACK_TERMS).write.parquet(f"{root}/track_terms.parquet")
     spark.createDataFrame(fx.LEXICON_ROWS, LEXICON).write.parquet(f"{root}/sentiment_lexicon.parquet")
-    work = os.path.join(scratch, "work")
+
+
+def _scores(records):
+    return sorted((r.key, json.loads(r.value)["sentiment"], json.loads(r.value)["stateCode"]) for r in records.collect())
+
+
+def test_tracked_statuses_become_scored_records(spark, scratch):
+    root, work = os.path.join(scratch, "tables"), os.path.join(scratch, "work")
+    _land(spark, root, _ferry_statuses())
     out = streams.live_sentiment_job(spark, root, buffering=True, index=True, archive=True, print_records=False,
                                      work_dir=work, max_files_per_trigger=1)
-    import json
-
-    got = sorted((r.key, json.loads(r.value)["sentiment"], json.loads(r.value)["stateCode"]) for r in out.collect())
-    assert got == [("1", "1", "MA"), ("2", "2", "IN")]
+    assert _scores(out) == [("71", "2", "WA"), ("72", "6", "ME")]  # 5 - 3 and 3 + 3
     assert FileTopic(spark, f"{work}/topics/tweets-scored", "tweets-scored").read().count() == 2
-    assert spark.read.text(f"{work}/archive").count() == 2
+    assert archive_tweets_from_dirs(spark, f"{work}/archive").count() == 2
+
+
+def test_live_job_takes_what_arrives_while_it_runs(spark, scratch):
+    root, work = os.path.join(scratch, "tables"), os.path.join(scratch, "work")
+    first, second, _ = _ferry_statuses()
+    _land(spark, root, [first])
+    late = spark.createDataFrame([second], STATUS).coalesce(1)
+    landing = threading.Timer(6, lambda: late.write.parquet(f"{root}/status_feed-late.parquet"))
+    landing.start()
+    out = streams.live_sentiment_job(spark, root, buffering=True, print_records=False, work_dir=work,
+                                     interval_s=0.5, timeout_s=25)
+    landing.join()
+    assert _scores(out) == [("71", "2", "WA"), ("72", "6", "ME")]
+
+
+@pytest.mark.parametrize("buffering", [False, True])
+def test_index_keeps_the_later_delivery_of_a_batch(spark, scratch, buffering):
+    root, work = os.path.join(scratch, "tables"), os.path.join(scratch, "work")
+    early = _ferry_statuses()[0]
+    late = (early[0], "Ferry cancelled", *early[2:5], dt.datetime(2031, 5, 3))
+    _land(spark, root, [])
+    spark.createDataFrame([late, early], STATUS).coalesce(1).write.parquet(f"{root}/status_feed.parquet")
+    streams.live_sentiment_job(spark, root, buffering=buffering, index=True, print_records=False, work_dir=work)
+    docs = streams._stream_index(spark, f"{work}/index", [("_at", "timestamp"), ("_seq", "bigint")]).read().collect()
+    assert [json.loads(d.doc)["text"] for d in docs] == ["Ferry cancelled"]
 
 
 def test_connector_options(spark):
