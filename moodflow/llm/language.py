@@ -94,7 +94,7 @@ def fit_languages(docs: DataFrame, per_language: int = 600, epochs: int = 8, rej
     rows = sample.mapInArrow(_counted, "lang string, buckets array<int>, counts array<int>").toArrow()
 
     languages = sorted(sizes)
-    texts = [(b.values.to_numpy(), c.values.to_numpy() / max(1, c.values.to_numpy().sum()), languages.index(lang))
+    texts = [(b.values.to_numpy(), (c.values.to_numpy() / c.values.to_numpy().sum()).astype(np.float32), languages.index(lang))
              for b, c, lang in zip(rows["buckets"], rows["counts"], rows["lang"].to_pylist()) if len(b)]
     rng = np.random.default_rng(5)
     texts = [texts[k] for k in rng.permutation(len(texts))]

@@ -73,7 +73,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     templates = F.broadcast(_templates(docs.sparkSession, phrases, notices))  # as many rows as the templates have words
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                         _words(F.col("text").cast("string")).alias("words"))
-    pairs = texts.select("row", "doc_id", F.size("words").alias("n_words"), F.posexplode(_pairs("words")).alias("at", "hash"))
+    pairs = texts.select("row", "doc_id", F.size("words").alias("n_words"), F.posexplode_outer(_pairs("words")).alias("at", "hash"))
     key = ["row", "doc_id", "n_words"]
     template = ["template", "label", "votes", "exact"]
     ballots = pairs.join(templates, "hash").groupBy(*key, *template, (F.col("at") - F.col("place")).alias("start"))

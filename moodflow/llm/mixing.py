@@ -40,7 +40,8 @@ def fit_domains(docs: DataFrame, labels: DataFrame, per_domain: int = 2000, n_te
     Counts in how many texts of each domain a term occurs, over a sample of about ``per_domain``
     labelled texts of each, chosen by a hash of the doc_id, and keeps the ``n_terms`` most telling
     terms. Both results hold logarithms: ``priors`` of each domain with none of the
-    terms present, ``terms`` what a term adds to each domain. Without labels both are empty.
+    terms present, ``terms`` what a term adds to each domain. Without
+    labelled texts both are empty.
     """
     labels = labels.select("doc_id", "domain").dropna().distinct()
     sizes = {r["domain"]: r["count"] for r in labels.groupBy("domain").count().collect()}
@@ -48,13 +49,17 @@ def fit_domains(docs: DataFrame, labels: DataFrame, per_domain: int = 2000, n_te
         return {}, {}
     part = F.create_map(*(F.lit(x) for d, n in sizes.items() for x in (d, min(1.0, per_domain / n))))
     place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    sample = docs.join(labels.where(place < part[F.col("domain")]), "doc_id")
+    few = F.broadcast(labels.where(place < part[F.col("domain")]))  # about ``per_domain`` rows of each domain
+    sample = docs.select("doc_id", "text").join(few, "doc_id")
     sample = sample.select("domain", _terms(F.col("text")).alias("terms"))
     sample = sample.select("domain", F.explode(F.array_append(_marks("terms"), F.lit(""))).alias("term"))
     domains = sorted(sizes)
     counts = sample.groupBy("term").agg(*(F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)))
     counts = materialize(counts, "domain-terms")
-    drawn = [max(1, n) for n in counts.where("term = ''").first()[1:]]  # every text has the empty term
+    texts = counts.where("term = ''").first()  # every text has the empty term
+    if not texts:
+        return {}, {}
+    drawn = [max(1, n) for n in texts[1:]]
     chance = [(F.col(f"n{i}") + 0.5) / (n + 1.0) for i, n in enumerate(drawn)]
     most, least = (F.greatest(*chance), F.least(*chance)) if len(domains) > 1 else (chance[0], chance[0])
     rows = counts.where(F.col("term") != "").where((most >= COMMON) & (least < COMMON) & (most >= TELLING * least))

@@ -50,34 +50,34 @@ FEATURES = (
     "c.before rlike '[A-Za-z0-9_=/#$]$' or c.after rlike '^[A-Za-z0-9_=/%]'",
     "c.before rlike '(?i)(mail|phone|tel|call|fax|mobile|contact|card|reach)[^.]*$'",
 )
-_SPAN = "struct<start:int,place:int,end:int,kind:string,value:string,before:string,after:string>"
+_SPAN = "struct<start:int,place:int,end:int,kind:string,strict:boolean,value:string,before:string,after:string>"
 
 
-def _candidates(docs: DataFrame) -> DataFrame:
-    """Add ``_spans``: every candidate with its place, whether it is strict, and its features as bits."""
+def _candidates(docs: DataFrame, generators: tuple = GENERATORS) -> DataFrame:
+    """Add ``_spans``: every candidate with its place, whether it fulfils its rule, and its features as bits."""
     # texts without a digit or an at sign have no candidates
     docs = docs.withColumn("_text", F.expr(r"if(text rlike r'[0-9@]|[(\[]at[)\]]', text, '')"))
     docs = docs.withColumn("_joined", F.regexp_replace("_text", _LONE, "\x01"))
-    columns = []
-    for place, (kind, strict, pattern) in enumerate(GENERATORS):
+    for i, (kind, strict, pattern) in enumerate(generators):
         source = "_joined" if kind == "card" else "_text"
-        docs = docs.withColumn("_gaps", F.split(source, pattern, -1)).withColumn(
-            "_hits", F.regexp_extract_all(source, F.lit(pattern), F.lit(0)))
+        docs = docs.withColumns({"_gaps": F.split(source, pattern, -1),
+                                 "_hits": F.regexp_extract_all(source, F.lit(pattern), F.lit(0))})
         # places are running totals of the texts between and in matches; shorter numbers are no cards
-        docs = docs.withColumn(f"_{place}", F.expr(f"""
+        docs = docs.withColumn(f"_{i}", F.expr(f"""
             if(size(_hits) = 0, cast(array() as array<{_SPAN}>), aggregate(sequence(0, size(_hits) - 1),
                 struct(0 at, cast(array() as array<{_SPAN}>) spans),
                 (a, k) -> struct(a.at + length(_gaps[k]) + length(_hits[k]) at,
                     if({f"length(_hits[k]) < 12" if kind == "card" else "false"}, a.spans, concat(a.spans, array(struct(
                         a.at + length(_gaps[k]) as start, {KINDS.index(kind)} as place,
-                        a.at + length(_gaps[k]) + length(_hits[k]) as end, '{kind}' as kind, _hits[k] as value,
-                        right(_gaps[k], 24) as before, left(_gaps[k + 1], 1) as after)))) spans),
+                        a.at + length(_gaps[k]) + length(_hits[k]) as end, '{kind}' as kind, {strict} as strict,
+                        _hits[k] as value, right(_gaps[k], 24) as before, left(_gaps[k + 1], 1) as after)))) spans),
                 a -> a.spans))"""))
-        rule = RULES[kind] if strict else "cast(null as boolean)"
-        bits = " + ".join(f"if({f}, {1 << i}, 0)" for i, f in enumerate(FEATURES))
-        columns.append(f"transform(_{place}, c -> struct(c.start, c.place, c.end, c.kind, {rule} as valid, {bits} as bits))")
-    docs = docs.withColumn("_spans", F.expr(f"concat({', '.join(columns)})"))
-    return docs.drop("_text", "_joined", "_gaps", "_hits", *(f"_{k}" for k in range(len(GENERATORS))))
+    every = ", ".join(f"_{i}" for i in range(len(generators)))
+    rule = " ".join(f"when c.strict and c.kind = '{kind}' then {rule}" for kind, rule in RULES.items())
+    bits = " + ".join(f"if({feature}, {1 << i}, 0)" for i, feature in enumerate(FEATURES))
+    docs = docs.withColumn("_spans", F.expr(
+        f"transform(concat({every}), c -> struct(c.start, c.place, c.end, c.kind, case {rule} end as valid, {bits} as bits))"))
+    return docs.drop("_text", "_joined", "_gaps", "_hits", *(f"_{i}" for i in range(len(generators))))
 
 
 def _boost(rows: list[tuple[int, bool, int]], rounds: int = 30, rate: float = 0.3) -> list[float]:
@@ -115,8 +115,9 @@ def fit_redactor(docs: DataFrame, passing: float = 0.01) -> list[int]:
     At most a share of ``passing`` of the spans that break their kind's rule score as high. Without
     such spans, or without any that fulfil one, no loose candidate is taken.
     """
-    spans = _candidates(docs.select("text")).select(F.explode("_spans").alias("s")).where("s.valid is not null")
-    counts = spans.groupBy("s.bits", "s.valid").count().collect()  # at most two rows for each set of features
+    # an outer generator, as Spark would search texts once more to leave out those without spans
+    spans = _candidates(docs.select("text")).select(F.expr("inline_outer(_spans)")).where("valid is not null")
+    counts = spans.groupBy("bits", "valid").count().collect()  # at most two rows for each set of features
     rows = [tuple(r) for r in counts]
     broken = sum(n for _, valid, n in rows if not valid)
     if not broken or broken == sum(n for *_, n in rows):
@@ -138,7 +139,7 @@ def find_personal_data(docs: DataFrame, redacted: list[int]) -> DataFrame:
     ``redacted`` feature bits that overlap none of them. Places are counted in code points, from 0;
     ends are exclusive. A null text has no spans. Other columns are kept.
     """
-    docs = _candidates(docs)
+    docs = _candidates(docs, GENERATORS if redacted else tuple(g for g in GENERATORS if g[1]))
     short = "struct(c.start, c.place, c.end, c.kind)"
     docs = docs.withColumn("strict", F.expr(f"array_sort(transform(filter(_spans, c -> c.valid), c -> {short}))"))
     chosen = f"array({', '.join(map(str, redacted))})" if redacted else "cast(array() as array<int>)"
