@@ -143,7 +143,8 @@ def thin_out(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> D
     priors, terms = fit_domains(docs, labels)
     if not priors:
         return docs
-    judged = with_shares(docs.select(F.struct("*").alias("row"), "doc_id", "text"), priors, terms)
+    judged = with_shares(docs.select(F.struct("*").alias("row"), "doc_id", "text"), priors, terms).drop("text")
+    judged = materialize(judged, "judged-documents")  # a filter on shares would compute them again for each use
     fixes = fit_rates(judged.select("n_tokens", "shares"), targets, sorted(priors))
     place = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
     return judged.where(place < _rate(fixes)).select("row.*")
