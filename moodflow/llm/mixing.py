@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from moodflow.sources.storage import materialize
 
 #: Words, and runs of punctuation marks, of a lower-cased text; white space and digits are left out.
-TERMS = r"[^\x00-@\[-`{-\x7F]+|[!-/:-@\[-`{-~]+"
+TERMS = r"[a-z\x{80}-\x{10FFFF}]++|\p{Punct}++"
 #: Stands for a text most of whose words are repeats: fewer than one in eight is new.
 REPEATED = "(repeated words)"
 #: A telling term occurs in at least this part of a domain's texts, but in less of another's, by this factor.
