@@ -23,6 +23,8 @@ from moodflow.sources.storage import materialize
 
 #: A last piece may leave this part of its share of a sequence empty.
 SLACK = 1 / 128
+#: Rows of (class, task, number) up to which they are sent to all executors; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 
 @lru_cache(maxsize=100_000)
@@ -85,10 +87,14 @@ def _place(pieces: DataFrame, capacity: int) -> DataFrame:
     before = Window.partitionBy("share").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     dealt = pieces.groupBy("share", "part").agg(F.count("*").alias("n"))
     bases = dealt.select("share", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    numbered = pieces.join(bases, ["share", "part"]).withColumn("number", F.col("number") + F.col("base"))
 
     # at most one row for each class, of which a capacity has a fixed number
-    totals = {r["share"]: r["n"] for r in dealt.groupBy("share").agg(F.sum("n").alias("n")).collect()}
+    classes = dealt.groupBy("share").agg(F.sum("n").alias("n"), F.count("*").alias("parts")).collect()
+    totals = {r["share"]: r["n"] for r in classes}
+    if sum(r["parts"] for r in classes) <= BROADCAST_ROWS:
+        bases = F.broadcast(bases)  # the pieces, which may carry their ids, then stay where they are
+    numbered = pieces.join(bases, ["share", "part"]).withColumn("number", F.col("number") + F.col("base"))
+
     full, first = {}, 0
     for share in sorted(totals):
         full[share] = (first, totals[share] // share * share)
