@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from moodflow.llm import simple8b
+from moodflow.llm import packing, simple8b
 from moodflow.llm.components import connected_components
 from moodflow.llm.language import fit_languages, keep_known_languages, predict_language
 from moodflow.llm.license_scan import scan_licenses
@@ -111,7 +111,9 @@ def test_separators_are_found_across_blocks(spark):
         assert found.where("not complete").count() == 0
 
 
-def test_packing_places_every_token_once(spark):
+@pytest.mark.parametrize("broadcast_rows", [packing.BROADCAST_ROWS, 0])
+def test_packing_places_every_token_once(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(packing, "BROADCAST_ROWS", broadcast_rows)
     pieces = pack(_docs(spark), TOKENIZER, 2, capacity=512, with_ids=True)
     found = collections.defaultdict(list)
     for p in pieces.collect():
