@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodflow.functions import json as DC
 from moodflow.lexicon import Lexicon
 from moodflow.schemas import TWEET_COLUMNS
 from moodflow.operators import aggregates as A
@@ -21,6 +22,7 @@ from moodflow.operators import lexicon_reports as LR
 from moodflow.operators import rankings as R
 from moodflow.operators import records as RC
 from moodflow.operators import scoring as S
+from moodflow.operators import upkeep as U
 from moodflow.plans import report as RP
 from moodflow.sources import archive as ARC
 from moodflow.sources.index import IndexStore, index_query_scan as _index_query
@@ -398,3 +400,27 @@ def feed_latest_statuses(spark: SparkSession, root: str) -> DataFrame:
     """The live feed de-duplicated: per status id, the tweet from its latest delivery."""
     tweets = IN.status_ingest(read_table(spark, root, "status_feed"), keep=["received_at"])
     return AR.latest_deliveries(tweets)
+
+
+# ---- upkeep -------------------------------------------------------------------------------------
+
+def checked_lexicon(spark: SparkSession, root: str) -> Lexicon:
+    """The validated ``checked_lexicon`` of ``root``, a word list without faults."""
+    return lexicon_from_tables(spark, root, name="checked_lexicon")
+
+
+def store_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Tweets that the input topic, the archive and the search index don't hold alike, to be repaired."""
+    order = ["timestamp", "partition", "offset"]
+    messages = DC.decode_tweets(read_table(spark, root, "topic_messages"), "value", "drop", keep=order)
+    return U.store_drift(AR.latest_by_id(messages, order), archive_latest_tweets(spark, root), read_table(spark, root, "tweet_index"))
+
+
+def retweet_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Which tweets the live feed's users spread by retweeting, how often, and their mood."""
+    return U.retweet_reach(read_table(spark, root, "status_feed"), checked_lexicon(spark, root))
+
+
+def lexicon_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Words of the archive that the lexicon lacks, with the mean sentiment of the tweets using them."""
+    return U.lexicon_candidates(archive_latest_tweets(spark, root), checked_lexicon(spark, root))

@@ -246,7 +246,7 @@ FROM terms t LEFT JOIN mentions m USING (term) LEFT JOIN status_scores sc USING
 # Input-topic values that decode as seven-field tweets.
 TOPIC_TWEETS = r"""
 topic_checked AS (
-  SELECT value,
+  SELECT value, timestamp, partition, "offset",
          CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT' THEN
            coalesce(json_type(value, '$.id') = 'VARCHAR' AND json_type(value, '$.text') = 'VARCHAR'
              AND json_type(value, '$.countryCode') = 'VARCHAR' AND json_type(value, '$.stateCode') = 'VARCHAR'
@@ -257,7 +257,7 @@ topic_checked AS (
   FROM topic_messages
 ),
 topic_tweets AS (
-  SELECT row_number() OVER () AS rid,
+  SELECT row_number() OVER () AS rid, timestamp, partition, "offset",
          json_extract_string(value, '$.id') AS id,
          json_extract_string(value, '$.text') AS text,
          list_sort(list_distinct(json_extract_string(value, '$.hashtags[*]'))) AS hashtags,
@@ -498,3 +498,72 @@ SELECT {TWEET_COLS} FROM (
 
 BY_JOB["hourly_sentiment"] = HOURLY_SENTIMENT
 BY_JOB["feed_latest_statuses"] = FEED_LATEST_STATUSES
+
+
+# ---- upkeep: stores, reach and lexicon ------------------------------------------------------------
+
+STORE_DRIFT = f"""WITH {ARCHIVE_TWEETS}, {TOPIC_TWEETS.strip()},
+archive_now AS (
+  SELECT * FROM archive_tweets QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_time DESC, line DESC) = 1
+),
+topic_now AS (
+  SELECT * FROM topic_tweets QUALIFY row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, partition DESC, "offset" DESC) = 1
+),
+held AS (
+  SELECT 'topic' AS store, {TWEET_COLS} FROM topic_now
+  UNION ALL SELECT 'archive', {TWEET_COLS} FROM archive_now
+  UNION ALL SELECT 'index', id, text, list_sort(list_distinct(hashtags)), retweet, countryCode, stateCode, city FROM tweet_index
+),
+drift AS (
+  SELECT id, bool_or(store = 'topic') AS in_topic, bool_or(store = 'archive') AS in_archive, bool_or(store = 'index') AS in_index,
+         list_filter([
+           CASE WHEN count(DISTINCT [text]) > 1 THEN 'text' END,
+           CASE WHEN count(DISTINCT [hashtags]) > 1 THEN 'hashtags' END,
+           CASE WHEN count(DISTINCT [retweet]) > 1 THEN 'retweet' END,
+           CASE WHEN count(DISTINCT [countryCode]) > 1 THEN 'countryCode' END,
+           CASE WHEN count(DISTINCT [stateCode]) > 1 THEN 'stateCode' END,
+           CASE WHEN count(DISTINCT [city]) > 1 THEN 'city' END], lambda x: x IS NOT NULL) AS differing
+  FROM held GROUP BY id
+)
+SELECT * FROM drift WHERE NOT (in_topic AND in_archive AND in_index) OR len(differing) > 0"""
+
+RETWEET_REACH = """WITH reach AS (
+  SELECT retweeted_status.id AS id, count(DISTINCT id) AS retweets FROM status_feed
+  WHERE retweeted_status.id IS NOT NULL GROUP BY 1
+),
+latest AS (
+  SELECT id, text FROM status_feed
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, text DESC NULLS LAST) = 1
+),
+hits AS (
+  SELECT t.id, sum(l.score) AS sentiment, sum(abs(l.score)) AS passion
+  FROM (SELECT id, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS w FROM latest) t
+  JOIN checked_lexicon l ON l.word = t.w GROUP BY t.id
+)
+SELECT CAST(r.id AS VARCHAR) AS id, r.retweets, t.id IS NOT NULL AS in_feed,
+       CASE WHEN t.id IS NOT NULL THEN CAST(coalesce(h.sentiment, 0) AS BIGINT) END AS sentiment,
+       CASE WHEN t.id IS NOT NULL THEN CAST(coalesce(h.passion, 0) AS BIGINT) END AS passion
+FROM reach r LEFT JOIN latest t USING (id) LEFT JOIN hits h ON h.id = r.id"""
+
+LEXICON_CANDIDATES = f"""WITH {ARCHIVE_TWEETS},
+latest AS (
+  SELECT * FROM archive_tweets QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_time DESC, line DESC) = 1
+),
+used AS (SELECT id, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS word FROM latest),
+scored AS (
+  SELECT u.id, coalesce(sum(l.score), 0) AS sentiment FROM used u LEFT JOIN checked_lexicon l USING (word) GROUP BY u.id
+)
+SELECT word, count(*) AS tweets, CAST(sum(sentiment) AS DOUBLE) / count(*) AS sentiment_score
+FROM (SELECT DISTINCT id, word FROM used) JOIN scored USING (id)
+WHERE word NOT IN (SELECT word FROM checked_lexicon) GROUP BY word"""
+
+STREAM_HOURLY_SENTIMENT = f"""WITH {STATUS_SCORED.replace("sentiment_lexicon", "checked_lexicon")}
+SELECT date_trunc('hour', received_at) AS hour, count(*) AS tweets, CAST(sum(sentiment) AS BIGINT) AS sentiment,
+       CAST(sum(passion) AS BIGINT) AS passion, CAST(sum(sentiment) AS DOUBLE) / count(*) AS sentiment_score,
+       CAST(sum(passion) AS DOUBLE) / count(*) AS passion_score
+FROM status_scored GROUP BY 1"""
+
+BY_JOB["store_drift"] = STORE_DRIFT
+BY_JOB["retweet_reach"] = RETWEET_REACH
+BY_JOB["lexicon_candidates"] = LEXICON_CANDIDATES
+BY_STREAM_JOB["stream_hourly_sentiment"] = STREAM_HOURLY_SENTIMENT

@@ -69,5 +69,6 @@ TABLES = {
     "tweet_archive": ARCHIVE_LINE,
     "tweet_index": TWEET,
     "sentiment_lexicon": LEXICON,
+    "checked_lexicon": LEXICON,
     "track_terms": TRACK_TERMS,
 }

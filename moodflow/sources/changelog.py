@@ -17,14 +17,14 @@ from moodflow.sources.storage import Fs, numbered
 class KeyedChangelog:
     """A keyed table maintained by a stream (see the module description)."""
     def __init__(self, spark: SparkSession, root: str, key: str, values: list[tuple[str, str]],
-                 order: list[tuple[str, str]], compact_every: int = 50):
+                 order: list[tuple[str, str]], compact_every: int = 50, key_type: str = "string"):
         """``values`` and ``order`` are (column, SQL type) pairs; a row newer in ``order`` wins."""
         self.spark, self.root, self.key = spark, root.rstrip("/"), key
-        self.values = values
+        self.values, self.key_type = values, key_type
         self.value_cols = [c for c, _ in values]
         self.order_cols = [c for c, _ in order]
         self.columns = [key, *self.value_cols, *self.order_cols]
-        self.schema = ", ".join([f"`{key}` string"] + [f"`{c}` {t}" for c, t in values + order])
+        self.schema = ", ".join([f"`{key}` {key_type}"] + [f"`{c}` {t}" for c, t in values + order])
         self.compact_every = compact_every
 
     def _fs(self) -> Fs:
@@ -67,6 +67,6 @@ class KeyedChangelog:
         """The newest row per key: the key and value columns."""
         current = self._current()
         if current is None:
-            empty = ", ".join([f"`{self.key}` string"] + [f"`{c}` {t}" for c, t in self.values])
+            empty = ", ".join([f"`{self.key}` {self.key_type}"] + [f"`{c}` {t}" for c, t in self.values])
             return self.spark.createDataFrame([], empty)
         return current.select(self.key, *self.value_cols)

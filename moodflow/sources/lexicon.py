@@ -41,13 +41,14 @@ _LOADED: dict[tuple, Lexicon] = {}
 _KEEP = 8
 
 
-def lexicon_from_tables(spark: SparkSession, root: str, inline_limit: int = INLINE_LIMIT) -> Lexicon:
-    """Load and validate the ``sentiment_lexicon`` table kept in folder ``root``."""
-    path = table_path(root, "sentiment_lexicon")
+def lexicon_from_tables(spark: SparkSession, root: str, inline_limit: int = INLINE_LIMIT,
+                        name: str = "sentiment_lexicon") -> Lexicon:
+    """Load and validate the lexicon table ``name`` kept in folder ``root``."""
+    path = table_path(root, name)
     key = (spark.sparkContext.applicationId, path, Fs(spark, path).fingerprint(), inline_limit)
     lex = _LOADED.get(key)
     if lex is None:
-        lex = Lexicon.from_table(read_table(spark, root, "sentiment_lexicon"), inline_limit)
+        lex = Lexicon.from_table(read_table(spark, root, name), inline_limit)
         while len(_LOADED) >= _KEEP:
             _LOADED.pop(next(iter(_LOADED)))
         _LOADED[key] = lex

@@ -34,7 +34,8 @@ class FileTopic:
 
         Offsets are unique and increasing within the topic: each write starts after the highest
         offset stored by the writes before it. A write that is already complete is left as it is, so
-        a replay (same ``write_id``) gives no consumer its messages twice.
+        a replay (same ``write_id``) gives no consumer its messages twice. A record's time is its
+        ``timestamp``, where the records have one, else the time of publishing.
         """
         if write_id is None:
             started = self._writes()
@@ -57,7 +58,7 @@ class FileTopic:
             F.col("value").cast("string").alias("value"),
             F.lit(self.name).alias("topic"),
             (F.lit(base) + F.monotonically_increasing_id()).alias("offset"),
-            F.current_timestamp().alias("timestamp"),
+            (F.col("timestamp") if "timestamp" in records.columns else F.current_timestamp()).alias("timestamp"),
             part.alias("partition"),
         )
         out.write.mode("overwrite").option("compression", self.compression).parquet(target)
@@ -89,7 +90,7 @@ class KafkaTopic:
         self.options = {"kafka.compression.type": "gzip", "kafka.acks": "all", **(options or {})}
 
     def publish(self, records: DataFrame, write_id: int | None = None) -> int | None:
-        """Send (key, value) records; Kafka's partitioner puts equal keys in one partition."""
+        """Send (key, value) records; Kafka's partitioner puts equal keys in one partition, and its time is that of sending."""
         (
             records.select(F.col("key").cast("string"), F.col("value").cast("string"))
             .write.format("kafka")

@@ -23,12 +23,13 @@ from moodflow.operators import ingest as IN
 from moodflow.operators import rankings as R
 from moodflow.operators import records as RC
 from moodflow.operators import scoring as S
+from moodflow.plans import report as RP
 from moodflow.schemas import STATUS, TOPIC_RECORD, TWEET
 from moodflow.sources import archive as ARC
 from moodflow.sources.changelog import KeyedChangelog
 from moodflow.sources.index import document_ids
 from moodflow.sources.lexicon import lexicon_from_tables
-from moodflow.sources.storage import new_work_dir
+from moodflow.sources.storage import Fs, new_work_dir
 from moodflow.sources.tables import read_table, stream_table
 from moodflow.sources.topic import open_topic
 from moodflow.streaming.runner import (
@@ -40,6 +41,7 @@ from moodflow.streaming.runner import (
     read_latest_batch,
     run_available,
     run_bounded,
+    run_through,
     run_together,
 )
 
@@ -339,8 +341,8 @@ def _encoded_originals(statuses: DataFrame, terms: DataFrame | None) -> DataFram
 
 
 def _in_order(records: DataFrame) -> DataFrame:
-    """Records dealt by key, those of a key in order of arrival, as a topic is to hold them."""
-    return records.repartition("key").sortWithinPartitions("received_at")
+    """Records dealt by key, those of a key in order of arrival, which is also their time in the topic."""
+    return records.repartition("key").sortWithinPartitions("received_at").withColumnRenamed("received_at", "timestamp")
 
 
 def stream_buffered(spark: SparkSession, root: str, buffering: bool = True, work_dir: str | None = None,
@@ -444,6 +446,16 @@ def stream_microbatches(
 
 # ---- the whole live job ------------------------------------------------------------------------------
 
+#: Of deliveries of a tweet that arrived at the same time, the live index keeps the greatest in these fields.
+TIE_BREAKS = [("text", "string"), ("hashtags", "array<string>"), ("countryCode", "string"), ("stateCode", "string"),
+              ("city", "string")]
+
+
+def _live_index(spark: SparkSession, w: str) -> KeyedChangelog:
+    """The live job's index: of each tweet the delivery that arrived last."""
+    return _stream_index(spark, f"{w}/index", [("_at", "timestamp"), *TIE_BREAKS])
+
+
 def live_sentiment_job(
     spark: SparkSession,
     root: str,
@@ -464,8 +476,8 @@ def live_sentiment_job(
     records, score in ``mode`` (ids totalled within a micro-batch) and publish/print the scored records.
 
     Without ``interval_s`` the job processes what has arrived and ends. With it, the job stays live
-    for ``timeout_s`` seconds in micro-batches of that interval, and publishes and consumes side by
-    side. A later run with the same ``work_dir`` goes on where it stopped.
+    for ``timeout_s`` seconds in micro-batches of that interval. Either way, publishing and consuming
+    go on side by side. A later run with the same ``work_dir`` goes on where it stopped.
 
     ``source`` replaces the landed status files with another status stream; ``topic_location``
     (``kafka://host:port`` or a folder) holds the input and output topics when buffering, by
@@ -483,20 +495,21 @@ def live_sentiment_job(
         in_topic = open_topic(spark, topics, "tweets-in")
         writers[f"{w}/checkpoint-publish"] = statuses.writeStream.foreachBatch(
             lambda b, i: in_topic.publish(_in_order(_encoded_originals(b, terms)), write_id=i))
-        consumed = in_topic.stream(max_files_per_trigger).selectExpr("key", "value", "timestamp _at", "offset _seq")
+        consumed = in_topic.stream(max_files_per_trigger).selectExpr("key", "value", "timestamp _at")
     else:
         consumed = statuses
-    # the newest delivery of an id: by arrival, or by its place in the topic
-    stream_index = _stream_index(spark, f"{w}/index", [("_at", "timestamp"), ("_seq", "bigint")]) if index else None
+    stream_index = _live_index(spark, w) if index else None
+    if archive:
+        Fs(spark, f"{w}/archive").mkdirs()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if not buffering:
-            batch = _encoded_originals(batch, terms).selectExpr("key", "value", "received_at _at", f"{batch_id}L _seq")
+            batch = _encoded_originals(batch, terms).selectExpr("key", "value", "received_at _at")
         batch = batch.persist()
         try:
             if stream_index is not None:
-                docs = document_ids(batch).filter(F.col("id").isNotNull()).select(
-                    "id", F.col("value").alias("doc"), "_at", "_seq")
+                docs = document_ids(batch).filter(F.col("id").isNotNull()).withColumn("_t", F.from_json("value", TWEET))
+                docs = docs.select("id", F.col("value").alias("doc"), "_at", *(f"_t.{c}" for c, _ in TIE_BREAKS))
                 stream_index.write_batch(docs, batch_id)
             if archive:
                 values = batch.filter(F.col("value").isNotNull())
@@ -512,9 +525,69 @@ def live_sentiment_job(
             batch.unpersist()
 
     writers[f"{w}/checkpoint"] = consumed.writeStream.foreachBatch(process)
-    if interval_s is None:
-        for checkpoint, writer in writers.items():
-            run_available(writer, checkpoint)
+    if interval_s is None and buffering:
+        (publishing, publisher), (consuming, consumer) = writers.items()
+        run_through(publisher, publishing, consumer, consuming)
+    elif interval_s is None:
+        run_available(writers[f"{w}/checkpoint"], f"{w}/checkpoint")
     else:
         run_together(writers, interval_s, timeout_s)
     return read_batches(spark, f"{w}/out", RECORD).drop("batch")
+
+
+def live_sinks(spark: SparkSession, root: str, work_dir: str | None = None, lexicon: Lexicon | None = None,
+               **options) -> DataFrame:
+    """Run the live job with buffering, index and archive on; what its four sinks hold, as (sink, key, value).
+
+    ``lexicon`` is the ``checked_lexicon`` table by default; ``options`` go to :func:`live_sentiment_job`.
+    """
+    w = _work(spark, "live-sinks", work_dir)
+    lex = lexicon or lexicon_from_tables(spark, root, name="checked_lexicon")
+    live_sentiment_job(spark, root, buffering=True, index=True, archive=True, lexicon=lex, work_dir=w, **options)
+    topics = options.get("topic_location") or f"{w}/topics"
+    sinks = {
+        "input_topic": open_topic(spark, topics, "tweets-in").read().select("key", "value"),
+        "archive": ARC.read_archive_dir(spark, f"{w}/archive").selectExpr("cast(null as string) key", "line value"),
+        "index": _live_index(spark, w).read().selectExpr("id key", "doc value"),
+        "output_topic": open_topic(spark, topics, "tweets-scored").read().select("key", "value"),
+    }
+    held = [rows.select(F.lit(sink).alias("sink"), "key", "value") for sink, rows in sinks.items()]
+    return held[0].unionByName(held[1]).unionByName(held[2]).unionByName(held[3])
+
+
+def live_archive_report(spark: SparkSession, root: str, mode: str = "join", work_dir: str | None = None,
+                        lexicon: Lexicon | None = None, **options) -> DataFrame:
+    """Run the live job with its archive on, then the batch report over the directories that it saved.
+
+    ``lexicon`` is the ``checked_lexicon`` table by default (``load_lexicon`` reads a word-list file).
+    """
+    w = _work(spark, "live-report", work_dir)
+    lex = lexicon or lexicon_from_tables(spark, root, name="checked_lexicon")
+    live_sentiment_job(spark, root, archive=True, lexicon=lex, work_dir=w, **options)
+    return RP.sentiment_report(ARC.archive_tweets_from_dirs(spark, f"{w}/archive", "drop"), lex, mode)
+
+
+def stream_hourly_sentiment(
+    spark: SparkSession,
+    root: str,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Tweets, sentiment and passion per hour of arrival over the live feed, in lookup mode.
+
+    A status counts in its own hour however late it comes: the hour's row is then written anew. The
+    state has one row an hour, so no watermark is needed to bound it.
+    """
+    w = _work(spark, "stream-hourly", work_dir)
+    lex = lexicon_from_tables(spark, root, name="checked_lexicon")
+    tweets = IN.status_ingest(status_stream(spark, root, max_files_per_trigger, source), keep=["received_at"])
+    hours = A.hourly_sentiment(S.with_emotion(tweets, lex)).drop("sentiment_score")
+    totals = [("tweets", "bigint"), ("sentiment", "bigint"), ("passion", "bigint")]
+    table = KeyedChangelog(spark, f"{w}/hours", "hour", totals, [("_batch", "bigint")], key_type="timestamp")
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+
+    run_available(hours.writeStream.outputMode("update").foreachBatch(record), f"{w}/checkpoint")
+    return table.read().selectExpr("*", "sentiment / tweets sentiment_score", "passion / tweets passion_score")

@@ -59,6 +59,20 @@ def run_bounded(
     return q
 
 
+def run_through(publisher: DataStreamWriter, publisher_checkpoint: str, consumer: DataStreamWriter,
+                consumer_checkpoint: str) -> None:
+    """Publish all that is available while the consumer reads it; ends when the consumer has read everything.
+
+    When one fails, both are stopped and its error is raised.
+    """
+    reading = consumer.option("checkpointLocation", consumer_checkpoint).start()
+    try:
+        run_available(publisher, publisher_checkpoint)
+        reading.processAllAvailable()
+    finally:
+        reading.stop()
+
+
 def run_together(writers: dict[str, DataStreamWriter], interval_s: float, timeout_s: float) -> None:
     """Run several queries (by checkpoint folder) side by side in micro-batches for ``timeout_s`` seconds.
 

@@ -4,7 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["status_feed", "api_payloads", "topic_messages", "tweet_archive", "tweet_index", "sentiment_lexicon", "track_terms"]
+TABLES = ["status_feed", "api_payloads", "topic_messages", "tweet_archive", "tweet_index", "sentiment_lexicon", "checked_lexicon",
+          "track_terms"]
 
 
 def data_dir(sf: str) -> str:

@@ -95,7 +95,7 @@ def test_index_keeps_the_later_delivery_of_a_batch(spark, scratch, buffering):
     _land(spark, root, [])
     spark.createDataFrame([late, early], STATUS).coalesce(1).write.parquet(f"{root}/status_feed.parquet")
     streams.live_sentiment_job(spark, root, buffering=buffering, index=True, print_records=False, work_dir=work)
-    docs = streams._stream_index(spark, f"{work}/index", [("_at", "timestamp"), ("_seq", "bigint")]).read().collect()
+    docs = streams._live_index(spark, work).read().collect()
     assert [json.loads(d.doc)["text"] for d in docs] == ["Ferry cancelled"]
 
 
