@@ -1,9 +1,11 @@
 """Quality rules whose cutoffs come with a guarantee.
 
-Each rule rejects texts in which a share, such as that of symbols among the characters, is above a
-cutoff. Cutoffs are chosen for each stratum (a language) on documents that people labelled as good: a
-rule takes the strictest cutoff for which an exact binomial test shows that it rejects less than its
-part of the allowed share of good texts. The error of all tests together is bounded by ``error``.
+Each rule looks at a share, such as that of symbols among the characters, and compares it with the
+share that is suspicious for this rule. A text's score is the highest of these ratios. Texts with a
+score above a cutoff are rejected. Cutoffs are chosen for each stratum (a language) on documents that
+people labelled as good: the strictest for which an exact binomial test shows that less than the
+allowed share of good texts is rejected. Strata with too few labels take the cutoff that was tested
+on all strata together. The error of all tests together is bounded by ``error``.
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ RULES = {
     "repeated_lines": "n_dup_lines / n_lines",
     "repeated_words": "n_repeat_words / n_words",
 }
-#: Cutoffs are multiples of one over this.
-LEVELS = 100
+#: The percentage from which each rule's share is suspicious. It must not be fitted to the labels that test the cutoffs.
+SUSPICIOUS = {"symbols": 10, "capitals": 30, "marks": 10, "repeated_lines": 30, "repeated_words": 50}
+#: Scores and cutoffs are multiples of one over this; no score is above ``HIGHEST`` of them.
+LEVELS, HIGHEST = 100, 1000
 
 
 def _repeated_words(words: Column) -> Column:
@@ -83,35 +87,43 @@ def binomial_tail(n: int, k: int, p: float) -> float:
     return total
 
 
-def choose_cutoffs(good: DataFrame, loss: float = 0.01, error: float = 0.1) -> dict[tuple[str, str], int]:
-    """The cutoff of each (stratum, rule), in ``LEVELS``-ths, from measures of good texts.
+def choose_cutoffs(good: DataFrame, loss: float = 0.01, error: float = 0.1) -> tuple[dict[str, int], int | None]:
+    """The cutoffs of single strata and that of all others, in ``LEVELS``-ths, from measures of good texts.
 
-    ``good`` has the measures and a column ``stratum``. With a probability of 1 - ``error``, in no
-    stratum do all rules together reject more than a share of ``loss`` of good texts. Cutoffs are
-    tested from the loosest on until one fails, which needs no correction; the error is split evenly
-    over strata and rules. A stratum with too few good texts for a rule gets no cutoff for it.
+    ``good`` has the measures and a column ``stratum``. With a probability of 1 - ``error``, no
+    stratum with a cutoff of its own loses more than a share of ``loss`` of its good texts, and the
+    common cutoff would reject no more than that of the good texts of all strata together. Half of
+    the error is for the common cutoff. The other half is split evenly over the largest strata, as
+    many as have enough texts for it. With too few texts in all there is no cutoff (None).
     """
-    levels = [F.struct(F.lit(rule).alias("rule"), _level(rule).alias("level")) for rule in RULES]
-    # a row for each stratum, rule and level
-    counts = good.select("stratum", F.inline(F.array(*levels))).groupBy("stratum", "rule", "level").count().collect()
-    found: dict[tuple[str, str], dict[int, int]] = {}
-    for row in counts:
-        found.setdefault((row["stratum"], row["rule"]), {})[row["level"]] = row["count"]
-    cutoffs = {}
-    for key, by_level in found.items():
-        total, above = sum(by_level.values()), 0
-        for cutoff in range(LEVELS, -1, -1):
-            above += by_level.get(cutoff + 1, 0)
-            share = loss / len(RULES)
-            if above > total * share or binomial_tail(total, above, share) > error / len(found):
-                break
-            cutoffs[key] = cutoff
-    return cutoffs
+    score = F.greatest(*map(_level, RULES))
+    found: dict[str, dict[int, int]] = {}
+    everything: dict[int, int] = {}
+    for stratum, level, n in good.groupBy("stratum", score.alias("level")).count().collect():
+        found.setdefault(stratum, {})[level] = n
+        everything[level] = everything.get(level, 0) + n
+    sizes = sorted(((sum(levels.values()), stratum) for stratum, levels in found.items()), reverse=True)
+    own = max((k for k, (n, _) in enumerate(sizes, 1) if (1 - loss) ** n <= error / 2 / k), default=0)
+    cutoffs = {stratum: _strictest(found[stratum], loss, error / 2 / own) for _, stratum in sizes[:own]}
+    return {s: c for s, c in cutoffs.items() if c is not None}, _strictest(everything, loss, error / 2)
+
+
+def _strictest(by_level: dict[int, int], loss: float, error: float) -> int | None:
+    """The last cutoff that passes, from the loosest on until one fails; this order needs no correction."""
+    total, above, best = sum(by_level.values()), 0, None
+    for cutoff in range(HIGHEST, -1, -1):
+        above += by_level.get(cutoff + 1, 0)
+        if not total or above > total * loss or binomial_tail(total, above, loss) > error:
+            break
+        best = cutoff
+    return best
 
 
 def _level(rule: str) -> Column:
-    """The rule's share in ``LEVELS``-ths, rounded up: it is above a cutoff if this is."""
-    return F.coalesce(F.expr(f"cast(least(ceil({LEVELS} * try_divide({RULES[rule].replace(' / ', ', ')})), {LEVELS + 1}) as int)"), F.lit(0))
+    """The rule's share over its suspicious one in ``LEVELS``-ths, rounded up: it is above a cutoff if this is."""
+    part, whole = RULES[rule].split(" / ")
+    ratio = f"try_divide({LEVELS * 100} * {part}, {SUSPICIOUS[rule]} * {whole})"
+    return F.coalesce(F.expr(f"cast(least(ceil({ratio}), {HIGHEST}) as int)"), F.lit(0))
 
 
 def rate_quality(docs: DataFrame, labels: DataFrame, loss: float = 0.01, error: float = 0.1) -> DataFrame:
@@ -119,21 +131,19 @@ def rate_quality(docs: DataFrame, labels: DataFrame, loss: float = 0.01, error:
 
     Returns doc_id, the measures of ``text_measures``, base_failed (fewer than 50 words, or more than
     half of them in repeated runs of three), failed_rules and kept (neither). Each row gives one row.
-    A null text fails. Texts without a language are a stratum of their own. Without labels of quality
-    1 no rule has a cutoff, and base_failed alone decides.
+    A null text fails. Texts without a language are a stratum of their own. With too few labels of
+    quality 1 for any cutoff (298 at the default bounds), base_failed alone decides.
     """
     stratum = F.coalesce(F.col("lang").cast("string"), F.lit(""))
     measured = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), stratum.alias("stratum"))
     measured = materialize(text_measures(measured).drop("text"), "measures")
     good = labels.where("quality = 1").select("doc_id").distinct()
-    cutoffs = choose_cutoffs(measured.join(good, "doc_id", "left_semi"), loss, error)
+    cutoffs, common = choose_cutoffs(measured.join(good, "doc_id", "left_semi"), loss, error)
 
-    failed = []
-    for rule in RULES:
-        chosen = [F.lit(x) for (s, r), cutoff in cutoffs.items() if r == rule for x in (s, cutoff)]
-        if chosen:
-            failed.append(F.when(_level(rule) > F.create_map(*chosen)[F.col("stratum")], F.lit(rule)))
+    cutoff = F.lit(common).cast("int")
+    if cutoffs:
+        cutoff = F.coalesce(F.create_map(*(F.lit(x) for pair in cutoffs.items() for x in pair))[F.col("stratum")], cutoff)
+    failed = F.array_compact(F.array(*(F.when(_level(rule) > cutoff, F.lit(rule)) for rule in RULES)))
     base = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
-    rated = measured.withColumn("base_failed", base).withColumn(
-        "failed_rules", F.array_compact(F.array(*failed)) if failed else F.array().cast("array<string>"))
+    rated = measured.withColumn("base_failed", base).withColumn("failed_rules", failed)
     return rated.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))

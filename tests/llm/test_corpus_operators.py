@@ -188,6 +188,18 @@ def test_quality_measures_and_bound(spark, labels):
     assert binomial_tail(20, 1, 0.1) == pytest.approx(0.9**20 + 20 * 0.1 * 0.9**19)
 
 
+def test_quality_cutoffs_with_few_labels(spark):
+    rng, rows = np.random.default_rng(5), []
+    for k in range(900):  # made-up texts: every tenth is full of symbols, and the last language has few labels
+        words = " ".join(rng.choice(WORDS, 80))
+        rows.append((k, words.replace("a", "#") if k % 10 == 0 else words, "aa" if k < 600 else "bb" if k < 890 else "cc", int(k % 10 > 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    for labels in (docs, docs.where("doc_id < 350")):
+        rated = rate_quality(docs.drop("quality"), labels.select("doc_id", "quality")).collect()
+        assert {r.doc_id for r in rated if not r.kept} == {*range(0, 900, 10)}
+        assert not any(r.base_failed for r in rated)
+
+
 def test_nearest_against_all_pairs(spark):
     points = np.vstack([RNG.normal(size=(400, 16)), np.ones((30, 16))])  # with a group of equal vectors
     rows = [(k, p.tolist()) for k, p in enumerate(points)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16)]
