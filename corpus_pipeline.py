@@ -36,8 +36,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out plain and toxic documents until good ones have their part of the tokens."""
-    return thin_out(docs, document_domains(spark, sf_dir), MIXTURE)
+    """Thin out plain and toxic documents until they have no more than their parts of the tokens."""
+    limits = {domain: part for domain, part in MIXTURE.items() if domain != "good"}
+    return thin_out(docs, document_domains(spark, sf_dir), limits)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 A naive Bayes classifier, learned from a labelled table, gives each document a probability for each
 domain. Rates, by which documents are to be repeated or thinned out, are then fitted by projected
 gradient descent so that the domains' expected tokens match the targets in the least-squares sense.
+Where no document may be repeated, rates between 0 and 1 hold single domains below limits instead.
 """
 
 from __future__ import annotations
@@ -98,9 +99,7 @@ def fit_rates(shares: DataFrame, targets: dict[str, float], domains: list[str],
     have = None
     total = sum(targets.get(d, 0.0) for d in domains) or 1.0
     for _ in range(passes):
-        tokens = F.col("n") * _rate(fixes)
-        now = groups.agg(*(F.sum(tokens * F.get("shares", F.lit(i))) for i in range(len(domains)))).first()
-        now = [x or 0.0 for x in now]
+        now = _domain_tokens(groups, _rate(fixes), len(domains))
         have = have or now
         off = [x - targets.get(d, 0.0) / total * sum(have) for x, d in zip(now, domains)]
         if max(map(abs, off), default=0.0) <= close * sum(have):
@@ -109,9 +108,43 @@ def fit_rates(shares: DataFrame, targets: dict[str, float], domains: list[str],
     return fixes
 
 
-def _rate(fixes: list[float]) -> Column:
-    spent = sum((F.get("shares", F.lit(i)) * f for i, f in enumerate(fixes)), F.lit(0.0))
-    return F.greatest(F.lit(0.0), 1 - spent)
+def fit_limits(shares: DataFrame, limits: dict[str, float], domains: list[str], passes: int = 100,
+               close: float = 0.0005) -> Column:
+    """A rate from 0 to 1 for each document, so that every domain keeps to its limit.
+
+    A document's rate is 1 less corrections of those of its shares that are above their domains'
+    limits, so that documents within the limits have rate 1. The corrections are fitted until each
+    domain has at most its part of the tokens that remain, and no less if it was thinned out, to
+    within ``close`` of them, or for ``passes``. A domain that isn't in ``limits`` has none. If all
+    have limits that sum to less than 1, these are scaled up to 1.
+    """
+    groups = materialize(shares.groupBy("shares").agg(F.sum("n_tokens").alias("n")), "domain-tokens")
+    whole = min(1.0, sum(limits.get(d, 1.0) for d in domains)) or 1.0
+    parts = [limits.get(d, 1.0) / whole for d in domains]
+    fixes = [0.0] * len(domains)
+    have = None
+    for _ in range(passes):
+        now = _domain_tokens(groups, _rate(fixes, parts), len(domains))
+        have = have or now
+        off = [x - part * sum(now) for x, part in zip(now, parts)]
+        if all(x <= close * sum(now) and (f == 0 or -x <= close * sum(now)) for x, f in zip(off, fixes)):
+            break
+        fixes = [max(0.0, f + x / h) if h else f for f, x, h in zip(fixes, off, have)]
+    return _rate(fixes, parts)
+
+
+def _domain_tokens(groups: DataFrame, rate: Column, n_domains: int) -> list[float]:
+    """The expected tokens of each domain, from the tokens ``n`` of all documents of equal shares."""
+    sums = [F.sum(F.col("n") * rate * F.get("shares", F.lit(i))) for i in range(n_domains)]
+    return [x or 0.0 for x in groups.agg(*sums).first()]
+
+
+def _rate(fixes: list[float], free: list[float] | None = None) -> Column:
+    """1 less what each share, as far as it is above its part of ``free``, is corrected by; at least 0."""
+    over = [F.get("shares", F.lit(i)) for i in range(len(fixes))]
+    if free:
+        over = [F.greatest(F.lit(0.0), share - part) for share, part in zip(over, free)]
+    return F.greatest(F.lit(0.0), 1 - sum((share * f for share, f in zip(over, fixes)), F.lit(0.0)))
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:
@@ -134,17 +167,18 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFr
     return shares.select("doc_id", "n_tokens", named.alias("domains"), _rate(fixes).alias("rate"))
 
 
-def thin_out(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """Keep each row of ``docs`` as often as ``mix`` rates it, but at most once, with all its columns.
+def thin_out(docs: DataFrame, labels: DataFrame, limits: dict[str, float]) -> DataFrame:
+    """Drop rows of ``docs`` until each domain of ``limits`` has at most that part of the tokens that remain.
 
-    Which rows of a rate below 1 are kept depends on a hash of their doc_id. Domains that are to have
-    more tokens than before are kept whole; their documents can be repeated in training.
+    Rows are kept once, with all their columns. Those that belong to a limited domain by no more than
+    its limit are all kept. Which of the others are kept depends on a hash of their doc_id, so that
+    the parts are met on average.
     """
     priors, terms = fit_domains(docs, labels)
     if not priors:
         return docs
     judged = with_shares(docs.select(F.struct("*").alias("row"), "doc_id", "text"), priors, terms).drop("text")
     judged = materialize(judged, "judged-documents")  # a filter on shares would compute them again for each use
-    fixes = fit_rates(judged.select("n_tokens", "shares"), targets, sorted(priors))
+    rate = fit_limits(judged.select("n_tokens", "shares"), limits, sorted(priors))
     place = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
-    return judged.where(place < _rate(fixes)).select("row.*")
+    return judged.where((rate >= 1) | (place < rate)).select("row.*")

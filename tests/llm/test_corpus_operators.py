@@ -222,3 +222,12 @@ def test_mixing_reaches_its_targets(spark):
         for domain, share in r.domains.items():
             tokens[domain] += r.n_tokens * r.rate * share
     assert tokens["loud"] / sum(tokens.values()) == pytest.approx(0.1, abs=0.01)
+
+
+def test_thinning_holds_limits_and_keeps_the_rest(spark):
+    for every, loud in ((2, 0.1), (20, 0.05)):  # half of the texts are loud, or fewer than allowed
+        texts = [(k, PROSE + (" !!! zork" if k % every == 0 else ""), "loud" if k % every == 0 else "calm") for k in range(4000)]
+        docs = spark.createDataFrame(texts, "doc_id long, text string, domain string")
+        kept = collections.Counter(r.domain for r in thin_out(docs, docs.where("doc_id < 1000"), {"loud": 0.1}).collect())
+        assert kept["calm"] == 4000 - 4000 // every
+        assert kept["loud"] / sum(kept.values()) == pytest.approx(loud, abs=0.015)
