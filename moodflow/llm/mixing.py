@@ -17,6 +17,22 @@ from moodflow.sources.storage import materialize
 
 #: Words, and runs of punctuation marks, of a lower-cased text; white space and digits are left out.
 TERMS = r"[a-z\x{80}-\x{10FFFF}]++|\p{Punct}++"
+#: Characters of scripts that put no spaces between words (South-East Asian ones, Tibetan, Chinese and Japanese).
+UNSPACED = [
+    (0xE00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x1AAF), (0x2E80, 0x312F), (0x31A0, 0x9FFF), (0xA9E0, 0xA9FF), (0xAA60, 0xAA7F),
+    (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x3FFFF),
+]
+
+
+def _ranges(pairs: list[tuple[int, int]]) -> str:
+    return "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in pairs)
+
+
+_SPACED = list(zip([0x80] + [last + 1 for _, last in UNSPACED], [first - 1 for first, _ in UNSPACED] + [0x10FFFF]))
+#: What counts as a token: words, runs of punctuation marks, and each digit or character of ``UNSPACED``.
+TOKENS = rf"[a-zA-Z{_ranges(_SPACED)}]++|\p{{Punct}}++|[0-9{_ranges(UNSPACED)}]"
+#: Finds every text with a character of ``UNSPACED``, and some others.
+MAY_BE_UNSPACED = r"[\x{E00}-\x{1FFF}\x{2E80}-\x{10FFFF}]"
 #: Stands for a text most of whose words are repeats: fewer than one in eight is new.
 REPEATED = "(repeated words)"
 #: A telling term occurs in at least this part of a domain's texts, but in less of another's, by this factor.
@@ -72,7 +88,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, per_domain: int = 2000, n_te
 
 
 def with_shares(docs: DataFrame, priors: dict, terms: dict) -> DataFrame:
-    """Add ``n_tokens``, how many terms a text has, and ``shares``, its probability for each domain."""
+    """Add ``n_tokens``, how many ``TOKENS`` a text has, and ``shares``, its probability for each domain."""
     domains = sorted(priors)
     known = F.array_intersect(_marks("_terms"), F.array(*map(F.lit, terms)).cast("array<string>"))
     found = docs.withColumn("_terms", _terms(F.col("text").cast("string"))).withColumn("_known", known)
@@ -82,7 +98,11 @@ def with_shares(docs: DataFrame, priors: dict, terms: dict) -> DataFrame:
     found = found.withColumn("_logs", logs).withColumn("_odds", F.transform("_logs", lambda x: F.exp(x - F.array_max("_logs"))))
     found = found.withColumn("_sum", F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b))
     shares = F.transform("_odds", lambda x: F.round(x / F.col("_sum") * STEPS) / STEPS)
-    return found.select(*docs.columns, F.size("_terms").cast("long").alias("n_tokens"), shares.alias("shares"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    # without unspaced characters, the terms and digits are all the tokens
+    n_tokens = F.when(text.rlike(MAY_BE_UNSPACED), F.regexp_count(text, F.lit(TOKENS))).otherwise(
+        F.size("_terms") + F.regexp_count(text, F.lit("[0-9]")))
+    return found.select(*docs.columns, n_tokens.cast("long").alias("n_tokens"), shares.alias("shares"))
 
 
 def fit_rates(shares: DataFrame, targets: dict[str, float], domains: list[str], passes: int = 40,

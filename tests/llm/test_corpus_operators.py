@@ -231,3 +231,9 @@ def test_thinning_holds_limits_and_keeps_the_rest(spark):
         kept = collections.Counter(r.domain for r in thin_out(docs, docs.where("doc_id < 1000"), {"loud": 0.1}).collect())
         assert kept["calm"] == 4000 - 4000 // every
         assert kept["loud"] / sum(kept.values()) == pytest.approx(loud, abs=0.015)
+
+
+def test_digits_and_unspaced_scripts_count_as_tokens(spark, labels):
+    texts = {"4 8 15 16 23 42 2026": 14, "今天天气很好我们一起去公园散步吧朋友": 18, "Été 2026: ひらがな, ไทย!?": 15, "It's fine...": 5, "": 0, None: 0}
+    docs = spark.createDataFrame([(k, text) for k, text in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.n_tokens for r in mix(docs, labels.limit(0), {}).collect()} == dict(enumerate(texts.values()))
