@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodflow.llm.centroids import cluster
 from moodflow.llm.language import fit_languages, predict_language
 from moodflow.llm.license_scan import scan_licenses
 from moodflow.llm.mixing import mix
 from moodflow.llm.near_duplicates import near_duplicates
 from moodflow.llm.nearest import nearest_neighbours
+from moodflow.llm.ngram_join import jaccard_groups
 from moodflow.llm.packing import pack
 from moodflow.llm.personal_data import KINDS, find_personal_data, fit_redactor
 from moodflow.llm.quality import rate_quality
+from moodflow.llm.ranked_search import search
 from moodflow.llm.separator_scan import count_tokens, write_flat_files
 from moodflow.llm.token_store import read_tokens, write_tokens
 from moodflow.llm.tokens import tokenizer_path
@@ -99,3 +102,18 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
     return near_duplicates(_table(spark, root, "documents"), percent=85)
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings in eight clusters, after ten rounds of moving the centroids."""
+    return cluster(_table(spark, root, "embeddings"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that score highest for the text of each benchmark item."""
+    return search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def overlapping_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by at least 80 % of common five-word shingles, with no link missed."""
+    return jaccard_groups(_table(spark, root, "documents"))
