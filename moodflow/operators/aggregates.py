@@ -7,10 +7,13 @@ Totals are 64-bit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodflow.functions.text import words
+from moodflow.lexicon import Lexicon
 from moodflow.operators.filters import _matched_rows_by_join, load_terms, matched_terms, term_tokens
+from moodflow.operators.scoring import with_emotion
 
 
 def _mean(total: str, n: str = "tweets"):
@@ -26,6 +29,24 @@ def emotion_totals(emotion: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def emotion_totals_of_texts(tweets: DataFrame, lexicon: Lexicon, keys: list[str]) -> DataFrame:
+    """:func:`emotion_totals` of tweets that are not scored yet, in a single aggregation.
+
+    So it also works on streams with a lexicon too large to be inlined: each tweet becomes a row that
+    counts it and a row for each word, and the words are joined to the lexicon.
+    """
+    if lexicon.inline:
+        return emotion_totals(with_emotion(tweets, lexicon), keys)
+    tweet = F.array(F.lit(None).cast("string"))
+    rows = tweets.select(*keys, F.explode(F.concat(tweet, words("text"))).alias("word"))
+    score = F.coalesce(F.col("score"), F.lit(0))
+    return rows.join(lexicon.matchable_table(), "word", "left").groupBy(*keys).agg(
+        F.count_if(F.col("word").isNull()).alias("tweets"),
+        F.sum(score).cast("bigint").alias("sentiment"),
+        F.sum(F.abs(score)).cast("bigint").alias("passion"),
+    )
+
+
 def state_emotion(emotion: DataFrame) -> DataFrame:
     """(stateCode, tweets, sentiment, passion); "" is a group of its own."""
     return emotion_totals(emotion, ["stateCode"])
@@ -124,19 +145,13 @@ def tracked_term_sentiment(scored: DataFrame, terms: DataFrame, term_col: str =
     )
 
 
+def hour_of(time_col: str) -> Column:
+    """The UTC hour of a time, whatever the session's time zone: the bucket is computed from epoch seconds."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(time_col)) / 3600) * 3600)
+
+
 def hourly_sentiment(emotion: DataFrame, time_col: str = "received_at") -> DataFrame:
-    """(hour, tweets, sentiment, passion, sentiment_score) per hour of arrival.
+    """(hour, tweets, sentiment, passion, sentiment_score) per UTC hour of arrival."""
+    hours = emotion_totals(emotion.withColumn("hour", hour_of(time_col)), ["hour"])
+    return hours.withColumn("sentiment_score", _mean("sentiment"))
 
-    Hours are UTC hours whatever the session's time zone: the bucket is computed from epoch seconds.
-    """
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col(time_col)) / 3600) * 3600)
-    return (
-        emotion.withColumn("hour", hour)
-        .groupBy("hour")
-        .agg(
-            F.count(F.lit(1)).alias("tweets"),
-            F.sum("sentiment").cast("bigint").alias("sentiment"),
-            F.sum("passion").cast("bigint").alias("passion"),
-        )
-        .withColumn("sentiment_score", _mean("sentiment"))
-    )

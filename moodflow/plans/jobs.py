@@ -3,7 +3,13 @@
 Each job takes a SparkSession and the folder ``root`` that holds the tables (``status_feed``,
 ``api_payloads``, ``topic_messages``, ``tweet_archive``, ``tweet_index``, ``sentiment_lexicon``,
 ``track_terms``, one Parquet each) and returns a DataFrame. Jobs that publish or index write into a
-fresh folder under the session's shared checkpoint folder and return what they read back.
+fresh folder under the session's shared checkpoint folder, or to the location given, and return what
+they read back.
+
+Jobs that score archived tweets take the same ``inputs``: ``archive``, a folder (or a glob of folders)
+of JSON lines to read instead of ``tweet_archive``, with ``line_sep`` if values don't end with lines;
+``lexicon_file``, a file of word and score to use instead of ``sentiment_lexicon``; and
+``on_malformed``, 'fail' to stop at a line that is not JSON instead of dropping it.
 """
 
 from __future__ import annotations
@@ -25,17 +31,20 @@ from moodflow.operators import scoring as S
 from moodflow.operators import upkeep as U
 from moodflow.plans import report as RP
 from moodflow.sources import archive as ARC
-from moodflow.sources.index import IndexStore, index_query_scan as _index_query
-from moodflow.sources.lexicon import lexicon_from_tables
+from moodflow.sources import topic as T
+from moodflow.sources.index import IndexStore, index_query_scan as _index_query, open_index
+from moodflow.sources.lexicon import lexicon_from_tables, load_lexicon
 from moodflow.sources.storage import new_work_dir
 from moodflow.sources.tables import read_table
-from moodflow.sources.topic import FileTopic
 
 
 # ---- inputs -------------------------------------------------------------------------------------
 
-def archive_tweets(spark: SparkSession, root: str, on_malformed: str = "drop") -> DataFrame:
-    """The archive's lines decoded into tweets (``tweet_archive``)."""
+def archive_tweets(spark: SparkSession, root: str, archive: str | None = None, line_sep: str | None = None,
+                   on_malformed: str = "drop", lexicon_file: str | None = None) -> DataFrame:
+    """The archive's lines decoded into tweets: those of ``tweet_archive``, or of the files under ``archive``."""
+    if archive is not None:
+        return ARC.archive_tweets_from_dirs(spark, archive, on_malformed, line_sep)
     return ARC.archive_scan(read_table(spark, root, "tweet_archive"), on_malformed)
 
 
@@ -44,9 +53,9 @@ def archive_tweets_with_lines(spark: SparkSession, root: str) -> DataFrame:
     return ARC.decode_lines(read_table(spark, root, "tweet_archive"), "drop", keep=["batch_time", "line"])
 
 
-def lexicon(spark: SparkSession, root: str) -> Lexicon:
-    """The validated ``sentiment_lexicon`` of ``root`` (reused while its files are unchanged)."""
-    return lexicon_from_tables(spark, root)
+def lexicon(spark: SparkSession, root: str, lexicon_file: str | None = None, **_) -> Lexicon:
+    """The validated ``sentiment_lexicon`` of ``root`` (reused while its files are unchanged), or that of a file."""
+    return load_lexicon(spark, lexicon_file) if lexicon_file else lexicon_from_tables(spark, root)
 
 
 def feed_tweets(spark: SparkSession, root: str) -> DataFrame:
@@ -59,21 +68,21 @@ def topic_tweets(spark: SparkSession, root: str, on_malformed: str = "drop") ->
     return RC.decode_records(read_table(spark, root, "topic_messages"), "value", on_malformed)
 
 
-def archive_emotion(spark: SparkSession, root: str) -> DataFrame:
+def archive_emotion(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Archived tweets with lookup sentiment, passion and count."""
-    return S.tweet_emotion(archive_tweets(spark, root), lexicon(spark, root))
+    return S.tweet_emotion(archive_tweets(spark, root, **inputs), lexicon(spark, root, **inputs))
 
 
 # ---- sources ------------------------------------------------------------------------------------
 
-def archive_scan(spark: SparkSession, root: str) -> DataFrame:
+def archive_scan(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Every archive line that decodes into a tweet (malformed lines dropped), repeats kept."""
-    return archive_tweets(spark, root)
+    return archive_tweets(spark, root, **inputs)
 
 
-def lexicon_scan(spark: SparkSession, root: str) -> DataFrame:
+def lexicon_scan(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """The lexicon's entries as stored, after validation (a NULL score or a repeated word fails)."""
-    return lexicon(spark, root).table
+    return lexicon(spark, root, **inputs).table
 
 
 def topic_scan_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -145,86 +154,86 @@ def decode_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- scoring ------------------------------------------------------------------------------------
 
-def tweet_words(spark: SparkSession, root: str) -> DataFrame:
+def tweet_words(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Every archived tweet's word tokens with their positions."""
-    return S.tweet_words(archive_tweets(spark, root))
+    return S.tweet_words(archive_tweets(spark, root, **inputs))
 
 
-def tweet_sentiment(spark: SparkSession, root: str) -> DataFrame:
+def tweet_sentiment(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Every archived tweet with its lookup-mode sentiment."""
-    return S.tweet_sentiment(archive_tweets(spark, root), lexicon(spark, root))
+    return S.tweet_sentiment(archive_tweets(spark, root, **inputs), lexicon(spark, root, **inputs))
 
 
-def tweet_passion(spark: SparkSession, root: str) -> DataFrame:
+def tweet_passion(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Every archived tweet with its passion (sum of absolute word scores)."""
-    return S.tweet_passion(archive_tweets(spark, root), lexicon(spark, root))
+    return S.tweet_passion(archive_tweets(spark, root, **inputs), lexicon(spark, root, **inputs))
 
 
-def tweet_emotion(spark: SparkSession, root: str) -> DataFrame:
+def tweet_emotion(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Every archived tweet with sentiment, passion and a count of 1."""
-    return archive_emotion(spark, root)
+    return archive_emotion(spark, root, **inputs)
 
 
-def word_scores(spark: SparkSession, root: str) -> DataFrame:
+def word_scores(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Every token occurrence of the archive that equals a lexicon word, with its score."""
-    return S.word_scores(archive_tweets(spark, root), lexicon(spark, root))
+    return S.word_scores(archive_tweets(spark, root, **inputs), lexicon(spark, root, **inputs))
 
 
-def sentiment_by_id(spark: SparkSession, root: str) -> DataFrame:
+def sentiment_by_id(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Matched word scores totalled per tweet id (ids without a match give no row)."""
-    return S.sentiment_by_id(archive_tweets(spark, root), lexicon(spark, root))
+    return S.sentiment_by_id(archive_tweets(spark, root, **inputs), lexicon(spark, root, **inputs))
 
 
-def sentiment_by_join(spark: SparkSession, root: str) -> DataFrame:
+def sentiment_by_join(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Join-mode scores: archived tweets whose id has a lexicon word, with the id's total."""
-    return S.sentiment_by_join(archive_tweets(spark, root), lexicon(spark, root))
+    return S.sentiment_by_join(archive_tweets(spark, root, **inputs), lexicon(spark, root, **inputs))
 
 
-def mode_mismatch(spark: SparkSession, root: str) -> DataFrame:
+def mode_mismatch(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Tweet ids whose join-mode score differs from their lookup scores, or that join mode drops."""
-    return AR.mode_mismatch(archive_tweets(spark, root), lexicon(spark, root))
+    return AR.mode_mismatch(archive_tweets(spark, root, **inputs), lexicon(spark, root, **inputs))
 
 
 # ---- aggregates ---------------------------------------------------------------------------------
 
-def state_emotion(spark: SparkSession, root: str) -> DataFrame:
+def state_emotion(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Tweet count, total sentiment and total passion per state code over the archive."""
-    return A.state_emotion(archive_emotion(spark, root))
+    return A.state_emotion(archive_emotion(spark, root, **inputs))
 
 
-def state_mean_scores(spark: SparkSession, root: str) -> DataFrame:
+def state_mean_scores(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Mean sentiment and passion per tweet for each state code."""
-    return A.state_mean_scores(state_emotion(spark, root))
+    return A.state_mean_scores(state_emotion(spark, root, **inputs))
 
 
-def country_emotion(spark: SparkSession, root: str) -> DataFrame:
+def country_emotion(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Tweet count, totals and means of sentiment and passion per country."""
-    return A.country_emotion(archive_emotion(spark, root))
+    return A.country_emotion(archive_emotion(spark, root, **inputs))
 
 
-def city_emotion(spark: SparkSession, root: str) -> DataFrame:
+def city_emotion(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Tweet count, totals and mean sentiment per country, state and city."""
-    return A.city_emotion(archive_emotion(spark, root))
+    return A.city_emotion(archive_emotion(spark, root, **inputs))
 
 
-def hashtag_sentiment(spark: SparkSession, root: str) -> DataFrame:
+def hashtag_sentiment(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Tweet count and mean sentiment per hashtag over the archive."""
-    return A.hashtag_sentiment(tweet_sentiment(spark, root))
+    return A.hashtag_sentiment(tweet_sentiment(spark, root, **inputs))
 
 
-def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
+def sentiment_distribution(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Archived tweets per sentiment value, with their total passion."""
-    return A.sentiment_distribution(archive_emotion(spark, root))
+    return A.sentiment_distribution(archive_emotion(spark, root, **inputs))
 
 
-def state_sentiment_quantiles(spark: SparkSession, root: str) -> DataFrame:
+def state_sentiment_quantiles(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Approximate median and 90th percentile of sentiment per state."""
-    return A.state_sentiment_quantiles(tweet_sentiment(spark, root))
+    return A.state_sentiment_quantiles(tweet_sentiment(spark, root, **inputs))
 
 
-def approx_distinct_hashtags_by_state(spark: SparkSession, root: str) -> DataFrame:
+def approx_distinct_hashtags_by_state(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Estimated number of distinct hashtags used in each state."""
-    return A.approx_distinct_hashtags_by_state(archive_tweets(spark, root))
+    return A.approx_distinct_hashtags_by_state(archive_tweets(spark, root, **inputs))
 
 
 def tracked_term_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -235,73 +244,73 @@ def tracked_term_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- rankings -----------------------------------------------------------------------------------
 
-def most_passionate(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+def most_passionate(spark: SparkSession, root: str, n: int = 5, **inputs) -> DataFrame:
     """The n archived tweets with the highest passion."""
-    return R.most_passionate(tweet_passion(spark, root), n)
+    return R.most_passionate(tweet_passion(spark, root, **inputs), n)
 
 
-def _tweets_of_top_ids(spark: SparkSession, root: str, order: Column, n: int) -> DataFrame:
+def _tweets_of_top_ids(spark: SparkSession, root: str, order: Column, n: int, **inputs) -> DataFrame:
     """The tweets of the first ``n`` ids by join-mode sentiment: rows of an id share its total, so the
     first ``n`` tweets are among them."""
-    top = sentiment_by_id(spark, root).orderBy(order, "id").limit(n)
-    return archive_tweets(spark, root).select("id", "text").join(F.broadcast(top), "id")
+    top = sentiment_by_id(spark, root, **inputs).orderBy(order, "id").limit(n)
+    return archive_tweets(spark, root, **inputs).select("id", "text").join(F.broadcast(top), "id")
 
 
-def most_positive(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+def most_positive(spark: SparkSession, root: str, n: int = 5, **inputs) -> DataFrame:
     """The n archived tweets with the highest join-mode sentiment."""
-    return R.most_positive(_tweets_of_top_ids(spark, root, F.col("sentiment").desc(), n), n)
+    return R.most_positive(_tweets_of_top_ids(spark, root, F.col("sentiment").desc(), n, **inputs), n)
 
 
-def most_negative(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+def most_negative(spark: SparkSession, root: str, n: int = 5, **inputs) -> DataFrame:
     """The n archived tweets with the lowest join-mode sentiment."""
-    return R.most_negative(_tweets_of_top_ids(spark, root, F.col("sentiment").asc(), n), n)
+    return R.most_negative(_tweets_of_top_ids(spark, root, F.col("sentiment").asc(), n, **inputs), n)
 
 
-def most_positive_lookup(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+def most_positive_lookup(spark: SparkSession, root: str, n: int = 5, **inputs) -> DataFrame:
     """The n archived tweets with the highest lookup-mode sentiment."""
-    return R.most_positive(tweet_sentiment(spark, root), n)
+    return R.most_positive(tweet_sentiment(spark, root, **inputs), n)
 
 
-def most_negative_lookup(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+def most_negative_lookup(spark: SparkSession, root: str, n: int = 5, **inputs) -> DataFrame:
     """The n archived tweets with the lowest lookup-mode sentiment."""
-    return R.most_negative(tweet_sentiment(spark, root), n)
+    return R.most_negative(tweet_sentiment(spark, root, **inputs), n)
 
 
-def states_by_passion(spark: SparkSession, root: str, n: int = 55) -> DataFrame:
+def states_by_passion(spark: SparkSession, root: str, n: int = 55, **inputs) -> DataFrame:
     """The n state codes with the highest mean passion per tweet."""
-    return R.states_by_passion(state_mean_scores(spark, root), n)
+    return R.states_by_passion(state_mean_scores(spark, root, **inputs), n)
 
 
-def states_by_sentiment(spark: SparkSession, root: str, n: int = 55) -> DataFrame:
+def states_by_sentiment(spark: SparkSession, root: str, n: int = 55, **inputs) -> DataFrame:
     """The n state codes with the highest mean sentiment per tweet."""
-    return R.states_by_sentiment(state_mean_scores(spark, root), n)
+    return R.states_by_sentiment(state_mean_scores(spark, root, **inputs), n)
 
 
 # ---- lexicon ------------------------------------------------------------------------------------
 
-def words_by_score(spark: SparkSession, root: str) -> DataFrame:
+def words_by_score(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """The lexicon's words grouped by score."""
-    return LR.words_by_score(lexicon(spark, root))
+    return LR.words_by_score(lexicon(spark, root, **inputs))
 
 
-def harshest_and_nicest(spark: SparkSession, root: str) -> DataFrame:
+def harshest_and_nicest(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Every lexicon word at the lowest score present and every word at the highest."""
-    return LR.harshest_and_nicest(lexicon(spark, root))
+    return LR.harshest_and_nicest(lexicon(spark, root, **inputs))
 
 
-def unmatchable_lexicon_entries(spark: SparkSession, root: str) -> DataFrame:
+def unmatchable_lexicon_entries(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Lexicon entries that can never equal a token (phrases, hyphens, non-ASCII)."""
-    return LR.unmatchable_lexicon_entries(lexicon(spark, root))
+    return LR.unmatchable_lexicon_entries(lexicon(spark, root, **inputs))
 
 
-def lexicon_word_hits(spark: SparkSession, root: str) -> DataFrame:
+def lexicon_word_hits(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """How often each lexicon entry occurs in the archive and its contribution to sentiment."""
-    return LR.lexicon_word_hits(archive_tweets(spark, root), lexicon(spark, root))
+    return LR.lexicon_word_hits(archive_tweets(spark, root, **inputs), lexicon(spark, root, **inputs))
 
 
-def lexicon_coverage(spark: SparkSession, root: str) -> DataFrame:
+def lexicon_coverage(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """How much of the archived text the lexicon covers."""
-    return LR.lexicon_coverage(archive_tweets(spark, root), lexicon(spark, root))
+    return LR.lexicon_coverage(archive_tweets(spark, root, **inputs), lexicon(spark, root, **inputs))
 
 
 # ---- archive ------------------------------------------------------------------------------------
@@ -311,20 +320,23 @@ def archive_latest_tweets(spark: SparkSession, root: str) -> DataFrame:
     return AR.archive_latest_tweets(archive_tweets_with_lines(spark, root))
 
 
-def repeated_ids(spark: SparkSession, root: str) -> DataFrame:
+def repeated_ids(spark: SparkSession, root: str, **inputs) -> DataFrame:
     """Tweet ids saved in several archive rows, with their number of distinct versions."""
-    return AR.repeated_ids(archive_tweets(spark, root))
+    return AR.repeated_ids(archive_tweets(spark, root, **inputs))
 
 
 # ---- index --------------------------------------------------------------------------------------
 
-def index_upsert(spark: SparkSession, root: str, index_root: str | None = None) -> DataFrame:
-    """Upsert the decoded archive into a copy of ``tweet_index``; returns the index after the write."""
-    store = IndexStore(spark, index_root or new_work_dir(spark, "tweet-index"))
-    if not store.versions():
-        store.replace(read_table(spark, root, "tweet_index"))
-    store.upsert(archive_tweets_with_lines(spark, root), ["batch_time", "line"])
-    return store.read()
+def index_upsert(spark: SparkSession, root: str, index_location: str | None = None, index_options: dict | None = None) -> DataFrame:
+    """Upsert the decoded archive into the search index; returns the index after the write.
+
+    ``index_location`` is ``es://host:port/index`` or a folder, by default a new one. An index in a folder
+    that doesn't exist yet starts from the documents of ``tweet_index``, merged in the same write.
+    """
+    index = open_index(spark, index_location or new_work_dir(spark, "tweet-index"), index_options)
+    first = read_table(spark, root, "tweet_index") if isinstance(index, IndexStore) else None
+    index.upsert(archive_tweets_with_lines(spark, root), ["batch_time", "line"], first)
+    return index.read()
 
 
 def index_query_scan(spark: SparkSession, root: str, q: str = "huh") -> DataFrame:
@@ -343,18 +355,23 @@ def index_state_sentiment(spark: SparkSession, root: str, n: int = 55) -> DataFr
 
 # ---- report and backfills -----------------------------------------------------------------------
 
-def sentiment_report(
-    spark: SparkSession, root: str, mode: str = "join", indexing: bool = False, index_root: str | None = None
-) -> DataFrame:
-    """The five-section batch report over the archive (join mode and indexing off by default)."""
-    lex = lexicon(spark, root)
-    tweets = archive_tweets(spark, root)
-    index = None
-    docs = None
+def sentiment_report(spark: SparkSession, root: str, mode: str = "join", indexing: bool = False,
+                     index_location: str | None = None, index_options: dict | None = None, **inputs) -> DataFrame:
+    """The five-section batch report over the archive (join mode and indexing off by default).
+
+    With ``indexing``, the tweets are upserted first into the index at ``index_location``
+    (``es://host:port/index`` or a folder, by default a new one), of each id the one archived last.
+    """
+    tweets, index, docs, order = archive_tweets(spark, root, **inputs), None, None, None
     if indexing:
-        index = IndexStore(spark, index_root or new_work_dir(spark, "report-index"))
-        docs = archive_tweets_with_lines(spark, root)
-    return RP.sentiment_report(tweets, lex, mode, index, docs, ["batch_time", "line"] if indexing else None)
+        index = open_index(spark, index_location or new_work_dir(spark, "report-index"), index_options)
+        if inputs.get("archive"):
+            lines = ARC.read_archive_dir(spark, inputs["archive"], inputs.get("line_sep"))
+            lines = lines.withColumn("batch", F.regexp_extract("batch", r"(\d+)\D*$", 1).try_cast("long"))  # its number or time
+            docs, order = ARC.decode_lines(lines, inputs.get("on_malformed", "drop"), keep=["batch", "line"]), ["batch", "line"]
+        else:
+            docs, order = archive_tweets_with_lines(spark, root), ["batch_time", "line"]
+    return RP.sentiment_report(tweets, lexicon(spark, root, **inputs), mode, index, docs, order)
 
 
 def raw_payload_backfill(spark: SparkSession, root: str, archive_root: str | None = None) -> DataFrame:
@@ -362,30 +379,36 @@ def raw_payload_backfill(spark: SparkSession, root: str, archive_root: str | Non
     tweets = FL.drop_retweets(IN.raw_json_ingest(read_table(spark, root, "api_payloads"), on_malformed="drop"))
     target = archive_root or new_work_dir(spark, "archive")
     ARC.write_archive_batch(RC.encode_records(tweets), target, "batch=backfill", line_col="value")
-    return ARC.read_archive_dir(spark, target).select("line")
+    return ARC.read_archive_dir(spark, target, ARC.END).select("line")
+
 
+def publish(spark: SparkSession, records: DataFrame, name: str, topic_location: str | None, topic_options: dict | None) -> DataFrame:
+    """Publish (key, value) records to a topic and return the topic's messages as (key, value).
 
-def publish(spark: SparkSession, records: DataFrame, topic_root: str | None, name: str) -> DataFrame:
-    """Publish (key, value) records to a file topic and return the topic's records as (key, value)."""
-    topic = FileTopic(spark, f"{topic_root or new_work_dir(spark, 'topics')}/{name}", name)
-    topic.publish(records)
-    return topic.read().select("key", "value")
+    ``topic_location`` is ``kafka://host:port`` or a folder, by default a new one.
+    """
+    location = topic_location or new_work_dir(spark, "topics")
+    T.publish(records, location, name, options=topic_options)
+    return T.read_topic(spark, location, name, topic_options).select("key", "value")
 
 
-def topic_keyed_sink(spark: SparkSession, root: str, topic_root: str | None = None) -> DataFrame:
-    """Publish original feed tweets keyed by id to a topic; returns what was published."""
-    return publish(spark, encode_records(spark, root), topic_root, "tweets-in")
+def topic_keyed_sink(spark: SparkSession, root: str, topic: str = "tweets-in", topic_location: str | None = None,
+                     topic_options: dict | None = None) -> DataFrame:
+    """Publish original feed tweets keyed by id to a topic; returns what the topic holds."""
+    return publish(spark, encode_records(spark, root), topic, topic_location, topic_options)
 
 
-def topic_value_sink(spark: SparkSession, root: str, topic_root: str | None = None) -> DataFrame:
-    """Publish original feed tweets' JSON without keys to a topic; returns what was published."""
+def topic_value_sink(spark: SparkSession, root: str, topic: str = "tweets-values", topic_location: str | None = None,
+                     topic_options: dict | None = None) -> DataFrame:
+    """Publish original feed tweets' JSON without keys to a topic; returns what the topic holds."""
     values = encode_records(spark, root).select(F.lit(None).cast("string").alias("key"), "value")
-    return publish(spark, values, topic_root, "tweets-values")
+    return publish(spark, values, topic, topic_location, topic_options)
 
 
-def topic_rescore(spark: SparkSession, root: str, topic_root: str | None = None) -> DataFrame:
+def topic_rescore(spark: SparkSession, root: str, topic: str = "tweets-scored", topic_location: str | None = None,
+                  topic_options: dict | None = None) -> DataFrame:
     """Re-score the whole input-topic backlog and publish the scored records to the output topic."""
-    return publish(spark, scored_records(spark, root), topic_root, "tweets-scored")
+    return publish(spark, scored_records(spark, root), topic, topic_location, topic_options)
 
 
 # ---- added: feed trends and de-duplication ------------------------------------------------------

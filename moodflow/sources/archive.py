@@ -1,4 +1,8 @@
-"""The JSON-lines tweet archive: one directory per stream micro-batch, one tweet JSON per line."""
+"""The JSON-lines tweet archive: one directory per stream micro-batch, one tweet JSON per line.
+
+Archives of other programs have a value on each line. The library's own streams save values as they
+came, which may hold line breaks between JSON fields, so their archives end each value with ``END``.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from moodflow.functions import json as J
 from moodflow.sources.storage import Fs
 
-# Ends each saved value. JSON has no record separator character, but may have line breaks between fields.
+# Ends each value saved by this library: JSON has no record separator character outside of its strings' escapes.
 END = "\x1e\n"
 
 
@@ -26,19 +30,18 @@ def archive_scan(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     return decode_lines(lines, on_malformed)
 
 
-def read_archive_dir(spark: SparkSession, root: str) -> DataFrame:
-    """Read every batch directory under ``root`` as (batch, line), with a declared text schema.
+def read_archive_dir(spark: SparkSession, root: str, line_sep: str | None = None) -> DataFrame:
+    """Read all files under ``root``, a folder or a glob of folders, as (batch, line).
 
-    ``batch`` is the name of the directory a line's file sits in, so both ``batch=<n>`` folders
-    and a ``<prefix>-<time>`` layout read the same way.
+    ``line_sep`` ends a value: by default any line break (also of Windows), ``END`` in archives that
+    this library wrote. ``batch`` is the name of the directory a line's file sits in, so both
+    ``batch=<n>`` folders and a ``<prefix>-<time>`` layout read the same way.
     """
-    if Fs(spark, root).exists("_spark_metadata"):
-        # Written by Spark's file sink: its log decides which files are committed.
-        df = spark.read.text(root)
-    else:
-        df = spark.read.option("recursiveFileLookup", "true").text(root, lineSep=END)
+    reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
+    if not Fs(spark, root).exists("_spark_metadata"):  # else Spark's file sink wrote it: its log says which files count
+        reader = reader.option("recursiveFileLookup", "true")
     batch = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
-    return df.select(batch.alias("batch"), F.col("value").alias("line"))
+    return reader.text(root).select(batch.alias("batch"), F.col("value").alias("line"))
 
 
 def write_archive_batch(lines: DataFrame, root: str, batch: str, line_col: str = "line") -> str:
@@ -48,6 +51,6 @@ def write_archive_batch(lines: DataFrame, root: str, batch: str, line_col: str =
     return path
 
 
-def archive_tweets_from_dirs(spark: SparkSession, root: str, on_malformed: str = "fail") -> DataFrame:
-    """Tweets decoded from an archive kept as batch directories of JSON lines under ``root``."""
-    return archive_scan(read_archive_dir(spark, root), on_malformed)
+def archive_tweets_from_dirs(spark: SparkSession, root: str, on_malformed: str = "fail", line_sep: str | None = None) -> DataFrame:
+    """Tweets decoded from an archive kept as files of JSON lines (see :func:`read_archive_dir`)."""
+    return archive_scan(read_archive_dir(spark, root, line_sep), on_malformed)

@@ -4,6 +4,7 @@
 the current version and writes the next one (the version being read is never overwritten); a
 missing index is created by the first upsert. ``EsIndex`` targets an Elasticsearch resource through
 the elasticsearch-spark connector with ``es.mapping.id`` so a rewrite replaces the document.
+``open_index`` picks one by location.
 """
 
 from __future__ import annotations
@@ -61,15 +62,18 @@ class IndexStore:
         """Write ``docs`` (unique keys) as the next version as they are."""
         return self._write(docs)
 
-    def upsert(self, docs: DataFrame, order_cols: list[str] | None = None) -> int:
+    def upsert(self, docs: DataFrame, order_cols: list[str] | None = None, first: DataFrame | None = None) -> int:
         """Insert or replace documents by key and return the new version number.
 
+        ``first`` has the documents of an index that doesn't exist yet; they are merged in the same write.
+
         With ``order_cols``, a key occurring several times in ``docs`` takes the document greatest
         in that order; without, keys in ``docs`` must be unique. Upserting the same documents twice
         gives the same index as upserting them once.
         """
         new = latest_per_key(docs, self.key, order_cols, self.columns) if order_cols else docs.select(*self.columns)
-        return self._write(merge_documents(self.read(), new, self.key))
+        current = first.select(*self.columns) if first is not None and not self.versions() else self.read()
+        return self._write(merge_documents(current, new, self.key))
 
 
 def index_query_scan(docs: DataFrame, q: str = "") -> DataFrame:
@@ -85,27 +89,42 @@ def index_query_scan(docs: DataFrame, q: str = "") -> DataFrame:
     return out.select(*[F.array_sort("hashtags").alias("hashtags") if c == "hashtags" else F.col(c) for c in TWEET_COLUMNS])
 
 
+ELASTICSEARCH = "es://"
+
+
 class EsIndex:
-    """An Elasticsearch resource (``index`` or ``index/type``); needs the elasticsearch-spark package."""
+    """An Elasticsearch resource at ``es://host:port[,host:port]/index``; needs the elasticsearch-spark package.
 
-    def __init__(self, spark: SparkSession, resource: str, options: dict | None = None, key: str = "id"):
-        self.spark, self.resource, self.key = spark, resource, key
-        self.options = {"es.mapping.id": key, "es.index.auto.create": "true", **(options or {})}
+    ``options`` go to the connector as they are (authentication, for example).
+    """
 
-    def upsert(self, docs: DataFrame, order_cols: list[str] | None = None) -> None:
-        """Write documents by id (the connector replaces a document with the same id)."""
-        new = latest_per_key(docs, self.key, order_cols, TWEET_COLUMNS) if order_cols else docs
-        new.write.format("es").options(**self.options).mode("append").save(self.resource)
+    def __init__(self, spark: SparkSession, location: str, options: dict | None = None, key: str = "id"):
+        nodes, _, self.resource = location.removeprefix(ELASTICSEARCH).partition("/")
+        self.spark, self.key = spark, key
+        self.options = {"es.nodes": nodes, "es.mapping.id": key, "es.index.auto.create": "true",
+                        "es.read.field.as.array.include": "hashtags", **(options or {})}
+
+    def upsert(self, docs: DataFrame, order_cols: list[str] | None = None, first: DataFrame | None = None) -> None:
+        """Write documents by id (the connector replaces a document with the same id); ``first`` is written before."""
+        new = latest_per_key(docs, self.key, order_cols, TWEET_COLUMNS) if order_cols else docs.select(*TWEET_COLUMNS)
+        for table in (first, new):
+            if table is not None:
+                table.write.format("es").options(**self.options).mode("append").save(self.resource)
 
     def read(self, query: str | Column = "") -> DataFrame:
         """Documents, optionally restricted by a query-string (``es.query``) or a Column filter."""
-        reader = self.spark.read.format("es").options(**self.options)
+        reader = self.spark.read.schema(TWEET).format("es").options(**self.options)
         if isinstance(query, str) and query:
             reader = reader.option("es.query", query)
         df = reader.load(self.resource)
         return df.filter(query) if isinstance(query, Column) else df
 
 
+def open_index(spark: SparkSession, location: str, options: dict | None = None) -> IndexStore | EsIndex:
+    """The index at ``es://host:port/index``, or the one kept in a folder."""
+    return EsIndex(spark, location, options) if location.startswith(ELASTICSEARCH) else IndexStore(spark, location)
+
+
 def document_ids(values: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``id``: the JSON object's id field as text when it is a string or an integer, else NULL."""
     v = F.try_parse_json(F.col(value_col))

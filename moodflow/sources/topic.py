@@ -1,10 +1,10 @@
-"""Topics of keyed messages, with two transports behind one interface.
+"""Topics of keyed messages, in Kafka or as plain Parquet files in a folder.
 
-``KafkaTopic`` uses Spark's Kafka source and sink (gzip, ``acks=all``, the key hashed to a
-partition, a failed send failing the task and so the batch). ``FileTopic`` keeps the same records
-(key, value, topic, partition, offset, timestamp) as a gzip-compressed Parquet log in a shared
-folder, one ``write=<n>`` directory per publish, for deployments and tests without a broker; a
-failed write fails the publishing job or micro-batch.
+A topic's location is ``kafka://host:port[,host:port]`` or a folder. Kafka gets gzip-compressed
+messages, acknowledged by all in-sync replicas and partitioned by key; ``options`` go to the
+connector as they are (authentication, for example). In a folder, each publish adds
+gzip-compressed files, with equal keys in one of them, which Spark's file source then reads as a
+batch or as a stream. Either way a failed write fails the publishing job or micro-batch.
 """
 
 from __future__ import annotations
@@ -12,126 +12,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.schemas import TOPIC_RECORD
-from moodflow.sources.storage import Fs, numbered
-
-TOPIC_COLUMNS = [f.name for f in TOPIC_RECORD.fields]
-_LOG_SCHEMA = "key string, value string, topic string, offset bigint, timestamp timestamp, write int, partition int"
-
-
-class FileTopic:
-    """A topic kept as a Parquet log under ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str, name: str, partitions: int = 8, compression: str = "gzip"):
-        self.spark, self.path, self.name, self.partitions = spark, path.rstrip("/"), name, partitions
-        self.compression = compression
-
-    def _writes(self) -> list[int]:
-        return numbered(Fs(self.spark, self.path).children(), "write=")
-
-    def publish(self, records: DataFrame, write_id: int | None = None) -> int:
-        """Append (key, value) records as one write; equal keys land in the same partition.
-
-        Offsets are unique and increasing within the topic: each write starts after the highest
-        offset stored by the writes before it. A write that is already complete is left as it is, so
-        a replay (same ``write_id``) gives no consumer its messages twice. A record's time is its
-        ``timestamp``, where the records have one, else the time of publishing.
-        """
-        if write_id is None:
-            started = self._writes()
-            write_id = (started[-1] + 1) if started else 0
-        target = f"{self.path}/write={write_id}"
-        if Fs(self.spark, target).exists("_SUCCESS"):
-            return write_id
-        earlier = [n for n in self._writes() if n < write_id]
-        top = None
-        if earlier:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
-            top = log.where(F.col("write") < write_id).agg(F.max("offset")).first()[0]
-        base = 0 if top is None else top + 1
-        key = F.col("key")
-        part = F.when(key.isNull(), F.pmod(F.spark_partition_id(), F.lit(self.partitions))).otherwise(
-            F.pmod(F.xxhash64(key), F.lit(self.partitions))
-        ).cast("int")
-        out = records.select(
-            key.cast("string").alias("key"),
-            F.col("value").cast("string").alias("value"),
-            F.lit(self.name).alias("topic"),
-            (F.lit(base) + F.monotonically_increasing_id()).alias("offset"),
-            (F.col("timestamp") if "timestamp" in records.columns else F.current_timestamp()).alias("timestamp"),
-            part.alias("partition"),
-        )
-        out.write.mode("overwrite").option("compression", self.compression).parquet(target)
-        return write_id
-
-    def read(self) -> DataFrame:
-        """All records published so far, as a batch."""
-        if not self._writes():
-            return self.spark.createDataFrame([], TOPIC_RECORD)
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(self.path).select(*TOPIC_COLUMNS)
-
-    def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The topic as a stream from its start; new writes become new micro-batches.
-
-        An empty topic is created first, so a consumer may start before anything is published.
-        """
-        Fs(self.spark, self.path).mkdirs()
-        reader = self.spark.readStream.schema(_LOG_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.path).select(*TOPIC_COLUMNS)
-
-
-class KafkaTopic:
-    """A Kafka topic (needs the spark-sql-kafka package on the classpath)."""
-
-    def __init__(self, spark: SparkSession, bootstrap_servers: str, name: str, options: dict | None = None):
-        self.spark, self.servers, self.name = spark, bootstrap_servers, name
-        self.options = {"kafka.compression.type": "gzip", "kafka.acks": "all", **(options or {})}
-
-    def publish(self, records: DataFrame, write_id: int | None = None) -> int | None:
-        """Send (key, value) records; Kafka's partitioner puts equal keys in one partition, and its time is that of sending."""
-        (
-            records.select(F.col("key").cast("string"), F.col("value").cast("string"))
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", self.servers)
-            .option("topic", self.name)
-            .options(**self.options)
-            .save()
-        )
-        return write_id
-
-    def _typed(self, df: DataFrame) -> DataFrame:
-        return df.select(
-            F.col("key").cast("string").alias("key"),
-            F.col("value").cast("string").alias("value"),
-            "topic", "partition", "offset", "timestamp",
-        )
-
-    def read(self) -> DataFrame:
-        """All records of the topic from the earliest offset, as a batch."""
-        return self._typed(
-            self.spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", self.servers)
-            .option("subscribe", self.name)
-            .option("startingOffsets", "earliest")
-            .load()
-        )
-
-    def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The topic as a stream from the earliest offset; data loss fails the query."""
-        return self._typed(
-            self.spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", self.servers)
-            .option("subscribe", self.name)
-            .option("startingOffsets", "earliest")
-            .option("failOnDataLoss", "true")
-            .load()
-        )
-
-
-def open_topic(spark: SparkSession, location: str, name: str, partitions: int = 8):
-    """``kafka://host:port[,host:port]`` gives a :class:`KafkaTopic`; any other location a :class:`FileTopic`."""
-    if location.startswith("kafka://"):
-        return KafkaTopic(spark, location[len("kafka://"):], name)
-    return FileTopic(spark, f"{location.rstrip('/')}/{name}", name, partitions)
+from moodflow.sources.storage import Fs
+
+KAFKA = "kafka://"
+MESSAGE = "key string, value string, timestamp timestamp"
+_SENDING = {"kafka.compression.type": "gzip", "kafka.acks": "all"}
+
+
+def publish(records: DataFrame, location: str, name: str, batch_id: int | None = None, options: dict | None = None) -> None:
+    """Append (key, value) records to topic ``name``.
+
+    A stream passes the number of its micro-batch: in a folder, a batch that is already complete is
+    left as it is, so a repeated one gives no consumer its messages twice. A folder keeps the records'
+    ``timestamp``, where they have one, else the time of publishing; Kafka that of sending.
+    """
+    key, value = F.col("key").cast("string"), F.col("value").cast("string")
+    if location.startswith(KAFKA):
+        servers = location.removeprefix(KAFKA)
+        settings = {"kafka.bootstrap.servers": servers, "topic": name, **_SENDING, **(options or {})}
+        records.select(key.alias("key"), value.alias("value")).write.format("kafka").options(**settings).save()
+        return
+    path = f"{location.rstrip('/')}/{name}"
+    if batch_id is not None:
+        path = f"{path}/batch={batch_id}"
+        if Fs(records.sparkSession, path).exists("_SUCCESS"):
+            return
+    time = F.col("timestamp") if "timestamp" in records.columns else F.current_timestamp()
+    messages = records.select(key.alias("key"), value.alias("value"), time.alias("timestamp"))
+    messages = messages.repartition(F.coalesce("key", "value"))  # messages without a key may go anywhere
+    messages.write.mode("append" if batch_id is None else "overwrite").option("compression", "gzip").parquet(path)
+
+
+def _subscribe(reader, location: str, name: str, options: dict | None) -> DataFrame:
+    settings = {"kafka.bootstrap.servers": location.removeprefix(KAFKA), "subscribe": name, "startingOffsets": "earliest",
+                "failOnDataLoss": "true", **(options or {})}
+    return reader.format("kafka").options(**settings).load().selectExpr(
+        "cast(key as string) key", "cast(value as string) value", "timestamp", "topic", "partition", "offset")
+
+
+def read_topic(spark: SparkSession, location: str, name: str, options: dict | None = None) -> DataFrame:
+    """All messages published so far: (key, value, timestamp); from Kafka also topic, partition and offset."""
+    if location.startswith(KAFKA):
+        return _subscribe(spark.read, location, name, options)
+    path = f"{location.rstrip('/')}/{name}"
+    if not Fs(spark, path).exists():
+        return spark.createDataFrame([], MESSAGE)
+    return spark.read.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(path)
+
+
+def stream_topic(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None,
+                 options: dict | None = None) -> DataFrame:
+    """The topic as a stream from its first message, with the columns of :func:`read_topic`.
+
+    A folder that doesn't exist is created, so a consumer may start before anything is published.
+    """
+    if location.startswith(KAFKA):
+        return _subscribe(spark.readStream, location, name, options)
+    path = f"{location.rstrip('/')}/{name}"
+    Fs(spark, path).mkdirs()
+    reader = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)

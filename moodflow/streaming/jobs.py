@@ -26,12 +26,11 @@ from moodflow.operators import scoring as S
 from moodflow.plans import report as RP
 from moodflow.schemas import STATUS, TOPIC_RECORD, TWEET
 from moodflow.sources import archive as ARC
-from moodflow.sources.changelog import KeyedChangelog
-from moodflow.sources.index import document_ids
+from moodflow.sources import topic as TP
+from moodflow.sources.index import ELASTICSEARCH, EsIndex, document_ids, latest_per_key
 from moodflow.sources.lexicon import lexicon_from_tables
 from moodflow.sources.storage import Fs, new_work_dir
 from moodflow.sources.tables import read_table, stream_table
-from moodflow.sources.topic import open_topic
 from moodflow.streaming.runner import (
     DEFAULT_INTERVAL_S,
     DEFAULT_TIMEOUT_S,
@@ -69,9 +68,10 @@ QUARANTINE = T.StructType([
 RECORD = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 
 
-def _stream_index(spark: SparkSession, root: str, order: list[tuple[str, str]]) -> KeyedChangelog:
-    """The stream index: raw JSON documents keyed by id, the newest in ``order`` kept."""
-    return KeyedChangelog(spark, root, "id", [("doc", "string")], order)
+def _newest(spark: SparkSession, path: str, schema: str, key: str, order: list[str]) -> DataFrame:
+    """Of the rows that all micro-batches stored under ``path``, each key's greatest in ``order``, without those columns."""
+    rows = read_batches(spark, path, schema)
+    return latest_per_key(rows, key, order, [c for c in rows.columns if c not in (*order, "batch")])
 
 
 def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
@@ -82,7 +82,7 @@ def topic_stream(spark: SparkSession, root: str, max_files_per_trigger: int | No
                  source: DataFrame | None = None) -> DataFrame:
     """The input topic's records as a stream from the earliest record.
 
-    ``source`` is a topic stream to use instead (such as ``open_topic("kafka://…", name).stream()``);
+    ``source`` is a topic stream to use instead (such as ``stream_topic(spark, "kafka://…", name)``);
     by default the files of ``topic_messages`` landed under ``root`` are read.
     Stream jobs reading the topic take the same ``source`` argument.
     """
@@ -206,10 +206,10 @@ def stream_sentiment_join(
     return read_batches(spark, f"{w}/out", JOIN_SCORED_TWEET).drop("batch")
 
 
-def _running_state_totals(spark: SparkSession, root: str, max_files_per_trigger: int | None,
-                          source: DataFrame | None = None) -> DataFrame:
-    lex = lexicon_from_tables(spark, root)
-    return A.state_emotion(S.tweet_emotion(_decoded_topic(spark, root, max_files_per_trigger, source), lex))
+def _running_state_totals(spark: SparkSession, root: str, max_files_per_trigger: int | None, source: DataFrame | None,
+                          lexicon: Lexicon | None) -> DataFrame:
+    lex = lexicon or lexicon_from_tables(spark, root)
+    return A.emotion_totals_of_texts(_decoded_topic(spark, root, max_files_per_trigger, source), lex, ["stateCode"])
 
 
 def stream_state_emotion(
@@ -218,20 +218,25 @@ def stream_state_emotion(
     work_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     source: DataFrame | None = None,
+    lexicon: Lexicon | None = None,
 ) -> DataFrame:
-    """Running tweets, sentiment and passion totals per state, kept in the checkpointed state store."""
+    """Running tweets, sentiment and passion totals per state, kept in the checkpointed state store.
+
+    ``lexicon``, by default the ``sentiment_lexicon`` table, may be of any size.
+    """
     w = _work(spark, "stream-state-emotion", work_dir)
-    totals = _running_state_totals(spark, root, max_files_per_trigger, source)
+    totals = _running_state_totals(spark, root, max_files_per_trigger, source, lexicon)
     writer = totals.writeStream.outputMode("complete").foreachBatch(batch_dir_writer(f"{w}/snapshots"))
     run_available(writer, f"{w}/checkpoint")
     return read_latest_batch(spark, f"{w}/snapshots", STATE_TOTALS)
 
 
 def stream_state_leaderboard(spark: SparkSession, root: str, n: int = 55, work_dir: str | None = None,
-                             max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
-    """The n states with the highest mean sentiment, re-ranked after every micro-batch."""
+                             max_files_per_trigger: int | None = None, source: DataFrame | None = None,
+                             lexicon: Lexicon | None = None) -> DataFrame:
+    """The n states with the highest mean sentiment, re-ranked after every micro-batch, with a lexicon of any size."""
     w = _work(spark, "stream-leaderboard", work_dir)
-    totals = _running_state_totals(spark, root, max_files_per_trigger, source)
+    totals = _running_state_totals(spark, root, max_files_per_trigger, source, lexicon)
 
     def rank(batch: DataFrame, batch_id: int) -> DataFrame:
         means = batch.withColumn("sentiment_score", F.col("sentiment").cast("double") / F.col("tweets"))
@@ -257,13 +262,8 @@ def stream_hashtag_counts(
         .groupBy("hashtag")
         .agg(F.count(F.lit(1)).alias("tweets"))
     )
-    table = KeyedChangelog(spark, f"{w}/counts", "hashtag", [("tweets", "bigint")], [("_batch", "bigint")])
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
-
-    run_available(counts.writeStream.outputMode("update").foreachBatch(record), f"{w}/checkpoint")
-    return table.read()
+    run_available(counts.writeStream.outputMode("update").foreachBatch(batch_dir_writer(f"{w}/counts")), f"{w}/checkpoint")
+    return _newest(spark, f"{w}/counts", "hashtag string, tweets bigint", "hashtag", ["batch"])
 
 
 # ---- records, index, archive -------------------------------------------------------------------
@@ -300,15 +300,15 @@ def stream_index_upsert(
 ) -> DataFrame:
     """Index raw topic JSON by its id field, per micro-batch, in a stream index of its own."""
     w = _work(spark, "stream-index", work_dir)
-    index = _stream_index(spark, f"{w}/index", [("timestamp", "timestamp"), ("partition", "int"), ("offset", "bigint")])
+    order = ["timestamp", "partition", "offset"]
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        docs = document_ids(batch).filter(F.col("id").isNotNull())
-        index.write_batch(docs.select("id", F.col("value").alias("doc"), "timestamp", "partition", "offset"), batch_id)
+    def newest(batch: DataFrame, batch_id: int) -> DataFrame:
+        docs = document_ids(batch).filter(F.col("id").isNotNull()).withColumnRenamed("value", "doc")
+        return latest_per_key(docs, "id", order, ["id", "doc", *order])
 
     records = topic_stream(spark, root, max_files_per_trigger, source)
-    run_available(records.writeStream.foreachBatch(upsert), f"{w}/checkpoint")
-    return index.read()
+    run_available(records.writeStream.foreachBatch(batch_dir_writer(f"{w}/index", transform=newest)), f"{w}/checkpoint")
+    return _newest(spark, f"{w}/index", "id string, doc string, timestamp timestamp, partition int, offset bigint", "id", order)
 
 
 def stream_archive(
@@ -327,7 +327,7 @@ def stream_archive(
 
     records = topic_stream(spark, root, max_files_per_trigger, source)
     run_available(records.writeStream.foreachBatch(save), f"{w}/checkpoint")
-    return ARC.read_archive_dir(spark, f"{w}/archive").select("line")
+    return ARC.read_archive_dir(spark, f"{w}/archive", ARC.END).select("line")
 
 
 # ---- buffering through the input topic -----------------------------------------------------------
@@ -347,19 +347,20 @@ def _in_order(records: DataFrame) -> DataFrame:
 
 def stream_buffered(spark: SparkSession, root: str, buffering: bool = True, work_dir: str | None = None,
                     max_files_per_trigger: int | None = None, source: DataFrame | None = None,
-                    topic_location: str | None = None) -> DataFrame:
+                    topic_location: str | None = None, topic_options: dict | None = None) -> DataFrame:
     """Publish original tweets keyed by id to the input topic, then consume and decode them in a second query.
 
-    ``topic_location`` names where the input topic lives (``kafka://host:port`` or a folder); by
-    default a file topic under the job's folder.
+    ``topic_location`` names where the input topic lives: ``kafka://host:port``, with ``topic_options`` for
+    the connector, or a folder, by default one under the job's folder.
     """
     w = _work(spark, "stream-buffered", work_dir)
     encoded = _encoded_originals(status_stream(spark, root, max_files_per_trigger, source), None)
     if buffering:
-        topic = open_topic(spark, topic_location or f"{w}/topics", "tweets-in")
-        publisher = encoded.writeStream.foreachBatch(lambda b, i: topic.publish(_in_order(b), write_id=i))
+        topics = topic_location or f"{w}/topics"
+        publisher = encoded.writeStream.foreachBatch(
+            lambda b, i: TP.publish(_in_order(b), topics, "tweets-in", i, topic_options))
         run_available(publisher, f"{w}/checkpoint-publish")
-        consumed = topic.stream(max_files_per_trigger)
+        consumed = TP.stream_topic(spark, topics, "tweets-in", max_files_per_trigger, topic_options)
     else:
         consumed = encoded
     decoded = RC.decode_records(consumed, "value", on_malformed="drop")
@@ -447,13 +448,14 @@ def stream_microbatches(
 # ---- the whole live job ------------------------------------------------------------------------------
 
 #: Of deliveries of a tweet that arrived at the same time, the live index keeps the greatest in these fields.
-TIE_BREAKS = [("text", "string"), ("hashtags", "array<string>"), ("countryCode", "string"), ("stateCode", "string"),
-              ("city", "string")]
+TIE_BREAKS = ["text", "hashtags", "countryCode", "stateCode", "city"]
 
 
-def _live_index(spark: SparkSession, w: str) -> KeyedChangelog:
-    """The live job's index: of each tweet the delivery that arrived last."""
-    return _stream_index(spark, f"{w}/index", [("_at", "timestamp"), *TIE_BREAKS])
+def _live_index(spark: SparkSession, w: str) -> DataFrame:
+    """The live job's index in its folder, (id, doc): of each tweet the delivery that arrived last."""
+    schema = f"id string, doc string, _at timestamp, _t {TWEET.simpleString()}"
+    rows = read_batches(spark, f"{w}/index", schema)
+    return latest_per_key(rows, "id", ["_at", *(f"_t.{c}" for c in TIE_BREAKS)], ["id", "doc"])
 
 
 def live_sentiment_job(
@@ -471,6 +473,9 @@ def live_sentiment_job(
     mode: str = "lookup",
     interval_s: float | None = None,
     timeout_s: float = DEFAULT_TIMEOUT_S,
+    index_location: str | None = None,
+    topic_options: dict | None = None,
+    index_options: dict | None = None,
 ) -> DataFrame:
     """Track, drop retweets, optionally buffer through the input topic, index and archive the raw
     records, score in ``mode`` (ids totalled within a micro-batch) and publish/print the scored records.
@@ -479,10 +484,12 @@ def live_sentiment_job(
     for ``timeout_s`` seconds in micro-batches of that interval. Either way, publishing and consuming
     go on side by side. A later run with the same ``work_dir`` goes on where it stopped.
 
-    ``source`` replaces the landed status files with another status stream; ``topic_location``
-    (``kafka://host:port`` or a folder) holds the input and output topics when buffering, by
-    default file topics under the job's folder. Returns every scored record (key = id, value =
-    tweet JSON with ``sentiment`` as a string).
+    ``source`` replaces the landed status files with another status stream. ``topic_location``
+    (``kafka://host:port`` or a folder) holds the input and output topics when buffering, and
+    ``index_location`` (``es://host:port/index``) the index; by default both are kept in the job's
+    folder. ``topic_options`` and ``index_options`` go to the connectors. An external index keeps the
+    delivery of a tweet that was sent last. Returns every scored record (key = id, value = tweet
+    JSON with ``sentiment`` as a string).
     """
     w = _work(spark, "live-job", work_dir)
     lex = lexicon or lexicon_from_tables(spark, root)
@@ -490,15 +497,15 @@ def live_sentiment_job(
     terms = read_table(spark, root, "track_terms")
     writers = {}
     topics = topic_location or f"{w}/topics"
-    out_topic = open_topic(spark, topics, "tweets-scored") if buffering else None
     if buffering:
-        in_topic = open_topic(spark, topics, "tweets-in")
         writers[f"{w}/checkpoint-publish"] = statuses.writeStream.foreachBatch(
-            lambda b, i: in_topic.publish(_in_order(_encoded_originals(b, terms)), write_id=i))
-        consumed = in_topic.stream(max_files_per_trigger).selectExpr("key", "value", "timestamp _at")
+            lambda b, i: TP.publish(_in_order(_encoded_originals(b, terms)), topics, "tweets-in", i, topic_options))
+        consumed = TP.stream_topic(spark, topics, "tweets-in", max_files_per_trigger, topic_options)
+        consumed = consumed.selectExpr("key", "value", "timestamp _at")
     else:
         consumed = statuses
-    stream_index = _live_index(spark, w) if index else None
+    if index_location and not index_location.startswith(ELASTICSEARCH):
+        raise ValueError(f"an external index is given as {ELASTICSEARCH}host:port/index, not {index_location}")
     if archive:
         Fs(spark, f"{w}/archive").mkdirs()
 
@@ -507,18 +514,21 @@ def live_sentiment_job(
             batch = _encoded_originals(batch, terms).selectExpr("key", "value", "received_at _at")
         batch = batch.persist()
         try:
-            if stream_index is not None:
-                docs = document_ids(batch).filter(F.col("id").isNotNull()).withColumn("_t", F.from_json("value", TWEET))
-                docs = docs.select("id", F.col("value").alias("doc"), "_at", *(f"_t.{c}" for c, _ in TIE_BREAKS))
-                stream_index.write_batch(docs, batch_id)
+            if index:
+                docs = document_ids(batch).filter(F.col("id").isNotNull())
+                docs = docs.select("id", F.col("value").alias("doc"), "_at", F.from_json("value", TWEET).alias("_t"))
+                if index_location:
+                    EsIndex(spark, index_location, index_options).upsert(docs.select("_t.*", "_at"), ["_at", *TIE_BREAKS])
+                else:
+                    docs.write.mode("overwrite").parquet(f"{w}/index/batch={batch_id}")
             if archive:
                 values = batch.filter(F.col("value").isNotNull())
                 ARC.write_archive_batch(values, f"{w}/archive", f"batch={batch_id}", line_col="value")
             scored = RC.scored_records(S.score_tweets(RC.decode_records(batch, "value", on_malformed="drop"), lex, mode))
             scored.write.mode("overwrite").parquet(f"{w}/out/batch={batch_id}")
             written = spark.read.parquet(f"{w}/out/batch={batch_id}")
-            if out_topic is not None:
-                out_topic.publish(written, write_id=batch_id)
+            if buffering:
+                TP.publish(written, topics, "tweets-scored", batch_id, topic_options)
             if print_records:
                 _print_records(written)
         finally:
@@ -544,12 +554,17 @@ def live_sinks(spark: SparkSession, root: str, work_dir: str | None = None, lexi
     w = _work(spark, "live-sinks", work_dir)
     lex = lexicon or lexicon_from_tables(spark, root, name="checked_lexicon")
     live_sentiment_job(spark, root, buffering=True, index=True, archive=True, lexicon=lex, work_dir=w, **options)
-    topics = options.get("topic_location") or f"{w}/topics"
+    topics, topic_options = options.get("topic_location") or f"{w}/topics", options.get("topic_options")
+    if options.get("index_location"):
+        docs = EsIndex(spark, options["index_location"], options.get("index_options")).read()
+        docs = RC.encode_records(docs)
+    else:
+        docs = _live_index(spark, w).toDF("key", "value")
     sinks = {
-        "input_topic": open_topic(spark, topics, "tweets-in").read().select("key", "value"),
-        "archive": ARC.read_archive_dir(spark, f"{w}/archive").selectExpr("cast(null as string) key", "line value"),
-        "index": _live_index(spark, w).read().selectExpr("id key", "doc value"),
-        "output_topic": open_topic(spark, topics, "tweets-scored").read().select("key", "value"),
+        "input_topic": TP.read_topic(spark, topics, "tweets-in", topic_options),
+        "archive": ARC.read_archive_dir(spark, f"{w}/archive", ARC.END).selectExpr("cast(null as string) key", "line value"),
+        "index": docs,
+        "output_topic": TP.read_topic(spark, topics, "tweets-scored", topic_options),
     }
     held = [rows.select(F.lit(sink).alias("sink"), "key", "value") for sink, rows in sinks.items()]
     return held[0].unionByName(held[1]).unionByName(held[2]).unionByName(held[3])
@@ -564,7 +579,7 @@ def live_archive_report(spark: SparkSession, root: str, mode: str = "join", work
     w = _work(spark, "live-report", work_dir)
     lex = lexicon or lexicon_from_tables(spark, root, name="checked_lexicon")
     live_sentiment_job(spark, root, archive=True, lexicon=lex, work_dir=w, **options)
-    return RP.sentiment_report(ARC.archive_tweets_from_dirs(spark, f"{w}/archive", "drop"), lex, mode)
+    return RP.sentiment_report(ARC.archive_tweets_from_dirs(spark, f"{w}/archive", "drop", ARC.END), lex, mode)
 
 
 def stream_hourly_sentiment(
@@ -573,6 +588,7 @@ def stream_hourly_sentiment(
     work_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     source: DataFrame | None = None,
+    lexicon: Lexicon | None = None,
 ) -> DataFrame:
     """Tweets, sentiment and passion per hour of arrival over the live feed, in lookup mode.
 
@@ -580,14 +596,9 @@ def stream_hourly_sentiment(
     state has one row an hour, so no watermark is needed to bound it.
     """
     w = _work(spark, "stream-hourly", work_dir)
-    lex = lexicon_from_tables(spark, root, name="checked_lexicon")
+    lex = lexicon or lexicon_from_tables(spark, root, name="checked_lexicon")
     tweets = IN.status_ingest(status_stream(spark, root, max_files_per_trigger, source), keep=["received_at"])
-    hours = A.hourly_sentiment(S.with_emotion(tweets, lex)).drop("sentiment_score")
-    totals = [("tweets", "bigint"), ("sentiment", "bigint"), ("passion", "bigint")]
-    table = KeyedChangelog(spark, f"{w}/hours", "hour", totals, [("_batch", "bigint")], key_type="timestamp")
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
-
-    run_available(hours.writeStream.outputMode("update").foreachBatch(record), f"{w}/checkpoint")
-    return table.read().selectExpr("*", "sentiment / tweets sentiment_score", "passion / tweets passion_score")
+    hours = A.emotion_totals_of_texts(tweets.withColumn("hour", A.hour_of("received_at")), lex, ["hour"])
+    run_available(hours.writeStream.outputMode("update").foreachBatch(batch_dir_writer(f"{w}/hours")), f"{w}/checkpoint")
+    last = _newest(spark, f"{w}/hours", "hour timestamp, tweets bigint, sentiment bigint, passion bigint", "hour", ["batch"])
+    return last.selectExpr("*", "sentiment / tweets sentiment_score", "passion / tweets passion_score")

@@ -1,4 +1,4 @@
-"""Approximate aggregates against exact answers, the versioned index and the file topic."""
+"""Approximate aggregates against exact answers, the versioned index and topics in folders."""
 
 import bisect
 from collections import defaultdict
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodflow.plans import jobs
 from moodflow.sources.index import IndexStore, index_query_scan
-from moodflow.sources.topic import FileTopic
+from moodflow.sources.topic import publish, read_topic, stream_topic
 from tests import fixtures as fx
 from tests.conftest import data_dir
 
@@ -60,51 +60,34 @@ def test_index_upsert_is_idempotent(spark, scratch):
     assert index_query_scan(store.read(), "").count() == 2
 
 
-def test_file_topic_keys_and_offsets(spark, scratch):
-    topic = FileTopic(spark, f"{scratch}/t", "t", partitions=4)
-    recs = spark.createDataFrame([(str(i % 5), f"v{i}") for i in range(50)] + [(None, "nokey")], "key string, value string")
-    topic.publish(recs)
-    topic.publish(recs)
-    back = topic.read().collect()
-    assert len(back) == 102
-    parts = defaultdict(set)
-    for r in back:
-        if r.key is not None:
-            parts[r.key].add(r.partition)
-    assert all(len(p) == 1 for p in parts.values())
-    offsets = defaultdict(list)
-    for r in back:
-        offsets[r.partition].append(r.offset)
-    assert all(len(o) == len(set(o)) for o in offsets.values())
-
-
-def test_changelog_compaction_keeps_reads_equal(spark, scratch):
-    from moodflow.sources.changelog import KeyedChangelog
-
-    table = KeyedChangelog(spark, f"{scratch}/c", "k", [("v", "bigint")], [("_b", "bigint")], compact_every=2)
-    expected = {}
-    for b in range(5):
-        rows = [(f"k{i}", b * 10 + i, b) for i in range(b, b + 3)]
-        for k, v, _ in rows:
-            expected[k] = v
-        table.write_batch(spark.createDataFrame(rows, "k string, v bigint, _b bigint"), b)
-    assert {r.k: r.v for r in table.read().collect()} == expected
-    assert table.compact() == 4
-    assert {r.k: r.v for r in table.read().collect()} == expected
-
-
-def test_file_topic_writes_gzip(spark, scratch):
+def test_first_upsert_merges_and_writes_once(spark, scratch):
+    old = fx.tweets(spark, [fx.tweet("1", "old"), fx.tweet("2", "kept")])
+    store = IndexStore(spark, scratch)
+    for _ in range(2):
+        store.upsert(fx.tweets(spark, [fx.tweet("1", "new")]), first=old)
+        assert sorted((r.id, r.text) for r in store.read().collect()) == [("1", "new"), ("2", "kept")]
+    assert store.versions() == [1, 2]
+    index = f"{scratch}/jobs"
+    jobs.index_upsert(spark, data_dir("sf0.001"), index_location=index)
+    assert IndexStore(spark, index).versions() == [1]
+
+
+def test_topic_in_a_folder_keeps_equal_keys_together(spark, scratch):
     import glob
 
-    topic = FileTopic(spark, f"{scratch}/g", "g")
-    topic.publish(spark.createDataFrame([("1", "a")], "key string, value string"))
-    files = glob.glob(f"{scratch}/g/write=0/*.parquet")
-    assert files and all(".gz." in f for f in files)
+    records = spark.createDataFrame([(str(i % 5), f"v{i}") for i in range(50)] + [(None, "nokey")], "key string, value string")
+    publish(records, scratch, "t")
+    files = read_topic(spark, scratch, "t").select("key", F.col("_metadata.file_path").alias("file"))
+    assert files.where("key is not null").distinct().count() == 5
+    publish(records, scratch, "t")
+    assert read_topic(spark, scratch, "t").count() == 102
+    written = glob.glob(f"{scratch}/t/*.parquet")
+    assert written and all(".gz." in f for f in written)
 
 
-def test_consuming_an_empty_file_topic(spark, scratch):
-    topic = FileTopic(spark, f"{scratch}/empty", "empty")
-    q = topic.stream().writeStream.format("memory").queryName("empty_topic").trigger(availableNow=True).start()
+def test_consuming_an_empty_topic(spark, scratch):
+    assert read_topic(spark, scratch, "t").count() == 0
+    q = stream_topic(spark, scratch, "t").writeStream.format("memory").queryName("empty_topic").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("empty_topic").count() == 0
-    assert topic.read().count() == 0
+    assert read_topic(spark, scratch, "t").count() == 0

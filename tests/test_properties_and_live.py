@@ -8,14 +8,15 @@ import threading
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from moodflow.operators import aggregates as A
 from moodflow.operators import scoring as S
-from moodflow.schemas import LEXICON, STATUS, TRACK_TERMS
-from moodflow.sources.archive import archive_tweets_from_dirs
-from moodflow.sources.index import EsIndex
-from moodflow.sources.topic import FileTopic, KafkaTopic, open_topic
+from moodflow.schemas import LEXICON, STATUS, TOPIC_RECORD, TRACK_TERMS, TWEET
+from moodflow.plans import jobs
+from moodflow.sources.archive import END, archive_tweets_from_dirs
+from moodflow.sources.topic import read_topic
 from moodflow.streaming import jobs as streams
 from tests import fixtures as fx
 
@@ -70,8 +71,8 @@ def test_tracked_statuses_become_scored_records(spark, scratch):
     out = streams.live_sentiment_job(spark, root, buffering=True, index=True, archive=True, print_records=False,
                                      work_dir=work, max_files_per_trigger=1)
     assert _scores(out) == [("71", "2", "WA"), ("72", "6", "ME")]  # 5 - 3 and 3 + 3
-    assert FileTopic(spark, f"{work}/topics/tweets-scored", "tweets-scored").read().count() == 2
-    assert archive_tweets_from_dirs(spark, f"{work}/archive").count() == 2
+    assert read_topic(spark, f"{work}/topics", "tweets-scored").count() == 2
+    assert archive_tweets_from_dirs(spark, f"{work}/archive", line_sep=END).count() == 2
 
 
 def test_live_job_takes_what_arrives_while_it_runs(spark, scratch):
@@ -95,17 +96,68 @@ def test_index_keeps_the_later_delivery_of_a_batch(spark, scratch, buffering):
     _land(spark, root, [])
     spark.createDataFrame([late, early], STATUS).coalesce(1).write.parquet(f"{root}/status_feed.parquet")
     streams.live_sentiment_job(spark, root, buffering=buffering, index=True, print_records=False, work_dir=work)
-    docs = streams._live_index(spark, work).read().collect()
+    docs = streams._live_index(spark, work).collect()
     assert [json.loads(d.doc)["text"] for d in docs] == ["Ferry cancelled"]
 
 
-def test_connector_options(spark):
-    k = open_topic(spark, "kafka://broker-1:9092,broker-2:9092", "tweets-in")
-    assert isinstance(k, KafkaTopic) and k.servers == "broker-1:9092,broker-2:9092"
-    assert k.options["kafka.compression.type"] == "gzip" and k.options["kafka.acks"] == "all"
-    assert isinstance(open_topic(spark, "/tmp/topics", "t"), FileTopic)
-    es = EsIndex(spark, "tweets/tweet")
-    assert es.options["es.mapping.id"] == "id"
+@pytest.fixture()
+def connectors(spark, monkeypatch):
+    """Connectors that aren't there: what they are asked for, as (action, format, options, path); reads find nothing."""
+    calls, empty = [], {"kafka": spark.createDataFrame([], TOPIC_RECORD), "es": spark.createDataFrame([], TWEET)}
+
+    class Stand:
+        def __init__(self, action, kind):
+            self.call = [action, kind, {}, None]
+
+        def options(self, **settings):
+            self.call[2] |= settings
+            return self
+
+        def mode(self, _):
+            return self
+
+        def finish(self, path=None):
+            calls.append(tuple(self.call[:3]) + (path,))
+            return empty[self.call[1]]
+
+        save = load = finish
+
+    for cls, action in ((DataFrameWriter, "write"), (DataFrameReader, "read")):
+        real = cls.format
+        monkeypatch.setattr(cls, "format", lambda self, kind, real=real, action=action: (
+            Stand(action, kind) if kind in empty else real(self, kind)))
+    return calls
+
+
+def test_jobs_pass_locations_and_options_to_the_connectors(spark, scratch, connectors):
+    root = os.path.join(scratch, "tables")
+    _land(spark, root, [])
+    spark.createDataFrame(_ferry_statuses(), STATUS).coalesce(1).write.parquet(f"{root}/status_feed.parquet")
+    brokers, login = "kafka://broker-1:9092,broker-2:9092", {"kafka.security.protocol": "SSL"}
+
+    jobs.topic_keyed_sink(spark, root, topic="posts", topic_location=brokers, topic_options=login)
+    (_, kind, sent, _), (_, _, asked, _) = connectors
+    assert kind == "kafka" and sent == {"kafka.bootstrap.servers": "broker-1:9092,broker-2:9092", "topic": "posts",
+                                        "kafka.compression.type": "gzip", "kafka.acks": "all", **login}
+    assert asked["subscribe"] == "posts" and asked["startingOffsets"] == "earliest" and login.items() <= asked.items()
+
+    connectors.clear()
+    index = {"index_location": "es://search-1:9200,search-2:9200/tweets", "index_options": {"es.net.ssl": "true"}}
+    streams.live_sentiment_job(spark, root, index=True, print_records=False, work_dir=os.path.join(scratch, "work"), **index)
+    jobs.sentiment_report(spark, "", archive=os.path.join(scratch, "work", "out"), lexicon_file=_word_list(scratch), indexing=True, **index)
+    assert len(connectors) == 2
+    for act, kind, settings, resource in connectors:
+        assert (act, kind, resource) == ("write", "es", "tweets")
+        assert settings["es.nodes"] == "search-1:9200,search-2:9200" and settings["es.mapping.id"] == "id" and settings["es.net.ssl"] == "true"
+    with pytest.raises(ValueError, match="es://"):
+        streams.live_sentiment_job(spark, root, index=True, index_location="/folder")
+
+
+def _word_list(folder):
+    path = os.path.join(folder, "words.tsv")
+    with open(path, "w") as file:
+        file.write("good\t3\n")
+    return path
 
 
 def test_command_line_lists_every_registered_job():

@@ -4,7 +4,7 @@ import json
 import os
 
 from moodflow.plans import jobs
-from moodflow.sources.archive import archive_tweets_from_dirs
+from moodflow.sources.archive import END, archive_tweets_from_dirs
 from moodflow.streaming import jobs as streams
 from tests.conftest import data_dir
 
@@ -47,5 +47,5 @@ def test_archive_directories_read_back(spark, scratch):
     root = data_dir("sf0.01")
     w = os.path.join(scratch, "w")
     streams.stream_archive(spark, root, work_dir=w)
-    from_dirs = archive_tweets_from_dirs(spark, os.path.join(w, "archive"), on_malformed="drop")
+    from_dirs = archive_tweets_from_dirs(spark, os.path.join(w, "archive"), on_malformed="drop", line_sep=END)
     assert from_dirs.count() == jobs.decode_records(spark, root).count()

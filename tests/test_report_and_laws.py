@@ -35,7 +35,7 @@ def test_report_sections_equal_the_rankings(spark, scratch):
         (r.position, r.id, float(r.sentiment)) for r in jobs.most_positive_lookup(spark, root).collect()
     ]
     index_root = os.path.join(scratch, "index")
-    indexed = jobs.sentiment_report(spark, root, indexing=True, index_root=index_root)
+    indexed = jobs.sentiment_report(spark, root, indexing=True, index_location=index_root)
     assert Counter(map(tuple, indexed.collect())) == Counter(map(tuple, report.collect()))
     docs = IndexStore(spark, index_root).read()
     assert docs.count() == jobs.archive_tweets(spark, root).select("id").distinct().count()
@@ -54,7 +54,7 @@ def test_backfilled_lines_decode_to_the_kept_rows(spark, scratch):
 
 def test_rescore_publishes_the_scored_records(spark, scratch):
     root = data_dir("sf0.01")
-    published = jobs.topic_rescore(spark, root, topic_root=os.path.join(scratch, "topics"))
+    published = jobs.topic_rescore(spark, root, topic_location=os.path.join(scratch, "topics"))
     assert Counter(map(tuple, published.collect())) == Counter(map(tuple, jobs.scored_records(spark, root).collect()))
 
 
@@ -73,8 +73,8 @@ def test_archive_written_by_the_stream_decodes_like_the_topic(spark, scratch):
 def test_keyed_and_value_sinks(spark, scratch):
     root = data_dir("sf0.01")
     encoded = Counter(map(tuple, jobs.encode_records(spark, root).collect()))
-    keyed = jobs.topic_keyed_sink(spark, root, topic_root=os.path.join(scratch, "k"))
+    keyed = jobs.topic_keyed_sink(spark, root, topic_location=os.path.join(scratch, "k"))
     assert Counter(map(tuple, keyed.collect())) == encoded
-    values = jobs.topic_value_sink(spark, root, topic_root=os.path.join(scratch, "v"))
+    values = jobs.topic_value_sink(spark, root, topic_location=os.path.join(scratch, "v"))
     assert values.filter("key IS NOT NULL").count() == 0
     assert Counter(r.value for r in values.collect()) == Counter(v for _, v in encoded.elements())
