@@ -2,9 +2,10 @@
 
 The hash of every pair of neighbouring words is joined to the places that it has in the templates. A
 match at word p of a text and place q of a template votes for the diagonal p - q, where the template
-would begin. Votes on neighbouring diagonals are added up, which allows for words put in or left
-out, and a span counts if enough of its template voted for it. Phrases count only where all their
-words stand in a row.
+would begin. Votes on neighbouring diagonals are put together, which allows for words put in or left
+out, and a span counts if they cover enough of the template's places. Licenses of one family share
+most of their wording, so the words that tell them apart are then looked up in the span's text.
+Phrases count only where all their words stand in a row.
 """
 
 from __future__ import annotations
@@ -20,18 +21,26 @@ PHRASES = {
     "general public license": "gpl",
     "all rights reserved": "reserved",
 }
-#: Wording of license notices, to be found also where it was changed a little.
+#: Wording of license notices, of 63 words at most, to be found also where it was changed a little.
 NOTICES = {
-    "licensed under cc by nc": "cc-by-nc",
-    "licensed under cc by nd": "cc-by-nd",
-    "licensed under cc by sa": "cc-by-sa",
-    "this work is licensed under a creative commons attribution license": "cc-by",
+    "licensed under cc by": "cc-by",
+    "licensed under a creative commons attribution license": "cc-by",
+    "creative commons attribution 4 0 international license": "cc-by",
     "licensed under the apache license version 2 0": "apache-2.0",
     "released under the mit license": "mit",
+    "licensed under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this work is licensed under the gnu general public license": "gpl",
+    "under the terms of the gnu general public license": "gpl",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+}
+#: Words in a notice of a family, and what they make of its label.
+VARIANTS = {
+    "cc-by": {"-nc": ("nc", "noncommercial", "commercial"), "-sa": ("sa", "sharealike", "alike"),
+              "-nd": ("nd", "noderivatives", "noderivs", "derivatives", "derivs")},
+    "gpl": {"lgpl": ("lesser",), "agpl": ("affero",)},
 }
 #: Diagonals apart that still belong to one span.
 REACH = 2
@@ -48,6 +57,26 @@ def _pairs(words: str) -> Column:
         F.array(F.lit(0).cast("long")))
 
 
+def _telling(words: str) -> Column:
+    """The places of the words that tell licenses of a family apart: (at, word)."""
+    telling = F.array(*(F.lit(w) for family in VARIANTS.values() for forms in family.values() for w in forms))
+    placed = F.filter(F.transform(words, lambda w, k: F.struct(k.alias("at"), w.alias("word"))),
+                      lambda p: F.array_contains(telling, p["word"]))
+    return F.when(F.arrays_overlap(words, telling), placed).otherwise(F.expr("cast(array() as array<struct<at:int,word:string>>)"))
+
+
+def _variant() -> Column:
+    """The label of a span, by the words in it."""
+    def named(forms: tuple[str, ...]) -> Column:
+        inside = lambda p: p["at"].between(F.col("start"), F.col("start") + F.col("votes") + REACH) & p["word"].isin(*forms)
+        return F.exists("telling", inside)
+
+    license = F.concat(F.lit("cc-by"), *(F.when(named(forms), F.lit(part)).otherwise("") for part, forms in VARIANTS["cc-by"].items()))
+    gnu = F.coalesce(*(F.when(named(forms), F.lit(label)) for label, forms in VARIANTS["gpl"].items()), F.lit("gpl"))
+    return F.when(F.col("exact"), F.col("label")).when(F.col("label") == "cc-by", license).when(
+        F.col("label") == "gpl", gnu).otherwise(F.col("label"))
+
+
 def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
     """(hash, place, template, label, votes, exact): a row for each word pair of each template."""
     rows = [(text, label, exact) for exact, texts in ((True, phrases), (False, notices)) for text, label in texts.items()]
@@ -67,23 +96,23 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     (the first and last word at which one starts, counted from 0, else null), base_labels and labels
     (distinct labels of phrases, and of phrases and notices, sorted, comma-joined), score (the largest
     share of a template found, else 0) and spans (start and template of each statement). A notice
-    counts if ``share`` of its word pairs are found. Words are runs of ASCII letters, digits and
+    counts if ``share`` of its different word pairs are found; a pair that a text repeats counts once. Words are runs of ASCII letters, digits and
     other than ASCII characters. Null texts are empty; rows that repeat a doc_id stay apart.
     """
     templates = F.broadcast(_templates(docs.sparkSession, phrases, notices))  # as many rows as the templates have words
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                         _words(F.col("text").cast("string")).alias("words"))
-    pairs = texts.select("row", "doc_id", F.size("words").alias("n_words"), F.posexplode_outer(_pairs("words")).alias("at", "hash"))
-    key = ["row", "doc_id", "n_words"]
+    pairs = texts.select("row", "doc_id", F.size("words").alias("n_words"), _telling("words").alias("telling"),
+                         F.posexplode_outer(_pairs("words")).alias("at", "hash"))
+    key = ["row", "doc_id", "n_words", "telling"]
     template = ["template", "label", "votes", "exact"]
     ballots = pairs.join(templates, "hash").groupBy(*key, *template, (F.col("at") - F.col("place")).alias("start"))
-    lines = ballots.agg(F.count("*").alias("found"))
+    lines = ballots.agg(F.count("*").alias("found"), F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"))
 
     near = Window.partitionBy("row", "template").orderBy("start").rangeBetween(-REACH, REACH)
-    lines = lines.withColumn("near", F.when(F.col("exact"), F.col("found")).otherwise(
-        F.least(F.sum("found").over(near), F.col("votes"))))
-    lines = lines.withColumn("best", F.col("exact") | (F.struct("found", -F.col("start")) == F.max(
-        F.struct("found", -F.col("start"))).over(near)))
+    lines = lines.withColumn("near", F.when(F.col("exact"), F.col("found")).otherwise(F.bit_count(F.bit_or("places").over(near))))
+    rank = F.struct("near", "found", -F.col("start"))
+    lines = lines.withColumn("best", F.col("exact") | (rank == F.max(rank).over(near))).withColumn("label", _variant())
     sure = (F.col("votes") > 0) & F.when(F.col("exact"), F.col("near") == F.col("votes")).otherwise(
         F.col("best") & (F.col("near") >= share * F.col("votes")))
     base = sure & F.col("exact")
@@ -96,4 +125,4 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
         joined(sure).alias("labels"),
         F.coalesce(F.max(F.when(sure, F.col("near") / F.col("votes"))), F.lit(0.0)).alias("score"),
         F.sort_array(F.collect_list(F.when(sure, F.struct("start", "template")))).alias("spans"),
-    ).withColumn("n_words", F.col("n_words").cast("long")).drop("row")
+    ).withColumn("n_words", F.col("n_words").cast("long")).drop("row", "telling")

@@ -8,6 +8,7 @@ Where no document may be repeated, rates between 0 and 1 hold single domains bel
 
 from __future__ import annotations
 
+import warnings
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -111,7 +112,7 @@ def fit_rates(shares: DataFrame, targets: dict[str, float], domains: list[str],
 
     Each pass sums the domains' expected tokens at the current rates and moves the corrections by how
     far they are off, in parts of what the domain has at rate 1. It stops when all are within
-    ``close`` of the corpus's tokens, or after ``passes``. Documents of equal shares are summed
+    ``close`` of the corpus's tokens, or after ``passes`` with a warning. Documents of equal shares are summed
     beforehand. ``targets`` are weights of the corpus's present number of tokens.
     """
     groups = materialize(shares.groupBy("shares").agg(F.sum("n_tokens").alias("n")), "domain-tokens")
@@ -125,6 +126,8 @@ def fit_rates(shares: DataFrame, targets: dict[str, float], domains: list[str],
         if max(map(abs, off), default=0.0) <= close * sum(have):
             break
         fixes = [f + x / h if h else f for f, x, h in zip(fixes, off, have)]
+    else:
+        warnings.warn(f"after {passes} passes, domains are still off their targets by up to {max(map(abs, off)):.0f} tokens")
     return fixes
 
 
@@ -135,7 +138,7 @@ def fit_limits(shares: DataFrame, limits: dict[str, float], domains: list[str],
     A document's rate is 1 less corrections of those of its shares that are above their domains'
     limits, so that documents within the limits have rate 1. The corrections are fitted until each
     domain has at most its part of the tokens that remain, and no less if it was thinned out, to
-    within ``close`` of them, or for ``passes``. A domain that isn't in ``limits`` has none. If all
+    within ``close`` of them, or for ``passes`` and then with a warning. A domain that isn't in ``limits`` has none. If all
     have limits that sum to less than 1, these are scaled up to 1.
     """
     groups = materialize(shares.groupBy("shares").agg(F.sum("n_tokens").alias("n")), "domain-tokens")
@@ -150,6 +153,8 @@ def fit_limits(shares: DataFrame, limits: dict[str, float], domains: list[str],
         if all(x <= close * sum(now) and (f == 0 or -x <= close * sum(now)) for x, f in zip(off, fixes)):
             break
         fixes = [max(0.0, f + x / h) if h else f for f, x, h in zip(fixes, off, have)]
+    else:
+        warnings.warn(f"after {passes} passes, domains are still off their limits by up to {max(map(abs, off)):.0f} tokens")
     return _rate(fixes, parts)
 
 

@@ -140,11 +140,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-4) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns, one for each doc_id."""
-    kept = near_duplicates(docs, percent).where("kept").groupBy("doc_id").agg(F.count("*").alias("_rows"))
-    docs_kept = docs.join(materialize(kept, "kept"), "doc_id")
-    repeated = docs_kept.where("_rows > 1").dropDuplicates(["doc_id"])
-    return docs_kept.where("_rows = 1").union(repeated).select(docs.columns)
+    """The rows of ``docs`` without near duplicates: the first row of each group, with all its columns.
+
+    Rows are told apart by their place in the table, so their doc_ids may be null or repeated.
+    """
+    # stored, so that every use sees the same numbers
+    rows = materialize(docs.select(F.struct("*").alias("row"), "text", F.monotonically_increasing_id().alias("doc_id")), "rows")
+    kept = materialize(near_duplicates(rows, percent).where("kept").select("doc_id"), "kept")
+    return rows.join(kept, "doc_id", "left_semi").select("row.*")
 
 
 def _links(texts: DataFrame, docs: DataFrame, percent: int, miss: float) -> DataFrame:

@@ -60,7 +60,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     Both tables have vec_id and embedding; a query is not its own neighbour. ``score`` is the exact
     Euclidean distance; ties go to the smaller vec_id. Every vector is indexed. One that is null,
     zero, or holds a null or a number that is not finite takes no part; nor does one without a vec_id
-    or of another size than most. With fewer than ``k`` others, all are returned.
+    or of another size than most. With fewer than ``k`` others, all are returned. Queries that repeat a
+    vec_id are searched for once, by the smallest vector.
     """
     usable = ("vec_id is not null and exists(embedding, x -> x <> 0) and "
               "forall(embedding, x -> x is not null and abs(x) < double('infinity') and not isnan(x))")
@@ -68,6 +69,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     found = vectors.agg(F.mode(F.size("embedding")).alias("size"), F.count("*").alias("n")).first()
     size = found["size"] or 1
     vectors, queries = (t.where(F.size("embedding") == size) for t in (vectors, queries))
+    queries = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     means = vectors.agg(*(F.avg(F.get("embedding", F.lit(i))) for i in range(size))).first()
     centre = np.array([m or 0.0 for m in means])
 

@@ -18,11 +18,11 @@ _LOCAL = "A-Za-z0-9._%+-"
 #: (kind, strict, pattern). A match can only begin where a run of its characters does or where the
 #: last match ended, which finds the same spans as trying every place, in linear time.
 GENERATORS = (
-    ("email", True, rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){{1,1000}}"),
+    ("email", True, rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     ("ip", True, r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
     ("card", True, r"[0-9][0-9 -]*[0-9]"),
     ("phone", True, r"\+[0-9][ ().0-9-]+[0-9]"),
-    ("email", False, rf"(?<![{_LOCAL}])[{_LOCAL}]++ ?[(\[]at[)\]] ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]++){{1,5}}"),
+    ("email", False, rf"(?<![{_LOCAL}])[{_LOCAL}]++ ?[(\[]at[)\]] ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]++)++"),
     ("phone", False, r"(?<![0-9+.-])(?:\([0-9]{2,5}\) ?|0[0-9]{1,4}[ /-]|[0-9]{3}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,5}(?![0-9.-])"),
 )
 #: Spaces and dashes that do not join two digits: they end a card number.
