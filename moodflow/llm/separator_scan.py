@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodflow.llm.token_files import new_file, open_file
 from moodflow.llm.tokens import encoder
+from moodflow.sources.storage import materialize
 
 #: Token ids in a block, the unit of work of a scan.
 BLOCK = 1 << 20
@@ -20,7 +21,10 @@ def write_flat_files(docs: DataFrame, folder: str, tokenizer: str, separator: in
     Each task writes one file in the order of its rows. Returns (file, position, doc_id), which has
     to be stored before it is used more than once, as each evaluation writes new files. A null text
     is empty. The strings of special tokens are ordinary text, so that no text holds the separator.
+    A vocabulary with ids that need more than ``width`` bytes is refused.
     """
+    if encoder(tokenizer, special_as_text=True).tokenizer.get_vocab_size() > 1 << 8 * width:
+        raise ValueError(f"the ids of {tokenizer} don't fit into {width} bytes")
     kind = f"<u{width}"
 
     def write(batches):
@@ -77,16 +81,16 @@ def count_tokens(files: DataFrame, folder: str, separator: int, width: int = 2,
                 yield pa.record_batch({"file": [row["file"]], "size": [row["size"]], "first": [row["first"]],
                                        "ends": pa.array([ends], pa.list_(pa.int64()))})
 
-    blocks = files.select("file").distinct().mapInArrow(deal, "file string, size long, first long")
-    blocks = blocks.repartition("file", "first").mapInArrow(
-        search, "file string, size long, first long, ends array<long>")
+    # with a given number, adaptive execution leaves these few rows apart: each is a whole block to search
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = files.select("file").distinct().repartition(tasks).mapInArrow(deal, "file string, size long, first long")
+    blocks = materialize(blocks.repartition(tasks).mapInArrow(
+        search, "file string, size long, first long, ends array<long>"), "separators")
     before = Window.partitionBy("file").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        "file", "size", "ends",
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("positions"),
-        F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(-1)).alias("last_end"),
-    )
-    found = blocks.select("*", F.posexplode("ends").alias("k", "end"))
+    stitches = blocks.select("file", "first", F.size("ends").alias("n"), F.array_max("ends").alias("last")).select(
+        "file", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("positions"),
+        F.coalesce(F.max("last").over(before), F.lit(-1)).alias("last_end"))
+    found = blocks.join(stitches, ["file", "first"]).select("*", F.posexplode("ends").alias("k", "end"))
     start = F.when(F.col("k") == 0, F.col("last_end")).otherwise(F.get("ends", F.col("k") - 1)) + 1
     return found.select(
         "file", (F.col("positions") + F.col("k")).alias("position"), start.alias("start"),

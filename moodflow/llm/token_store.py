@@ -120,7 +120,9 @@ def read_tokens(files: DataFrame, folder: str) -> DataFrame:
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
     files = files.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
-    return files.repartition("file").mapInArrow(
+    # with a given number, adaptive execution leaves these few rows apart: each is a whole file to read
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks).mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long, file string")
 
 

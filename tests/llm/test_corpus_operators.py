@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from moodflow.llm import packing, simple8b
 from moodflow.llm.components import connected_components
 from moodflow.llm.language import fit_languages, keep_known_languages, predict_language
-from moodflow.llm.license_scan import scan_licenses
+from moodflow.llm.license_scan import NOTICES, VARIANTS, scan_licenses
 from moodflow.llm.mixing import mix, thin_out
 from moodflow.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from moodflow.llm.nearest import nearest_neighbours
@@ -70,6 +71,8 @@ def test_every_operator_takes_odd_and_empty_tables(spark, odd, labels):
         assert pack(docs, TOKENIZER, 2).where("start = 0").count() == n
         folder = new_work_dir(spark, "test-tokens")
         assert read_tokens(materialize(write_tokens(docs, folder, TOKENIZER, 1), "files"), folder).count() == n
+        flat = materialize(write_flat_files(docs, folder, TOKENIZER, 49407), "flat")
+        assert flat.join(count_tokens(flat, folder, 49407), ["file", "position"]).where("complete").count() == n
 
 
 def test_words_encode_as_the_tokenizer_does():
@@ -111,6 +114,21 @@ def test_separators_are_found_across_blocks(spark):
         assert found.where("not complete").count() == 0
 
 
+def test_many_small_files_are_read_by_many_tasks(spark):
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(50)], "doc_id long, text string").repartition(50)
+    folder = new_work_dir(spark, "test-many")
+    flat = materialize(write_flat_files(docs, folder, TOKENIZER, 49407), "flat")
+    stored = materialize(write_tokens(docs.repartitionByRange(50, "doc_id"), folder, TOKENIZER, 1), "files")
+    stored = stored.unionByName(materialize(write_tokens(docs, folder, TOKENIZER, 1), "files"))
+    for read in (count_tokens(flat, folder, 49407), read_tokens(stored, folder)):
+        assert read.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_ids_that_need_more_bytes_are_refused(spark, odd):
+    with pytest.raises(ValueError, match="don't fit"):
+        write_flat_files(odd, new_work_dir(spark, "test-width"), TOKENIZER, 255, width=1)
+
+
 @pytest.mark.parametrize("broadcast_rows", [packing.BROADCAST_ROWS, 0])
 def test_packing_places_every_token_once(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(packing, "BROADCAST_ROWS", broadcast_rows)
@@ -146,6 +164,13 @@ def test_near_duplicates_against_all_pairs(spark):
     assert [found[k].n_shingles for k in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_rows_without_or_with_repeated_ids_are_kept_by_their_texts(spark):
+    other = " ".join(RNG.choice(WORDS, 200))
+    docs = spark.createDataFrame([(None, PROSE), (1, other), (1, PROSE), (1, "short text"), (None, "short  text")], "doc_id long, text string")
+    kept = drop_near_duplicates(docs.coalesce(1)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, PROSE), (1, other), (1, "short text")])
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 200).selectExpr("id a", "id - 1 b").union(spark.sql("select 500L a, 501L b"))
     found = {r.node: r.component for r in connected_components(edges).collect()}
@@ -168,13 +193,88 @@ def test_personal_data_places(spark):
     assert redact(docs, []).first().text == "é😀 [EMAIL][EMAIL] [IP].5 300.1.1.1; [CARD], 4111 1111 1111 1112 [PHONE] +12"
 
 
+def test_loose_personal_data_is_learned_from_the_corpus(spark):
+    # made-up contacts and order numbers; the corpus teaches that numbers in plain text are rarely cards or addresses
+    taught = [f"Write to ann{k}@mail{k}.org or call +1 (269) 555-{3000 + k}. Card 4111 1111 1111 1111" for k in range(200)]
+    taught += [f"order 4111 1111 1111 {1000 + k} and item 300.{k}.1.1 of list 999.1.{k}.2" for k in range(200)]
+    redacted = fit_redactor(spark.createDataFrame([(t,) for t in taught], "text string"))
+    texts = {"call (555) 123-4567 now": ["(555) 123-4567"], "mail jane [at] example [dot] com today": ["jane [at] example [dot] com"],
+             "mail jane [at] a [dot] b [dot] c [dot] d [dot] e [dot] f [dot] g.": ["jane [at] a [dot] b [dot] c [dot] d [dot] e [dot] f [dot] g"],
+             "order 12345678 of 2031-05-02, lot 300.1.1.1": [], "a@b" + ".c" * 50_000 + " end": ["a@b" + ".c" * 50_000]}
+    found = find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string"), redacted)
+    assert {r.text: [r.text[s.start:s.end] for s in r.spans] for r in found.collect()} == texts
+
+
+PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+            "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+def _is_personal(kind: str, value: str) -> bool:
+    digits = [int(c) for c in value if c.isdigit()]
+    luhn = sum(d if k % 2 == 0 else 2 * d - 9 * (d > 4) for k, d in enumerate(digits[::-1])) % 10 == 0
+    return {"email": True, "ip": kind != "ip" or all(int(p) < 256 for p in value.split(".")),
+            "card": 12 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15}[kind]
+
+
+def test_personal_data_against_plain_patterns(spark):
+    parts = ["a@b.c", "x.y+z@mail-1.example.org.", "@", ".", "1.2.3.4", "256.1.1.1", "1.2.3.4.5.6.7.8", "4111 1111 1111 1111", "-", " ",
+             "4111-1111-1111-1112", "+1 (269) 555-3296", "+12", "0", "é", "😀", "word", "5500005555555559", "+49 30 1234567", "\n"]
+    texts = ["".join(RNG.choice(parts, 12)) for _ in range(400)] + [r.text for r in _docs(spark).collect()]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), []).collect()
+    for row in found:
+        text = row.text or ""
+        spans = [(m.start(), place, m.end(), kind) for place, (kind, pattern) in enumerate(PATTERNS.items())
+                 for m in re.finditer(pattern, text) if _is_personal(kind, m[0])]
+        assert [tuple(s) for s in row.strict] == sorted(spans), text
+
+
+def _licenses(spark, texts, **options):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r for r in sorted(scan_licenses(docs, **options).collect(), key=lambda r: r.doc_id)]
+
+
 def test_license_statements(spark):
     text = "CC-BY. Cc by all rights reserved; released under the fine MIT license. rights reserved"
-    row = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string"), share=0.5).first()
+    row, = _licenses(spark, [text], share=0.5)
     assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == (15, 3, 0, 4, "cc-by,reserved")
     assert "mit" in row.labels.split(",") and row.score == 1.0
 
 
+def test_licenses_of_a_family_are_told_apart(spark):
+    notice = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {notice.format(part): label for part, label in (
+        ("", "cc-by"), ("-NonCommercial", "cc-by-nc"), ("-ShareAlike", "cc-by-sa"), ("-NonCommercial-ShareAlike", "cc-by-nc-sa"),
+        ("-NonCommercial-NoDerivatives", "cc-by-nc-nd"), ("-NoDerivs", "cc-by-nd"))}
+    texts |= {"Licensed under CC BY. CC BY text": "cc-by", "licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa",
+              "under the terms of the GNU Lesser General Public License": "gpl,lgpl", "Licensed under the Apache License, Version 1.1": "",
+              "under the terms of the GNU General Public License": "gpl", "Released under the BSD license": "",
+              "Licensed under the Apache License, Version 2.0": "apache-2.0", "the work of a commons, licensed by none": ""}
+    assert [r.labels for r in _licenses(spark, texts)] == list(texts.values())
+
+
+def test_changed_notices_against_all_diagonals(spark):
+    words = lambda text: re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+    notices = {n: label for n, label in NOTICES.items() if label not in VARIANTS}
+    texts = []
+    for notice in notices:  # words changed, added, left out and repeated
+        for _ in range(12):
+            text = [*RNG.choice(WORDS, 5), *notice.split(), *RNG.choice(WORDS, 5), *notice.split()[:4]]
+            for _ in range(RNG.integers(5)):
+                k = int(RNG.integers(len(text)))
+                text[k:k + int(RNG.integers(2))] = [str(RNG.choice(WORDS + [text[k - 1]]))] * int(RNG.integers(2))
+            texts.append(" ".join(text))
+    for text, row in zip(texts, _licenses(spark, texts, phrases={"no such phrase": "none"}, notices=notices)):
+        best, labels, have = 0.0, set(), words(text)
+        for notice, label in notices.items():
+            wanted = words(notice)
+            votes = {(at - k, k) for at in range(len(have) - 1) for k in range(len(wanted) - 1) if have[at:at + 2] == wanted[k:k + 2]}
+            for start, _ in votes:
+                share = len({k for other, k in votes if abs(other - start) <= 2}) / (len(wanted) - 1)
+                if share >= 0.8:
+                    best, labels = max(best, share), labels | {label}
+        assert (row.labels, row.score) == (",".join(sorted(labels)), pytest.approx(best)), text
+
+
 def test_quality_measures_and_bound(spark, labels):
     texts = [PROSE, "a b c a b c a b", "x\ny\nx\n\n", "# $ %", "a b a b a"]
     docs = spark.createDataFrame([(k, t, "aa") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
@@ -204,7 +304,8 @@ def test_nearest_against_all_pairs(spark):
     points = np.vstack([RNG.normal(size=(400, 16)), np.ones((30, 16))])  # with a group of equal vectors
     rows = [(k, p.tolist()) for k, p in enumerate(points)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0")).orderBy("query_id", "rank").collect()
+    queries = vectors.where("vec_id % 20 = 0")
+    found = nearest_neighbours(vectors, queries.union(queries)).orderBy("query_id", "rank").collect()
     hits = 0
     for query in range(0, 430, 20):
         far = np.sqrt(((points - points[query]) ** 2).sum(axis=1))
