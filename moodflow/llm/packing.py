@@ -25,6 +25,8 @@ from moodflow.sources.storage import materialize
 SLACK = 1 / 128
 #: Rows of (class, task, number) up to which they are sent to all executors; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
+#: Token ids after which a task hands on the pieces that it has cut.
+HELD = 1 << 20
 
 
 @lru_cache(maxsize=100_000)
@@ -53,11 +55,19 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, wit
     columns = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(),
                "doc_tokens": pa.int64(), "share": pa.int32(), "number": pa.int64()}
 
+    def pieces(rows: list[tuple], kept: list[bytes], part: int) -> pa.RecordBatch:
+        table = {n: pa.array(c, t) for (n, t), c in zip(columns.items(), zip(*rows))}
+        table["part"] = pa.array([part] * len(rows), pa.int32())
+        if with_ids:
+            ends = np.cumsum([0, *map(len, kept)]) // 4
+            table["ids"] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(kept), "<i4")))
+        return pa.record_batch(table)
+
     def cut(batches):
         encode, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         part, dealt = TaskContext.get().partitionId(), {}
+        rows, kept, held = [], [], 0
         for batch in batches:
-            rows, kept = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary())):
                 ids = encode(text.as_py() or b"") + end
                 total, start = len(ids) // 4, 0
@@ -67,14 +77,14 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, wit
                     number = dealt[share] = dealt.get(share, -1) + 1
                     rows.append((doc_id, start, length, zlib.crc32(piece), total, share, number))
                     if with_ids:
-                        kept.append(np.frombuffer(piece, "<i4"))
+                        kept.append(piece)
                     start += length
-            table = {n: pa.array(c, t) for (n, t), c in zip(columns.items(), zip(*rows))}
-            table["part"] = pa.array([part] * len(rows), pa.int32())
-            if with_ids:
-                table["ids"] = pa.array(kept, pa.list_(pa.int32()))
-            if rows:
-                yield pa.record_batch(table)
+                    held += length
+                    if held >= HELD:
+                        yield pieces(rows, kept, part)
+                        rows, kept, held = [], [], 0
+        if rows:
+            yield pieces(rows, kept, part)
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, share int, number long, part int"
