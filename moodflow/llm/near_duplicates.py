@@ -90,6 +90,7 @@ def _features(batches):
             rows.append((len(found), found, signature(found).tobytes() if len(found) else None))
         yield pa.record_batch({
             "doc_id": batch["doc_id"],
+            "_text": batch["_text"],
             "n_shingles": pa.array([r[0] for r in rows], pa.int64()),
             "low": pa.array([int(np.bitwise_xor.reduce(r[1])) - 2**63 for r in rows], pa.int64()),
             "high": pa.array([int(np.add.reduce(r[1] * (r[1] | np.uint64(1)))) - 2**63 for r in rows], pa.int64()),
@@ -118,9 +119,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-4) -> D
     a doc_id stay rows of their own. A row without a doc_id is linked with nothing, has no
     component_id and is not kept. Other columns are ignored; an empty table gives an empty result.
     """
+    return _groups(docs, percent, miss).drop("_text")
+
+
+def _groups(docs: DataFrame, percent: int, miss: float) -> DataFrame:
+    """The result of :func:`near_duplicates`, with the hash of each row's text as ``_text``."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     features = materialize(
-        docs.mapInArrow(_features, "doc_id long, n_shingles long, low long, high long, signature binary"),
+        docs.withColumn("_text", F.xxhash64("text")).mapInArrow(
+            _features, "doc_id long, _text long, n_shingles long, low long, high long, signature binary"),
         "signatures",
     )
     key = ["n_shingles", "low", "high"]
@@ -132,22 +139,24 @@ def near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-4) -> D
     groups = connected_components(links).toDF("id", "component_id")
     groups = texts.select("id", *key).join(groups, "id", "left")
     groups = groups.select(*key, F.coalesce("component_id", "id").alias("component_id"))
-    found = features.select("doc_id", *key).join(groups, key, "left")
+    found = features.select("doc_id", "_text", *key).join(groups, key, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
+    return found.select("doc_id", "_text", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
     )
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: the first row of each group, with all its columns.
+    """The rows of ``docs`` without near duplicates, with all their columns: of each group the one with the smallest doc_id.
 
-    Rows are told apart by their place in the table, so their doc_ids may be null or repeated.
+    Rows without a doc_id can't be linked and all stay. Of rows that repeat a doc_id and its text, one
+    stays. Different texts of one doc_id count as parts of one document, which stays or goes as a whole.
     """
-    # stored, so that every use sees the same numbers
-    rows = materialize(docs.select(F.struct("*").alias("row"), "text", F.monotonically_increasing_id().alias("doc_id")), "rows")
-    kept = materialize(near_duplicates(rows, percent).where("kept").select("doc_id"), "kept")
-    return rows.join(kept, "doc_id", "left_semi").select("row.*")
+    text = F.xxhash64(F.col("text").cast("string"))
+    kept = _groups(docs, percent, 1e-4).where("kept").groupBy("doc_id", "_text").agg(F.count("*").alias("_rows"))
+    docs_kept = docs.withColumn("_text", text).join(materialize(kept, "kept"), ["doc_id", "_text"])
+    repeated = docs_kept.where("_rows > 1").dropDuplicates(["doc_id", "_text"])
+    return docs_kept.where("_rows = 1").union(repeated).select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def _links(texts: DataFrame, docs: DataFrame, percent: int, miss: float) -> DataFrame:

@@ -61,7 +61,7 @@ def test_every_operator_takes_odd_and_empty_tables(spark, odd, labels):
         assert keep_known_languages(docs, model).columns == docs.columns
         assert near_duplicates(docs).count() == n
         kept = drop_near_duplicates(docs)
-        assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == ([1, 3, 4, 5, 6, 7, 8] if n else [])
+        assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == ([0, 1, 3, 4, 5, 6, 7, 8] if n else [])
         assert redact(docs, fit_redactor(docs)).columns == docs.columns and redact(docs, []).count() == n
         assert scan_licenses(docs).count() == n
         assert rate_quality(docs, labels).count() == n
@@ -166,9 +166,10 @@ def test_near_duplicates_against_all_pairs(spark):
 
 def test_rows_without_or_with_repeated_ids_are_kept_by_their_texts(spark):
     other = " ".join(RNG.choice(WORDS, 200))
-    docs = spark.createDataFrame([(None, PROSE), (1, other), (1, PROSE), (1, "short text"), (None, "short  text")], "doc_id long, text string")
-    kept = drop_near_duplicates(docs.coalesce(1)).collect()
-    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, PROSE), (1, other), (1, "short text")])
+    rows = [(None, PROSE), (1, other), (1, PROSE), (1, "short text"), (None, "short text"), (1, other), (2, other + " end")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([
+        (0, PROSE), (0, "short text"), (1, other), (1, PROSE), (1, "short text")])
 
 
 def test_components_of_a_long_chain(spark):
