@@ -24,13 +24,13 @@ from moodflow.llm.components import connected_components
 from moodflow.llm.shingles import shingle_set
 from moodflow.sources.storage import materialize
 
-GROUPS = 64
+GROUPS = 256
 #: Points in a leaf, and sets that a block to compare holds on average.
 LEAF, BLOCK = 16, 1024
 #: Shingles that a block's sets have on average.
 BLOCK_SHINGLES = 2_000_000
 #: Texts from which frequent shingles are learned (about), and how many of these are kept. They only order shingles.
-SAMPLE, FREQUENT = 20_000, 100_000
+SAMPLE, FREQUENT = 5_000, 100_000
 
 
 def _needed(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
@@ -59,8 +59,8 @@ class Tree:
         """(rows of ``queries``, rows of the tree's points) of the pairs that may be similar enough."""
         sizes = self.points.sum(axis=1)
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        for first in range(0, len(queries), 128):
-            part = queries[first:first + 128]
+        for first in range(0, len(queries), 16):
+            part = queries[first:first + 16]
             own = part.sum(axis=1)
             query, node = np.arange(len(part)), np.zeros(len(part), np.int64)
             for depth, largest in enumerate(self.levels):
@@ -130,13 +130,12 @@ def jaccard_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], *map(pa.array, columns, kinds)], ["doc_id", "n", "low", "high", "first", "point"])
 
     key = ["n", "low", "high"]
-    features = materialize(docs.mapInArrow(
-        describe, "doc_id long, n long, low long, high long, first array<long>, point binary"), "shingle-points")
-    sets = features.where("doc_id is not null and n > 0").groupBy(key).agg(
-        F.min("doc_id").alias("doc_id"), F.first("first").alias("first"), F.first("point").alias("point"))
-    sets = materialize(sets.withColumn("id", F.monotonically_increasing_id()), "distinct-sets")
+    features = docs.mapInArrow(describe, "doc_id long, n long, low long, high long, first array<long>, point binary")
+    features = materialize(features.withColumn("id", F.monotonically_increasing_id()), "shingle-points")
+    sets = features.where("doc_id is not null and n > 0").groupBy(key).agg(F.min("doc_id").alias("doc_id"), F.min("id").alias("id"))
+    sets = materialize(sets, "distinct-sets")
 
-    groups = connected_components(_links(sets, docs, percent)).toDF("id", "component")
+    groups = connected_components(_links(sets, features.select("id", "n", "first", "point"), docs, percent)).toDF("id", "component")
     groups = sets.select("id", "doc_id", *key).join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     lowest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     groups = groups.join(lowest, "component").select(*key, "component_id")
@@ -163,12 +162,16 @@ def _shingles(sets: DataFrame, ids: DataFrame, docs: DataFrame) -> DataFrame:
             ids, found = zip(*rows) if rows else ((), ())
             yield pa.record_batch({"id": pa.array(ids, pa.int64()), "shingles": pa.array(found, pa.list_(pa.int64()))})
 
-    wanted = sets.select("id", "doc_id", "low", "high").join(ids.distinct(), "id")
+    # stored, so that Spark knows its size: while it is small, the texts need not be shuffled
+    wanted = materialize(sets.select("id", "doc_id", "low", "high").join(ids.distinct(), "id"), "wanted-sets")
     return docs.join(wanted, "doc_id").select("id", "low", "high", "text").mapInArrow(collect, "id long, shingles array<long>")
 
 
-def _links(sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between different sets, enough to connect every group."""
+def _links(sets: DataFrame, features: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between different ``sets``, enough to connect every group.
+
+    ``features`` (id, n, first, point) has a row for each of them, and for their copies.
+    """
     def may_link(batches):
         for batch in batches:
             left, right = _points(batch["point_a"]), _points(batch["point_b"])
@@ -180,12 +183,12 @@ def _links(sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             near = [_similar(a.values.to_numpy(), b.values.to_numpy(), percent) for a, b in zip(batch["left"], batch["right"])]
             yield pa.record_batch({c: batch[c].filter(pa.array(near, pa.bool_())) for c in ("a", "b")})
 
-    shared = sets.select("id", F.explode("first").alias("shingle"))
+    shared = features.join(sets.select("id"), "id").select("id", F.explode("first").alias("shingle"))
     hubs = shared.groupBy("shingle").agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1")
     spokes = shared.join(hubs, "shingle").where("id <> hub").select("hub", "id").distinct()
     spokes = materialize(spokes, "spokes")
 
-    points = sets.select("id", "n", "point")
+    points = features.select("id", "n", "point")  # what it is joined with has only ids of sets
     left, right = (points.toDF(x, f"n_{x}", f"point_{x}") for x in "ab")
     near = spokes.toDF("a", "b").join(left, "a").join(right, "b").where(
         f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
