@@ -5,8 +5,10 @@
    have at most as many shingles in common as the smaller coordinates of their points add up to.
 2. In this many dimensions a tree over all points would have to visit most of its leaves. So points
    are dealt out first: sets that are similar enough share one of the first shingles of each, in any
-   order that is the same for all sets (rare shingles come first, to keep the parts small). Sets that
-   share one meet under the smallest of them, their hub, and are compared with it.
+   order that is the same for all sets. Every second shingle is counted in all sets and these come
+   first, the rarest before the others. A set with enough shingles of its own is then linked with
+   nothing, and needs no comparison. Sets that share one of their first shingles meet under the
+   smallest of these sets, their hub, and are compared with it.
 3. Those that are not linked with their hub are looked up in R-trees over the points under that hub.
    A node has the largest value of each coordinate, which bounds what its points can have in common
    with a set. Pairs that survive are verified on their whole sets; only links leave a task.
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodflow.llm.components import connected_components
@@ -29,7 +31,7 @@ GROUPS = 256
 LEAF, BLOCK = 16, 1024
 #: Shingles that a block's sets have on average.
 BLOCK_SHINGLES = 2_000_000
-#: Texts from which frequent shingles are learned (about), and how many of these are kept. They only order shingles.
+#: Texts from which frequent shingles are learned (about), and how many of these are kept. They come last in the order.
 SAMPLE, FREQUENT = 5_000, 100_000
 
 
@@ -122,20 +124,25 @@ def jaccard_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
                 if len(hashes):
                     place = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
                     rank = np.where(hashes[place] == found, ranks[place], 0)
+                counted = (rank == 0) & (found % np.uint64(2) == 0)
                 first = len(found) + percent * len(found) // -100 + 1 if len(found) else 0
-                rows.append((len(found), *_fingerprint(found), found[rank.argsort(kind="stable")[:first]].view(np.int64),
+                open_places = first - int(counted.sum())
+                others = found[~counted][rank[~counted].argsort(kind="stable")[:max(open_places, 0)]]
+                rows.append((len(found), *_fingerprint(found), found[counted].view(np.int64), others.view(np.int64), open_places,
                              np.bincount((found >> np.uint64(8)) % GROUPS, minlength=GROUPS).astype("<i4").tobytes()))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
-            columns = list(zip(*rows)) or [[]] * 5
-            yield pa.record_batch([batch["doc_id"], *map(pa.array, columns, kinds)], ["doc_id", "n", "low", "high", "first", "point"])
+            kinds = (*[pa.int64()] * 3, *[pa.list_(pa.int64())] * 2, pa.int64(), pa.binary())
+            columns = list(zip(*rows)) or [[]] * len(kinds)
+            yield pa.record_batch([batch["doc_id"], *map(pa.array, columns, kinds)],
+                                  ["doc_id", "n", "low", "high", "counted", "others", "open_places", "point"])
 
     key = ["n", "low", "high"]
-    features = docs.mapInArrow(describe, "doc_id long, n long, low long, high long, first array<long>, point binary")
+    features = docs.mapInArrow(describe, "doc_id long, n long, low long, high long, counted array<long>, others array<long>, "
+                                         "open_places long, point binary")
     features = materialize(features.withColumn("id", F.monotonically_increasing_id()), "shingle-points")
     sets = features.where("doc_id is not null and n > 0").groupBy(key).agg(F.min("doc_id").alias("doc_id"), F.min("id").alias("id"))
     sets = materialize(sets, "distinct-sets")
 
-    groups = connected_components(_links(sets, features.select("id", "n", "first", "point"), docs, percent)).toDF("id", "component")
+    groups = connected_components(_links(sets, features, docs, percent)).toDF("id", "component")
     groups = sets.select("id", "doc_id", *key).join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     lowest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     groups = groups.join(lowest, "component").select(*key, "component_id")
@@ -167,10 +174,25 @@ def _shingles(sets: DataFrame, ids: DataFrame, docs: DataFrame) -> DataFrame:
     return docs.join(wanted, "doc_id").select("id", "low", "high", "text").mapInArrow(collect, "id long, shingles array<long>")
 
 
+def _first_shingles(features: DataFrame) -> DataFrame:
+    """(id, shingle) of each set's first shingles, without those that no other set has.
+
+    ``counted`` are the set's shingles that are counted here, ``open_places`` is how many more or fewer
+    its first shingles are, and ``others`` fill the places that are left open.
+    """
+    counted = features.select("id", F.explode("counted").alias("shingle"))
+    counted = counted.withColumn("times", F.count("*").over(Window.partitionBy("shingle"))).where("times > 1")
+    repeated = counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("repeated"))
+    found = features.select("id", "others", "open_places").join(repeated, "id", "left")
+    # shingles of the set alone come before its repeated ones, and take their places
+    first = "slice(repeated.shingle, 1, cast(greatest(open_places + size(repeated), 0) as int))"
+    return found.select("id", F.explode(F.expr(f"concat(coalesce({first}, array()), others)")).alias("shingle"))
+
+
 def _links(sets: DataFrame, features: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between different ``sets``, enough to connect every group.
 
-    ``features`` (id, n, first, point) has a row for each of them, and for their copies.
+    ``features`` has a row for each of them, and for their copies.
     """
     def may_link(batches):
         for batch in batches:
@@ -183,7 +205,7 @@ def _links(sets: DataFrame, features: DataFrame, docs: DataFrame, percent: int)
             near = [_similar(a.values.to_numpy(), b.values.to_numpy(), percent) for a, b in zip(batch["left"], batch["right"])]
             yield pa.record_batch({c: batch[c].filter(pa.array(near, pa.bool_())) for c in ("a", "b")})
 
-    shared = features.join(sets.select("id"), "id").select("id", F.explode("first").alias("shingle"))
+    shared = materialize(_first_shingles(features.join(sets.select("id"), "id")), "first-shingles")
     hubs = shared.groupBy("shingle").agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1")
     spokes = shared.join(hubs, "shingle").where("id <> hub").select("hub", "id").distinct()
     spokes = materialize(spokes, "spokes")
