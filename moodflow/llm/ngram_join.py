@@ -5,7 +5,7 @@
    have at most as many shingles in common as the smaller coordinates of their points add up to.
 2. In this many dimensions a tree over all points would have to visit most of its leaves. So points
    are dealt out first: sets that are similar enough share one of the first shingles of each, in any
-   order that is the same for all sets. Every second shingle is counted in all sets and these come
+   order that is the same for all sets. Every third shingle is counted in all sets and these come
    first, the rarest before the others. A set with enough shingles of its own is then linked with
    nothing, and needs no comparison. Sets that share one of their first shingles meet under the
    smallest of these sets, their hub, and are compared with it.
@@ -33,6 +33,8 @@ LEAF, BLOCK = 16, 1024
 BLOCK_SHINGLES = 2_000_000
 #: Texts from which frequent shingles are learned (about), and how many of these are kept. They come last in the order.
 SAMPLE, FREQUENT = 5_000, 100_000
+#: One in so many shingles is counted. At 80 % a fifth of a set's shingles are its first, so a third of them mostly suffices.
+COUNTED = 3
 
 
 def _needed(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
@@ -124,7 +126,7 @@ def jaccard_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
                 if len(hashes):
                     place = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
                     rank = np.where(hashes[place] == found, ranks[place], 0)
-                counted = (rank == 0) & (found % np.uint64(2) == 0)
+                counted = (rank == 0) & (found % np.uint64(COUNTED) == 0)
                 first = len(found) + percent * len(found) // -100 + 1 if len(found) else 0
                 open_places = first - int(counted.sum())
                 others = found[~counted][rank[~counted].argsort(kind="stable")[:max(open_places, 0)]]
