@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from moodflow.sources.storage import materialize
 
-#: Vectors, and queries, that a task compares at a time.
-BLOCK, QUERIES = 32_768, 1_024
+#: Vectors, and queries, that a task compares at a time. All vectors are sent once for each such group of queries.
+BLOCK, QUERIES = 32_768, 16_384
 #: Standard deviations of the estimate's error that are allowed for.
 ERRORS = 3.0
 
