@@ -5,7 +5,8 @@
 2. Representatives that share a band of their signatures fall into one bucket. Each is compared with
    the bucket's smallest member, its hub: a number of pairs in proportion to the texts.
 3. Texts that are not linked to their hub are compared with the hub's other texts, in blocks inside
-   the tasks; only links leave them.
+   the tasks; only links leave them. Large groups are first rid of texts with so many shingles of
+   their own that they can be linked with none of the others, such as pages of one template.
 4. A comparison looks at signatures a batch of values at a time and gives a pair up as soon as the
    posterior probability that it is similar enough falls below ``miss``. Survivors are decided on
    their whole shingle sets.
@@ -187,10 +188,26 @@ def _links(texts: DataFrame, docs: DataFrame, percent: int, miss: float) -> Data
     pairs = pairs.withColumn("common", F.size(F.array_intersect("left", "right")))
     linked = pairs.where(f"100 * common >= {percent} * (size(left) + size(right) - common)").select("a", "b")
     linked = materialize(linked, "hub-links")
-    return linked.union(_links_past_hubs(spokes, linked, texts.join(sets, "id"), percent, needed))
+    return linked.union(_links_past_hubs(spokes, linked, texts, sets, percent, needed))
 
 
-def _links_past_hubs(spokes: DataFrame, linked: DataFrame, texts: DataFrame, percent: int, needed: list) -> DataFrame:
+def _may_link(members: DataFrame, texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` (hub, id, linked) without those of large hubs that can't be linked with another member.
+
+    Similar texts have most shingles in common, so neither can have many that no other set has.
+    """
+    large = members.groupBy("hub").agg(F.count("*").alias("size"), F.count_if(~F.col("linked")).alias("alone"))
+    large = large.where(f"size > {BLOCK} and alone > 0").select("hub", F.lit(True).alias("large"))
+    ids = members.join(large, "hub").select("id").distinct()
+    shingles = sets.join(ids, "id").select("id", F.explode("shingles").alias("shingle"))
+    single = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("times")).where("times = 1")
+    own = single.groupBy("id").agg(F.count("*").alias("own")).join(texts.select("id", "n"), "id")
+    unlike = materialize(own.where(f"100 * (n - own) < {percent} * n").select("id"), "unlike-texts")
+    members = members.join(large, "hub", "left").join(unlike.withColumn("unlike", F.lit(True)), "id", "left")
+    return members.where("large is null or unlike is null").select("hub", "id", "linked")
+
+
+def _links_past_hubs(spokes: DataFrame, linked: DataFrame, texts: DataFrame, sets: DataFrame, percent: int, needed: list) -> DataFrame:
     """Links that join texts of one hub to those that the hub is linked with, or to each other.
 
     A hub's texts are dealt into blocks of a bounded size, and a task holds two blocks at a time. It
@@ -217,7 +234,8 @@ def _links_past_hubs(spokes: DataFrame, linked: DataFrame, texts: DataFrame, per
         return pa.table({"a": a, "b": b})
 
     members = spokes.join(linked.toDF("hub", "id").withColumn("linked", F.lit(True)), ["hub", "id"], "left")
-    members = members.withColumn("linked", F.coalesce("linked", F.lit(False))).join(texts, "id")
+    members = members.withColumn("linked", F.coalesce("linked", F.lit(False)))
+    members = _may_link(members, texts, sets, percent).join(texts, "id").join(sets, "id")
     sizes = members.groupBy("hub").agg(
         F.count("*").alias("size"), F.sum("n").alias("shingles"), F.count_if(~F.col("linked")).alias("alone"))
     sizes = sizes.where("alone > 0 and size > 1").selectExpr(

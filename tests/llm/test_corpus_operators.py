@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from moodflow.llm import near_duplicates as minhash
 from moodflow.llm import packing, simple8b
 from moodflow.llm.components import connected_components
 from moodflow.llm.language import fit_languages, keep_known_languages, predict_language
@@ -144,7 +145,9 @@ def test_packing_places_every_token_once(spark, monkeypatch, broadcast_rows):
     assert max(lengths) <= 512 and sum(lengths) > 0.98 * 512 * len(lengths)
 
 
-def test_near_duplicates_against_all_pairs(spark):
+@pytest.mark.parametrize("block", [minhash.BLOCK, 3])
+def test_near_duplicates_against_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK", block)
     texts = []
     for group in range(12):  # chains of ever more changed copies
         words = list(RNG.choice(WORDS, 150))
@@ -164,6 +167,17 @@ def test_near_duplicates_against_all_pairs(spark):
     assert [found[k].n_shingles for k in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_pages_of_one_template_are_not_compared(spark):
+    template, rng = list(RNG.choice(WORDS, 150)), np.random.default_rng(8)
+    sets = [(k, shingle_set(" ".join(template + [f"own{n}" for n in rng.integers(10**9, size=60)]).encode()).view(np.int64).tolist())
+            for k in range(1500)]
+    sets += [(k + 1500, sets[k][1][:-2]) for k in range(5)]  # five pages have a near copy
+    sets = spark.createDataFrame(sets, "id long, shingles array<long>")
+    members = sets.where("id > 0").selectExpr("0L hub", "id", "false linked")
+    left = minhash._may_link(members, sets.selectExpr("id", "size(shingles) n"), sets, 80)
+    assert sorted(r.id for r in left.collect()) == [1, 2, 3, 4, *range(1501, 1505)]
+
+
 def test_rows_without_or_with_repeated_ids_are_kept_by_their_texts(spark):
     other = " ".join(RNG.choice(WORDS, 200))
     rows = [(None, PROSE), (1, other), (1, PROSE), (1, "short text"), (None, "short text"), (1, other), (2, other + " end")]
