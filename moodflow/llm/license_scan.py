@@ -96,23 +96,25 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     (the first and last word at which one starts, counted from 0, else null), base_labels and labels
     (distinct labels of phrases, and of phrases and notices, sorted, comma-joined), score (the largest
     share of a template found, else 0) and spans (start and template of each statement). A notice
-    counts if ``share`` of its different word pairs are found; a pair that a text repeats counts once. Words are runs of ASCII letters, digits and
-    other than ASCII characters. Null texts are empty; rows that repeat a doc_id stay apart.
+    counts if ``share`` of its different word pairs are found; a pair that a text repeats counts once.
+    Words are runs of ASCII letters, digits and other than ASCII characters. Null texts are empty; rows
+    that repeat a doc_id stay apart.
     """
     templates = F.broadcast(_templates(docs.sparkSession, phrases, notices))  # as many rows as the templates have words
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                         _words(F.col("text").cast("string")).alias("words"))
-    pairs = texts.select("row", "doc_id", F.size("words").alias("n_words"), _telling("words").alias("telling"),
-                         F.posexplode_outer(_pairs("words")).alias("at", "hash"))
-    key = ["row", "doc_id", "n_words", "telling"]
-    template = ["template", "label", "votes", "exact"]
-    ballots = pairs.join(templates, "hash").groupBy(*key, *template, (F.col("at") - F.col("place")).alias("start"))
-    lines = ballots.agg(F.count("*").alias("found"), F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"))
+    # what needs a whole text is found before its words become rows, or it would be found again for each of them
+    texts = texts.select("row", "doc_id", F.size("words").alias("n_words"), _telling("words").alias("telling"),
+                         _pairs("words").alias("pairs"))
+    pairs = texts.select("row", "doc_id", "n_words", "telling", F.posexplode_outer("pairs").alias("at", "hash"))
+    key = ["row", "doc_id", "n_words"]
+    ballots = pairs.join(templates, "hash").withColumn("start", F.col("at") - F.col("place")).withColumn("label", _variant())
+    lines = ballots.groupBy(*key, "template", "label", "votes", "exact", "start").agg(F.count("*").alias("found"), F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"))
 
     near = Window.partitionBy("row", "template").orderBy("start").rangeBetween(-REACH, REACH)
     lines = lines.withColumn("near", F.when(F.col("exact"), F.col("found")).otherwise(F.bit_count(F.bit_or("places").over(near))))
     rank = F.struct("near", "found", -F.col("start"))
-    lines = lines.withColumn("best", F.col("exact") | (rank == F.max(rank).over(near))).withColumn("label", _variant())
+    lines = lines.withColumn("best", F.col("exact") | (rank == F.max(rank).over(near)))
     sure = (F.col("votes") > 0) & F.when(F.col("exact"), F.col("near") == F.col("votes")).otherwise(
         F.col("best") & (F.col("near") >= share * F.col("votes")))
     base = sure & F.col("exact")
@@ -125,4 +127,4 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
         joined(sure).alias("labels"),
         F.coalesce(F.max(F.when(sure, F.col("near") / F.col("votes"))), F.lit(0.0)).alias("score"),
         F.sort_array(F.collect_list(F.when(sure, F.struct("start", "template")))).alias("spans"),
-    ).withColumn("n_words", F.col("n_words").cast("long")).drop("row", "telling")
+    ).withColumn("n_words", F.col("n_words").cast("long")).drop("row")

@@ -2,6 +2,7 @@
 
 import collections
 import re
+import time
 import zlib
 
 import numpy as np
@@ -267,6 +268,14 @@ def test_licenses_of_a_family_are_told_apart(spark):
     assert [r.labels for r in _licenses(spark, texts)] == list(texts.values())
 
 
+def test_licenses_in_a_long_text_take_time_by_its_length(spark):
+    text = "licensed under CC BY-NC " + "commercial word " * 20_000
+    began = time.monotonic()
+    row, = _licenses(spark, [text])
+    assert (row.n_words, row.labels) == (40_005, "cc-by,cc-by-nc")
+    assert time.monotonic() - began < 30  # over a minute if every word goes through the whole text
+
+
 def test_changed_notices_against_all_diagonals(spark):
     words = lambda text: re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
     notices = {n: label for n, label in NOTICES.items() if label not in VARIANTS}
