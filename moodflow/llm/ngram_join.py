@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodflow.llm.components import connected_components
@@ -35,6 +35,8 @@ BLOCK_SHINGLES = 2_000_000
 SAMPLE, FREQUENT = 5_000, 100_000
 #: One in so many shingles is counted. At 80 % a fifth of a set's shingles are its first, so a third of them mostly suffices.
 COUNTED = 3
+#: Slots that the ids of wanted texts are hashed into: so many for each, and at most so many.
+SLOTS, MOST_SLOTS = 8, 1 << 24
 
 
 def _needed(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
@@ -159,6 +161,18 @@ def _fingerprint(shingles: np.ndarray) -> tuple[int, int]:
     return int(np.bitwise_xor.reduce(shingles).view(np.int64)), int(np.add.reduce(squares).view(np.int64))
 
 
+def _among(rows: DataFrame, slot: Column, chosen: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``slot``, a whole number, is a slot of ``chosen``.
+
+    64 slots make one row of the table that is joined, so it mostly stays small enough to be sent to
+    every task, and the wide ``rows`` need not be shuffled to be chosen from.
+    """
+    marks = chosen.select(F.expr("slot div 64").alias("word"), F.expr("shiftleft(1L, cast(slot % 64 as int))").alias("bit"))
+    marks = materialize(marks.groupBy("word").agg(F.bit_or("bit").alias("bits")), "marks")
+    found = rows.withColumn("slot", slot).withColumn("word", F.expr("slot div 64")).join(marks, "word")
+    return found.where("bit_get(bits, cast(slot % 64 as int)) = 1").select(*rows.columns)
+
+
 def _shingles(sets: DataFrame, ids: DataFrame, docs: DataFrame) -> DataFrame:
     """(id, shingles) of the sets with these ids, from the texts."""
     def collect(batches):
@@ -173,6 +187,9 @@ def _shingles(sets: DataFrame, ids: DataFrame, docs: DataFrame) -> DataFrame:
 
     # stored, so that Spark knows its size: while it is small, the texts need not be shuffled
     wanted = materialize(sets.select("id", "doc_id", "low", "high").join(ids.distinct(), "id"), "wanted-sets")
+    # once it is large they are, but only those of wanted ids and a few that share a slot with one
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(min(SLOTS * wanted.count() + 1, MOST_SLOTS)))
+    docs = _among(docs, slot, wanted.select(slot.alias("slot")))
     return docs.join(wanted, "doc_id").select("id", "low", "high", "text").mapInArrow(collect, "id long, shingles array<long>")
 
 
@@ -207,7 +224,7 @@ def _links(sets: DataFrame, features: DataFrame, docs: DataFrame, percent: int)
             near = [_similar(a.values.to_numpy(), b.values.to_numpy(), percent) for a, b in zip(batch["left"], batch["right"])]
             yield pa.record_batch({c: batch[c].filter(pa.array(near, pa.bool_())) for c in ("a", "b")})
 
-    shared = materialize(_first_shingles(features.join(sets.select("id"), "id")), "first-shingles")
+    shared = materialize(_first_shingles(_among(features, F.col("id"), sets.select(F.col("id").alias("slot")))), "first-shingles")
     hubs = shared.groupBy("shingle").agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1")
     spokes = shared.join(hubs, "shingle").where("id <> hub").select("hub", "id").distinct()
     spokes = materialize(spokes, "spokes")

@@ -138,6 +138,23 @@ def test_links_against_all_pairs(spark, monkeypatch, block, sample):
     assert jaccard_groups(table.limit(0)).collect() == []
 
 
+def test_only_wanted_texts_are_shuffled(spark):
+    found = ngram_join.shingle_set(b"one two three four five six")
+    low, high = ngram_join._fingerprint(found)
+    docs = spark.range(100_000).selectExpr("id * 7 doc_id", "'One two three four five six' text")
+    sets = spark.range(20_000).selectExpr("id", "id * 35 doc_id", f"{low}L low", f"{high}L high")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 60_000)  # too little for the table of wanted texts
+    try:
+        texts = ngram_join._shingles(sets, sets.select("id"), docs)
+        plan = texts._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.id, len(r.shingles)) for r in texts.collect()) == [(k, 2) for k in range(20_000)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = plan[plan.index("SortMergeJoin"):]
+    assert "BroadcastHashJoin" in shuffled  # texts are chosen before they are shuffled
+
+
 def test_tree_finds_every_pair_that_may_be_similar():
     centres = RNG.poisson(4, (20, ngram_join.GROUPS))
     points = np.abs(centres[RNG.integers(20, size=500)] + (RNG.random((500, ngram_join.GROUPS)) < 0.1)).astype("<i4")
